@@ -229,7 +229,9 @@ def connectivity_left_join(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The joined block table after the connectivity default and both fills."""
-    return ch.fill_gaps(_joined(_x(spark, root)))
+    filled = ch.fill_gaps(_joined(_x(spark, root)))
+    first = ["time_block", "charger_id", "vehicle_id", "connector_id"]
+    return filled.select(*first, *[c for c in filled.columns if c not in first])
 
 
 # ---------------------------------------------------------------- the dataset and its variants
