@@ -24,13 +24,15 @@ def held_intervals(
     value: str,
     last_until: Column,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``(keys, value, held_from, held_to)``: each row holds until the key's next row.
 
     The key's last row holds until ``last_until`` (an expression over the row, e.g. its block
-    end or a global end time). Rows are ordered by ``(t, tie)``.
+    end or a global end time; ``carry`` names extra columns it reads). Rows are ordered by
+    ``(t, tie)``.
     """
-    slim = df.select(*keys, t, tie, value)
+    slim = df.select(*keys, t, tie, value, *carry)
     nb = neighbours(slim, keys, [t, tie], [t], time_bucket_id(t, bucket_seconds))
     end = F.coalesce(F.col("next_" + t), last_until)
     return nb.select(*keys, value, F.col(t).alias("held_from"), end.alias("held_to"))
@@ -72,9 +74,10 @@ def held_per_period(
     width_seconds: int,
     period_col: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Total held seconds per key, value and period (only positive totals)."""
-    iv = held_intervals(df, keys, t, tie, value, last_until, bucket_seconds)
+    iv = held_intervals(df, keys, t, tie, value, last_until, bucket_seconds, carry)
     pieces = explode_over_blocks(iv, "held_from", "held_to", width_seconds, "_period", "overlap_us")
     per = pieces.groupBy(*keys, value, "_period").agg(F.sum("overlap_us").alias("held_us"))
     return per.where(F.col("held_us") > 0).select(

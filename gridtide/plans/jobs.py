@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.aggregates import bool_mode, last_value
 from gridtide.operators import liveness, logs, resample as rs
 from gridtide.plans import charging as ch
+from gridtide.plans import reports as rp
 from gridtide.session import use_utc
 from gridtide.sources.tables import Extract
 
@@ -264,3 +265,123 @@ def default_preferences(spark: SparkSession, root: str) -> DataFrame:
     """The dataset with documented defaults for missing preferences."""
     ds = ch.charging_dataset(_sources(_x(spark, root)), REFERENCE_DATE, HISTORY_DAYS)
     return ch.with_default_preferences(ds)
+
+
+# ---------------------------------------------------------------- reports
+
+
+
+
+def charge_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Plug-in sessions per vehicle over all readings."""
+    return rp.charge_sessions(_x(spark, root).vehicle_event)
+
+
+def plugin_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts per vehicle and hour of the week."""
+    return rp.plugin_hour_profile(rp.charge_sessions(_x(spark, root).vehicle_event))
+
+
+def vehicle_state_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading of every vehicle at the reference date."""
+    return rp.vehicle_state_snapshot(_x(spark, root).vehicle_event, REFERENCE_DATE)
+
+
+def vehicle_event_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of readings repeating the same content."""
+    return rp.vehicle_event_duplicates(_x(spark, root).vehicle_event)
+
+
+def battery_level_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate battery level percentiles per vehicle."""
+    return rp.battery_level_quantiles(_x(spark, root).vehicle_event)
+
+
+def distinct_vehicles_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct reporting vehicles per UTC day."""
+    return rp.distinct_vehicles_daily(_x(spark, root).vehicle_event)
+
+
+def grid_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each pair's block grid resting on real readings."""
+    x = _x(spark, root)
+    return rp.grid_coverage(ch.enrich_vehicle_events(_events(x), ch.charger_vehicle_pairs(x.charger, x.vehicle)))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Telemetry ids unknown to the dimension tables."""
+    x = _x(spark, root)
+    return rp.orphan_references(x.vehicle_event, x.vehicle, x.evse_status, x.heartbeat, x.charger)
+
+
+def charger_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outages between heartbeat runs, all times."""
+    return rp.charger_outages(_x(spark, root).heartbeat)
+
+
+def charger_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Connected seconds per charger and UTC day."""
+    return rp.charger_uptime_daily(_x(spark, root).heartbeat)
+
+
+def heartbeat_top_chargers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten chargers sending the most heartbeats."""
+    return rp.heartbeat_top_chargers(_x(spark, root).heartbeat)
+
+
+def heartbeat_gap_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate heartbeat gap percentiles per charger."""
+    return rp.heartbeat_gap_quantiles(_x(spark, root).heartbeat)
+
+
+def status_duration_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds per connector, status and UTC day."""
+    return rp.status_duration_daily(_x(spark, root).evse_status)
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of status-to-status transitions."""
+    return rp.status_transitions(_x(spark, root).evse_status)
+
+
+def fault_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Fault episodes per connector."""
+    return rp.fault_episodes(_x(spark, root).evse_status)
+
+
+def charger_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Latest status of every connector at the reference date."""
+    return rp.charger_status_snapshot(_x(spark, root).evse_status, REFERENCE_DATE)
+
+
+def charger_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Status notices, faults and heartbeats per charger and UTC day in the window."""
+    x = _x(spark, root)
+    return rp.charger_daily_summary(x.evse_status, x.heartbeat, _window())
+
+
+def charging_vehicles_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles present, plugged in and charging per price area and block."""
+    ds = ch.charging_dataset(_sources(_x(spark, root)), REFERENCE_DATE, HISTORY_DAYS, ordered=False)
+    return rp.charging_vehicles_by_area(ds)
+
+
+def log_file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per log file: readability, lines, marker lines, parsed preferences and their range."""
+    return rp.log_file_stats(_x(spark, root).log_lines)
+
+
+def unmatched_log_serials(spark: SparkSession, root: str) -> DataFrame:
+    """Serials in preference lines that match no charger."""
+    x = _x(spark, root)
+    return rp.unmatched_log_serials(_prefs(x), x.charger)
+
+
+def latest_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """Each serial's preference in force at the reference date."""
+    return rp.latest_preferences(_prefs(_x(spark, root)), REFERENCE_DATE)
+
+
+def preference_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Preference lines that change a serial's ready time or target."""
+    return rp.preference_changes(_prefs(_x(spark, root)))
