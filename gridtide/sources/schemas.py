@@ -6,22 +6,39 @@ extract is still typed and a column changing type upstream fails at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
-CHARGER = StructType.fromDDL(
-    "id bigint, serial_id string, account_id bigint, price_area string, grid_area int, "
-    "battery_kwh double, removed_at timestamp"
+CHARGER = _schema(
+    ("id", LongType()), ("serial_id", StringType()), ("account_id", LongType()), ("price_area", StringType()),
+    ("grid_area", IntegerType()), ("battery_kwh", DoubleType()), ("removed_at", TimestampType()),
 )
-VEHICLE = StructType.fromDDL("id bigint, account_id bigint, removed_at timestamp")
-VEHICLE_EVENT = StructType.fromDDL(
-    "created_at timestamp, vehicle_id bigint, is_plugged_in boolean, is_charging boolean, "
-    "is_fully_charged boolean, battery_level_pct int, battery_capacity_kwh double, seq bigint"
+VEHICLE = _schema(("id", LongType()), ("account_id", LongType()), ("removed_at", TimestampType()))
+VEHICLE_EVENT = _schema(
+    ("created_at", TimestampType()), ("vehicle_id", LongType()), ("is_plugged_in", BooleanType()),
+    ("is_charging", BooleanType()), ("is_fully_charged", BooleanType()), ("battery_level_pct", IntegerType()),
+    ("battery_capacity_kwh", DoubleType()), ("seq", LongType()),
 )
-EVSE_STATUS = StructType.fromDDL(
-    "updated_at timestamp, charger_id bigint, connector_id int, new_status string, seq bigint"
+EVSE_STATUS = _schema(
+    ("updated_at", TimestampType()), ("charger_id", LongType()), ("connector_id", IntegerType()),
+    ("new_status", StringType()), ("seq", LongType()),
 )
-HEARTBEAT = StructType.fromDDL("charger_id bigint, recorded_at timestamp")
-LOG_LINES = StructType.fromDDL("value string, file_name string, line_no int")
+HEARTBEAT = _schema(("charger_id", LongType()), ("recorded_at", TimestampType()))
+LOG_LINES = _schema(("value", StringType()), ("file_name", StringType()), ("line_no", IntegerType()))
 
 INPUTS: dict[str, StructType] = {
     "charger": CHARGER,
@@ -33,10 +50,11 @@ INPUTS: dict[str, StructType] = {
 }
 
 # Column order and types of the exported 15-minute charging dataset.
-CHARGING_DATASET = StructType.fromDDL(
-    "time_block timestamp, charger_id bigint, connector_id int, vehicle_id bigint, "
-    "price_area string, grid_area int, user_battery_kwh double, enode_battery_kwh double, "
-    "battery_level_pct int, is_plugged_in boolean, is_charging boolean, is_fully_charged boolean, "
-    "ready_time string, target_soc_min int, target_soc_max int, status string, "
-    "is_charger_connected boolean"
+CHARGING_DATASET = _schema(
+    ("time_block", TimestampType()), ("charger_id", LongType()), ("connector_id", IntegerType()),
+    ("vehicle_id", LongType()), ("price_area", StringType()), ("grid_area", IntegerType()),
+    ("user_battery_kwh", DoubleType()), ("enode_battery_kwh", DoubleType()), ("battery_level_pct", IntegerType()),
+    ("is_plugged_in", BooleanType()), ("is_charging", BooleanType()), ("is_fully_charged", BooleanType()),
+    ("ready_time", StringType()), ("target_soc_min", IntegerType()), ("target_soc_max", IntegerType()),
+    ("status", StringType()), ("is_charger_connected", BooleanType()),
 )
