@@ -71,7 +71,9 @@ def carry_forward(
     """Replace each null in ``cols`` with the key's latest earlier non-null value (running fill).
 
     The same bucketed plan as ``neighbours``: a running ``last(ignorenulls)`` inside each bucket,
-    plus the value carried in from earlier buckets.
+    plus the value carried in from earlier buckets. Rows tied in ``order`` see each other's
+    values (a range frame), so identical copies always get the same result; tied rows must not
+    carry different non-null values.
     """
     b = "_scan_bucket"
     base = df.withColumn(b, bucket)
@@ -79,7 +81,7 @@ def carry_forward(
     w = (
         Window.partitionBy(*keys, b)
         .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     inner = base.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(w) for c in cols})
 
