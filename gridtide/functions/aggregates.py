@@ -10,18 +10,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_SEQ_SPAN = "100000000000000000000"  # 10^20 > 2^64: room for any shifted long tie-break
+_SEQ_SHIFT = "9223372036854775809"  # 2^63 + 1: maps a long to 1..2^64, leaving 0 for null
+
+
+def time_seq_key(t: Column | str, seq: Column | str) -> Column:
+    """One ``decimal(38,0)`` that orders rows like ``(t, seq)``, a null ``seq`` first.
+
+    ``max_by``/``min_by`` over a fixed-width key keep the aggregation buffer mutable, so Spark
+    plans a hash aggregate with map-side combining instead of sorting every raw row, which a
+    struct ordering forces. A null time gives a null key (the row is ignored).
+    """
+    dec = "decimal(38,0)"
+    micros = F.unix_micros(_col(t)).cast(dec)
+    shifted = F.coalesce(_col(seq).cast(dec) + F.lit(_SEQ_SHIFT).cast(dec), F.lit(0).cast(dec))
+    return micros * F.lit(_SEQ_SPAN).cast(dec) + shifted
+
+
+def _ordering(order: tuple[Column | str, ...]) -> Column:
+    if len(order) == 2 and all(isinstance(o, str) for o in order):
+        return time_seq_key(order[0], order[1])
+    return F.struct(*[_col(o) for o in order])
+
+
 def last_value(value: Column | str, *order: Column | str) -> Column:
     """Value of the group's last row by ``order``, kept even when that value is null.
 
-    ``max_by`` over a struct of the ordering columns; it combines map-side, so a hot group is
-    reduced before the shuffle. The ordering must be total (end it with a tie-break column).
+    ``order`` must be total (end it with a tie-break column). A ``(time, seq)`` pair given by
+    column names is packed into one fixed-width key (see ``time_seq_key``); other orderings use
+    a struct. Either way the aggregate combines map-side, so a hot group shrinks before the
+    shuffle.
     """
-    return F.max_by(_col(value), F.struct(*[_col(o) for o in order]))
+    return F.max_by(_col(value), _ordering(order))
 
 
 def first_value(value: Column | str, *order: Column | str) -> Column:
     """Value of the group's first row by ``order``, kept even when null."""
-    return F.min_by(_col(value), F.struct(*[_col(o) for o in order]))
+    return F.min_by(_col(value), _ordering(order))
 
 
 def mode_value(value: Column | str) -> Column:

@@ -139,10 +139,14 @@ def vehicle_blocks(events: DataFrame, pairs: DataFrame) -> DataFrame:
     Every copy of a reading carries the same vehicle values and the pair's columns are constant
     per pair, so resampling per vehicle and joining the pairs afterwards gives the same rows as
     resampling the paired copies, without multiplying raw readings by chargers before the
-    shuffle. The join is on ``vehicle_id``, the key the blocks are already partitioned by.
+    shuffle. The join is on ``vehicle_id``, the key the blocks are already partitioned by, so a
+    shuffled hash join built on the pairs moves only the (dimension-sized) pairs; without the
+    hint the planner's size estimate for the pairs join (a product of both dimension sizes)
+    can make it broadcast the block side instead.
     """
     blocks = vehicle_state_blocks(events)
-    paired = blocks.join(pairs.where(F.col("vehicle_id").isNotNull()), "vehicle_id", "inner")
+    paired_pairs = pairs.where(F.col("vehicle_id").isNotNull()).hint("shuffle_hash")
+    paired = blocks.join(paired_pairs, "vehicle_id", "inner")
     return paired.select(*VEHICLE_BLOCK_COLUMNS)
 
 
