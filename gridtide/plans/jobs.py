@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from gridtide.functions.aggregates import bool_mode, last_value
 from gridtide.operators import liveness, logs, resample as rs
 from gridtide.plans import charging as ch
+from gridtide.plans import export as ex
 from gridtide.plans import reports as rp
-from gridtide.session import use_utc
+from gridtide.session import scratch_path, use_utc
+from gridtide.sources.csv import read_dataset_csv
 from gridtide.sources.tables import Extract
 
 # Standard run parameters: reference date of the export and days of history before it.
@@ -385,3 +387,20 @@ def latest_preferences(spark: SparkSession, root: str) -> DataFrame:
 def preference_changes(spark: SparkSession, root: str) -> DataFrame:
     """Preference lines that change a serial's ready time or target."""
     return rp.preference_changes(_prefs(_x(spark, root)))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def charging_dataset_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the dataset as one CSV file below the checkpoint folder and read it back."""
+    out = scratch_path(spark, "charging_dataset_csv")
+    ex.export_csv(_sources(_x(spark, root)), out, REFERENCE_DATE, HISTORY_DAYS)
+    return read_dataset_csv(spark, out)
+
+
+def charging_dataset_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Build the dataset as daily partitions below the checkpoint folder and read them back."""
+    out = scratch_path(spark, "charging_dataset_daily")
+    ex.build_daily(_sources(_x(spark, root)), out, REFERENCE_DATE, HISTORY_DAYS)
+    return ex.read_daily(spark, out)

@@ -1,0 +1,80 @@
+"""Exact incremental recompute per key, for results a late row can change anywhere in a key.
+
+Late rows can merge or split heartbeat runs, change a block's most frequent status or the
+forward fill of every later block. An append-only aggregation cannot retract what it emitted,
+so each micro-batch instead:
+
+1. lands its rows under ``_rows/batch_id=<id>`` (overwrite: a replayed batch rewrites the same
+   folder, so rows are never lost or doubled after a restart);
+2. recomputes the result for the keys that batch touched, from all rows landed for those keys
+   (a semi join prunes everything else);
+3. publishes that result under ``_results/batch_id=<id>`` with the touched keys under
+   ``_touched/batch_id=<id>``.
+
+The current result of a key is the output of the latest batch that touched it. The stream's
+checkpoint records which batches are complete, so a stopped stream resumes at the first
+unfinished batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridtide.sources import files
+
+
+def _batch_path(base: str, part: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/{part}/batch_id={batch_id}"
+
+
+def keyed_recompute_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    out_dir: str,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Process one micro-batch: land rows, recompute touched keys, publish."""
+    base = out_dir.rstrip("/")
+    landing = _batch_path(base, "_rows", batch_id)
+    batch.write.mode("overwrite").parquet(landing)
+    landed = spark.read.parquet(landing)
+    touched_path = _batch_path(base, "_touched", batch_id)
+    landed.select(*keys).dropna(subset=list(keys)).distinct().write.mode("overwrite").parquet(touched_path)
+    touched = spark.read.parquet(touched_path)
+    rows = spark.read.parquet(f"{base}/_rows").drop("batch_id")
+    scope = rows.join(touched, list(keys), "left_semi")
+    compute(scope).write.mode("overwrite").parquet(_batch_path(base, "_results", batch_id))
+
+
+def current_result(spark: SparkSession, out_dir: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
+    """The latest published result of every key; ``empty`` (a typed empty frame) when none."""
+    base = out_dir.rstrip("/")
+    if not files.exists(spark, f"{base}/_results"):
+        return empty
+    touched = spark.read.parquet(f"{base}/_touched")
+    latest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    results = spark.read.parquet(f"{base}/_results")
+    return results.join(latest, [*keys, "batch_id"], "left_semi").select(*empty.columns)
+
+
+def run_keyed_stream(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+):
+    """Process everything available in the landing folder, then stop (resumable)."""
+    spark = stream.sparkSession
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        keyed_recompute_batch(spark, batch, batch_id, out_dir, keys, compute)
+
+    q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return q
