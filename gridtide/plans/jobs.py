@@ -404,3 +404,28 @@ def charging_dataset_daily_backfill(spark: SparkSession, root: str) -> DataFrame
     out = scratch_path(spark, "charging_dataset_daily")
     ex.build_daily(_sources(_x(spark, root)), out, REFERENCE_DATE, HISTORY_DAYS)
     return ex.read_daily(spark, out)
+
+
+# ---------------------------------------------------------------- habits
+
+# Forecast horizon start: the last two days of the standard window are forecast.
+FORECAST_FROM = "2026-03-10T00:00:00"
+
+
+def plugin_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles grouped into four plug-in habit clusters by hour-of-day profile."""
+    from gridtide.plans import habits
+
+    return habits.cluster_profiles(habits.plugin_profiles(_x(spark, root).vehicle_event))
+
+
+def plugin_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Plug-in probability per vehicle and block of the last two days, from earlier readings."""
+    from gridtide.plans import habits
+    from gridtide.functions.timeblocks import ts_literal
+
+    x = _x(spark, root)
+    aggs = {"is_plugged_in": bool_mode("is_plugged_in")}
+    occupied = rs.time_bucket(_events(x), ["vehicle_id"], "created_at", aggs)
+    targets = occupied.where((F.col("time_block") >= ts_literal(FORECAST_FROM)) & F.col("is_plugged_in").isNotNull())
+    return habits.plugin_forecast(x.vehicle_event, targets, FORECAST_FROM)
