@@ -1,6 +1,6 @@
 """Column expressions used by the operators: time blocks, windows and block aggregates."""
 
-from gridtide.functions.aggregates import bool_mode, last_value, mode_value
+from gridtide.functions.aggregates import bool_mode, earliest, first_value, last_value, latest, mode_value
 from gridtide.functions.timeblocks import (
     BLOCK_SECONDS,
     block_start,
@@ -18,6 +18,9 @@ __all__ = [
     "BLOCK_SECONDS",
     "block_start",
     "bool_mode",
+    "earliest",
+    "first_value",
+    "latest",
     "day_of",
     "history_bounds",
     "in_history_window",

@@ -27,26 +27,33 @@ def time_seq_key(t: Column | str, seq: Column | str) -> Column:
     return micros * F.lit(_SEQ_SPAN).cast(dec) + shifted
 
 
-def _ordering(order: tuple[Column | str, ...]) -> Column:
-    if len(order) == 2 and all(isinstance(o, str) for o in order):
-        return time_seq_key(order[0], order[1])
-    return F.struct(*[_col(o) for o in order])
-
-
 def last_value(value: Column | str, *order: Column | str) -> Column:
     """Value of the group's last row by ``order``, kept even when that value is null.
 
-    ``order`` must be total (end it with a tie-break column). A ``(time, seq)`` pair given by
-    column names is packed into one fixed-width key (see ``time_seq_key``); other orderings use
-    a struct. Either way the aggregate combines map-side, so a hot group shrinks before the
-    shuffle.
+    ``order`` must be total (end it with a tie-break column). The aggregate combines map-side,
+    so a hot group shrinks before the shuffle; for a (timestamp, integer) order prefer
+    ``latest``, which also avoids sorting.
     """
-    return F.max_by(_col(value), _ordering(order))
+    return F.max_by(_col(value), F.struct(*[_col(o) for o in order]))
 
 
 def first_value(value: Column | str, *order: Column | str) -> Column:
     """Value of the group's first row by ``order``, kept even when null."""
-    return F.min_by(_col(value), _ordering(order))
+    return F.min_by(_col(value), F.struct(*[_col(o) for o in order]))
+
+
+def latest(value: Column | str, t: Column | str, seq: Column | str) -> Column:
+    """``last_value`` by a (timestamp, integer tie-break) order through one packed key.
+
+    Same result as ``last_value(value, t, seq)`` (a null tie-break sorts first), planned as a
+    hash aggregate.
+    """
+    return F.max_by(_col(value), time_seq_key(t, seq))
+
+
+def earliest(value: Column | str, t: Column | str, seq: Column | str) -> Column:
+    """``first_value`` by a (timestamp, integer tie-break) order through one packed key."""
+    return F.min_by(_col(value), time_seq_key(t, seq))
 
 
 def mode_value(value: Column | str) -> Column:

@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.aggregates import bool_mode, last_value, mode_value
+from gridtide.functions.aggregates import bool_mode, last_value, latest, mode_value
 from gridtide.functions.timeblocks import BLOCK_SECONDS, history_bounds, in_history_window
 from gridtide.operators.asof import asof_join
 from gridtide.operators.liveness import connectivity_by_duration, connectivity_edges
@@ -124,8 +124,8 @@ def enrich_vehicle_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
 def vehicle_state_blocks(events: DataFrame, densify: bool = True, fill: bool = True) -> DataFrame:
     """Per vehicle and block: last battery level and capacity, most frequent flags, gaps filled."""
     aggs = {
-        "battery_level_pct": last_value("battery_level_pct", "created_at", "seq"),
-        "enode_battery_kwh": last_value("battery_capacity_kwh", "created_at", "seq"),
+        "battery_level_pct": latest("battery_level_pct", "created_at", "seq"),
+        "enode_battery_kwh": latest("battery_capacity_kwh", "created_at", "seq"),
         "is_plugged_in": bool_mode("is_plugged_in"),
         "is_charging": bool_mode("is_charging"),
         "is_fully_charged": bool_mode("is_fully_charged"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.aggregates import bool_mode, last_value
+from gridtide.functions.aggregates import bool_mode, latest
 from gridtide.operators import liveness, logs, resample as rs
 from gridtide.plans import charging as ch
 from gridtide.plans import export as ex
@@ -117,7 +117,7 @@ def time_bucket(spark: SparkSession, root: str) -> DataFrame:
 def bucket_last(spark: SparkSession, root: str) -> DataFrame:
     """Battery level of the last reading of every occupied block, null kept."""
     ev = _events(_x(spark, root))
-    agg = {"battery_level_pct": last_value("battery_level_pct", "created_at", "seq")}
+    agg = {"battery_level_pct": latest("battery_level_pct", "created_at", "seq")}
     return rs.time_bucket(ev, ["vehicle_id"], "created_at", agg)
 
 
@@ -138,8 +138,8 @@ def resample(spark: SparkSession, root: str) -> DataFrame:
     """One vehicle series on the full grid: last level and capacity, most frequent plug flag, filled."""
     ev = _events(_x(spark, root))
     aggs = {
-        "battery_level_pct": last_value("battery_level_pct", "created_at", "seq"),
-        "battery_capacity_kwh": last_value("battery_capacity_kwh", "created_at", "seq"),
+        "battery_level_pct": latest("battery_level_pct", "created_at", "seq"),
+        "battery_capacity_kwh": latest("battery_capacity_kwh", "created_at", "seq"),
         "is_plugged_in": bool_mode("is_plugged_in"),
     }
     return rs.resample(ev, ["vehicle_id"], aggs, time_col="created_at")
@@ -429,3 +429,24 @@ def plugin_forecast(spark: SparkSession, root: str) -> DataFrame:
     occupied = rs.time_bucket(_events(x), ["vehicle_id"], "created_at", aggs)
     targets = occupied.where((F.col("time_block") >= ts_literal(FORECAST_FROM)) & F.col("is_plugged_in").isNotNull())
     return habits.plugin_forecast(x.vehicle_event, targets, FORECAST_FROM)
+
+
+# ---------------------------------------------------------------- departures
+
+
+def ready_time_adherence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each plug-in session reached the owner's target by the owner's ready time."""
+    from gridtide.plans import departures
+
+    x = _x(spark, root)
+    return departures.ready_time_adherence(x.vehicle_event, ch.charger_vehicle_pairs(x.charger, x.vehicle), _prefs(x))
+
+
+def departure_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected unplug time of every vehicle plugged in at the reference date."""
+    from gridtide.plans import departures
+
+    x = _x(spark, root)
+    return departures.departure_forecast(
+        x.vehicle_event, ch.charger_vehicle_pairs(x.charger, x.vehicle), _prefs(x), REFERENCE_DATE
+    )

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.aggregates import first_value, last_value
+from gridtide.functions.aggregates import last_value, latest
 from gridtide.functions.timeblocks import BLOCK_SECONDS, MICROS, block_start, day_of, ts_literal
 from gridtide.operators import liveness
 from gridtide.operators.intervals import micros_to_seconds
@@ -86,8 +86,8 @@ def vehicle_state_snapshot(vehicle_event: DataFrame, reference_date: datetime |
     """Latest reading of every vehicle at the reference date, verbatim."""
     ev = vehicle_event.where(F.col("created_at") <= ts_literal(reference_date))
     cols = ["created_at", "seq", "is_plugged_in", "is_charging", "is_fully_charged", "battery_level_pct", "battery_capacity_kwh"]
-    latest = ev.groupBy("vehicle_id").agg(last_value(F.struct(*cols), "created_at", "seq").alias("r"))
-    return latest.select("vehicle_id", *[F.col("r." + c).alias(c) for c in cols])
+    newest = ev.groupBy("vehicle_id").agg(latest(F.struct(*cols), "created_at", "seq").alias("r"))
+    return newest.select("vehicle_id", *[F.col("r." + c).alias(c) for c in cols])
 
 
 def vehicle_event_duplicates(vehicle_event: DataFrame) -> DataFrame:
@@ -260,10 +260,10 @@ def charger_status_snapshot(evse_status: DataFrame, reference_date: datetime | s
         & F.col("connector_id").isNotNull()
         & (F.col("updated_at") <= ts_literal(reference_date))
     )
-    latest = s.groupBy("charger_id", "connector_id").agg(
-        last_value(F.struct("updated_at", F.col("new_status").alias("status")), "updated_at", "seq").alias("r")
+    newest = s.groupBy("charger_id", "connector_id").agg(
+        latest(F.struct("updated_at", F.col("new_status").alias("status")), "updated_at", "seq").alias("r")
     )
-    return latest.select("charger_id", "connector_id", "r.updated_at", "r.status")
+    return newest.select("charger_id", "connector_id", "r.updated_at", "r.status")
 
 
 def charger_daily_summary(evse_status: DataFrame, heartbeat: DataFrame, window: HistoryWindow) -> DataFrame:
@@ -334,8 +334,8 @@ def latest_preferences(prefs: DataFrame, reference_date: datetime | str) -> Data
     """Each serial's last parsed preference at or before the reference date."""
     cols = ["file_name", "line_no", "at", "ready_time", "target_soc"]
     p = prefs.where(F.col("at") <= ts_literal(reference_date))
-    latest = p.groupBy("serial_id").agg(last_value(F.struct(*cols), "at", "file_name", "line_no").alias("r"))
-    return latest.select("r.file_name", "r.line_no", "r.at", "serial_id", "r.ready_time", "r.target_soc")
+    newest = p.groupBy("serial_id").agg(last_value(F.struct(*cols), "at", "file_name", "line_no").alias("r"))
+    return newest.select("r.file_name", "r.line_no", "r.at", "serial_id", "r.ready_time", "r.target_soc")
 
 
 def preference_changes(prefs: DataFrame) -> DataFrame:
