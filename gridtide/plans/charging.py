@@ -213,21 +213,37 @@ def connectivity_left_join(left: DataFrame, cblocks: DataFrame) -> DataFrame:
     return left.join(cblocks, ["time_block", "charger_id"], "left").select(*left.columns, "is_charger_connected")
 
 
-def fill_gaps(joined: DataFrame, backfill: bool = True) -> DataFrame:
+def fill_gaps(joined: DataFrame, backfill: bool = True, connectivity_default: bool = True) -> DataFrame:
     """Connectivity nulls to false when any connectivity exists, then forward and backward fill.
 
     Fills run per (charger, vehicle) in (block, connector) order over every other column. Both
     fill passes share one shuffle by pair; each pair holds at most a few rows per block.
+
+    The default rule needs one fact about the whole table. Once it applies no connectivity null
+    is left to fill, so the final column is ``coalesce(joined value, false)`` when any value
+    exists and null otherwise. With ``connectivity_default=False`` the column is returned
+    unfilled, as joined, so a caller holding only part of the table (an incremental build) can
+    apply the rule later with ``apply_connectivity_default``.
     """
     keys = ["charger_id", "vehicle_id"]
     cols = [c for c in joined.columns if c not in ("time_block", *keys)]
-    d = fill_if_observed(joined, "is_charger_connected").withColumn("_conn_order", F.col("connector_id"))
+    if connectivity_default:
+        d = fill_if_observed(joined, "is_charger_connected")
+    else:
+        cols = [c for c in cols if c != "is_charger_connected"]
+        d = joined
+    d = d.withColumn("_conn_order", F.col("connector_id"))
     d = forward_fill(d, keys, [F.col("time_block"), F.col("_conn_order")], cols)
     if backfill:
         d = backward_fill(d, keys, [F.col("time_block").desc(), F.col("_conn_order").desc()], cols)
     return d.drop("_conn_order")
 
 
+def apply_connectivity_default(ds: DataFrame) -> DataFrame:
+    """The connectivity rule of ``fill_gaps`` applied to a whole table of unfilled values."""
+    return fill_if_observed(ds, "is_charger_connected")
+
+
 def output_projection(filled: DataFrame) -> DataFrame:
     """The 17 exported columns in their fixed order; the target is copied to min and max."""
     return filled.withColumn("target_soc_min", F.col("target_soc")).withColumn(
@@ -248,14 +264,19 @@ def with_default_preferences(ds: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The six inputs of one build. ``log_lines`` holds ``(file_name, line_no, value)``."""
+    """The six inputs of one build. ``log_lines`` holds ``(file_name, line_no, value)``.
+
+    ``preferences`` may carry already parsed preference events instead (then ``log_lines`` is not
+    read), e.g. when they were parsed incrementally as log files arrived.
+    """
 
     charger: DataFrame
     vehicle: DataFrame
     vehicle_event: DataFrame
     evse_status: DataFrame
     heartbeat: DataFrame
-    log_lines: DataFrame
+    log_lines: DataFrame | None
+    preferences: DataFrame | None = None
 
 
 def parsed_preferences(log_lines: DataFrame) -> DataFrame:
@@ -274,7 +295,8 @@ def charging_blocks(
     events = window.keep(src.vehicle_event, "created_at")
     vblocks = vehicle_blocks(events, pairs)
 
-    prefs = preference_block_values(parsed_preferences(src.log_lines))
+    parsed = src.preferences if src.preferences is not None else parsed_preferences(src.log_lines)
+    prefs = preference_block_values(parsed)
     with_prefs = schedule_asof_join(vblocks, prefs)
 
     statuses = status_events(src.evse_status, window)

@@ -60,7 +60,8 @@ def build_daily(
     if done:
         dated = dated.where(~F.col("day").isin(sorted(done)))
     staging = f"{out_path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    dated.repartition("day").write.partitionBy("day").parquet(staging)
+    # spread each day over many writers (by charger) instead of one task per day
+    dated.repartition("day", "charger_id").write.partitionBy("day").parquet(staging)
     written = []
     for name in sorted(files.list_names(spark, staging)):
         if not name.startswith(DAY_PREFIX):
