@@ -22,21 +22,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
     The rows are written into a fresh sibling folder first and the old output is replaced only
     after that write has fully succeeded, so a stopped run leaves the previous output intact and
-    readers never see a partial or mixed result. With ``single_file`` the rows go through one
-    task into one part file, preserving the frame's order; otherwise every task writes its own
-    part file (range-partitioned order is kept across part-file names).
+    readers never see a partial or mixed result. A previous output is moved aside to
+    ``<path>.retired-<id>`` (never deleted by this function). With ``single_file`` the rows go
+    through one task into one part file, preserving the frame's order; otherwise every task
+    writes its own part file (range-partitioned order is kept across part-file names).
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**_options()).csv(staging)
-    retired = None
     if files.exists(spark, path):
-        retired = f"{path.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}"
-        files.rename(spark, path, retired)
+        files.rename(spark, path, f"{path.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}")
     files.rename(spark, staging, path)
-    if retired is not None:
-        files.delete_own(spark, retired)
 
 
 def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:

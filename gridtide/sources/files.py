@@ -48,3 +48,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def committed_attempts(spark: SparkSession, base: str) -> dict[str, str]:
+    """For each ``<key>`` folder under ``base``, the first committed ``attempt=*`` subfolder.
+
+    Writers put every attempt in a fresh folder and Spark marks a finished job with
+    ``_SUCCESS``; an attempt cut short by a failure is simply never chosen, so nothing needs to
+    be deleted or overwritten.
+    """
+    chosen: dict[str, str] = {}
+    for key in sorted(list_names(spark, base)):
+        if "=" not in key:
+            continue
+        for attempt in sorted(list_names(spark, f"{base}/{key}")):
+            path = f"{base}/{key}/{attempt}"
+            if attempt.startswith("attempt=") and exists(spark, f"{path}/_SUCCESS"):
+                chosen[key] = path
+                break
+    return chosen

@@ -4,8 +4,8 @@ Rows of a (charger, vehicle) pair depend only on that vehicle's readings, that c
 statuses and heartbeats and the preferences of its serial, except for one fact about the whole
 table (whether any connectivity exists). So every micro-batch, of any of the four sources:
 
-1. lands its rows idempotently under ``_rows/<source>/batch_id=<id>`` (log lines land already
-   parsed into preference events);
+1. lands its rows once under ``_rows/<source>/batch_id=<id>/attempt=<uuid>`` (log lines land
+   already parsed into preference events);
 2. finds the pairs it touches (by vehicle, charger or serial);
 3. rebuilds those pairs from every landed row of their vehicles, chargers and serials, with
    the connectivity column left as joined;
@@ -18,7 +18,6 @@ whole published table, which gives exactly the rows of the batch build over ever
 
 from __future__ import annotations
 
-import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +27,14 @@ from gridtide.operators.logs import finished_log_lines, marker_lines, preference
 from gridtide.plans import charging as ch
 from gridtide.session import use_utc
 from gridtide.sources import files, schemas
+from gridtide.streaming.keyed import land_batch, landed_rows, version_id
 
 SOURCES = ("vehicle_event", "evse_status", "heartbeat", "log_lines")
 PREFERENCES_DDL = "file_name string, line_no int, at timestamp, serial_id string, ready_time string, target_soc int"
 
 
-def _version() -> str:
-    return f"{time.time_ns():020d}"
-
-
 def _landed(spark: SparkSession, base: str, source: str, schema) -> DataFrame:
-    path = f"{base}/_rows/{source}"
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return landed_rows(spark, base, f"_rows/{source}", schema)
 
 
 def _batch(
@@ -51,15 +44,13 @@ def _batch(
     pairs = ch.charger_vehicle_pairs(charger, vehicle).where(F.col("vehicle_id").isNotNull())
     if source == "log_lines":
         batch = preference_events(marker_lines(finished_log_lines(batch)))
-    landing = f"{base}/_rows/{source}/batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(landing)
-    landed = spark.read.parquet(landing)
+    landed = land_batch(spark, batch, base, f"_rows/{source}", batch_id)
     key = {"vehicle_event": "vehicle_id", "evse_status": "charger_id", "heartbeat": "charger_id", "log_lines": "serial_id"}[source]
     hit = landed.select(key).where(F.col(key).isNotNull()).distinct()
     touched = pairs.join(hit, key, "left_semi").select("charger_id", "vehicle_id")
-    version = _version()
+    version = version_id()
     touched_path = f"{base}/_touched/version={version}"
-    touched.write.mode("overwrite").parquet(touched_path)
+    touched.write.mode("errorifexists").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
 
     scope = pairs.join(touched, ["charger_id", "vehicle_id"], "left_semi")
@@ -78,7 +69,7 @@ def _batch(
     joined = ch.charging_blocks(src, window)
     rows = ch.output_projection(ch.fill_gaps(joined, connectivity_default=False))
     rows = rows.join(touched, ["charger_id", "vehicle_id"], "left_semi")
-    rows.write.mode("overwrite").parquet(f"{base}/_results/version={version}")
+    rows.write.mode("errorifexists").parquet(f"{base}/_results/version={version}")
 
 
 def run_dataset_stream(

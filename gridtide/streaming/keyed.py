@@ -4,20 +4,23 @@ Late rows can merge or split heartbeat runs, change a block's most frequent stat
 forward fill of every later block. An append-only aggregation cannot retract what it emitted,
 so each micro-batch instead:
 
-1. lands its rows under ``_rows/batch_id=<id>`` (overwrite: a replayed batch rewrites the same
-   folder, so rows are never lost or doubled after a restart);
+1. lands its rows under ``_rows/batch_id=<id>/attempt=<uuid>``; readers use the first committed
+   attempt of each batch, so a batch replayed after a restart never loses or doubles rows and
+   nothing is overwritten;
 2. recomputes the result for the keys that batch touched, from all rows landed for those keys
    (a semi join prunes everything else);
-3. publishes that result under ``_results/batch_id=<id>`` with the touched keys under
-   ``_touched/batch_id=<id>``.
+3. publishes that result under ``_results/version=<v>`` with the touched keys under
+   ``_touched/version=<v>``; versions grow with every publication, replays included.
 
-The current result of a key is the output of the latest batch that touched it. The stream's
+The current result of a key is the output of the latest version that touched it. The stream's
 checkpoint records which batches are complete, so a stopped stream resumes at the first
 unfinished batch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +29,28 @@ from pyspark.sql import functions as F
 from gridtide.sources import files
 
 
-def _batch_path(base: str, part: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/{part}/batch_id={batch_id}"
+def version_id() -> str:
+    """A publication version: increasing in time, unique per publication."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, base: str, part: str, batch_id: int) -> DataFrame:
+    """Land one micro-batch once: reuse a committed attempt, else write a fresh one."""
+    key = f"batch_id={batch_id}"
+    done = files.committed_attempts(spark, f"{base}/{part}")
+    if key not in done:
+        path = f"{base}/{part}/{key}/attempt={uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(path)
+        done[key] = path
+    return spark.read.parquet(done[key])
+
+
+def landed_rows(spark: SparkSession, base: str, part: str, schema) -> DataFrame:
+    """All committed rows of every landed batch."""
+    paths = list(files.committed_attempts(spark, f"{base}/{part}").values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def keyed_recompute_batch(
@@ -40,15 +63,14 @@ def keyed_recompute_batch(
 ) -> None:
     """Process one micro-batch: land rows, recompute touched keys, publish."""
     base = out_dir.rstrip("/")
-    landing = _batch_path(base, "_rows", batch_id)
-    batch.write.mode("overwrite").parquet(landing)
-    landed = spark.read.parquet(landing)
-    touched_path = _batch_path(base, "_touched", batch_id)
-    landed.select(*keys).dropna(subset=list(keys)).distinct().write.mode("overwrite").parquet(touched_path)
+    landed = land_batch(spark, batch, base, "_rows", batch_id)
+    version = version_id()
+    touched_path = f"{base}/_touched/version={version}"
+    landed.select(*keys).dropna(subset=list(keys)).distinct().write.mode("errorifexists").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
-    rows = spark.read.parquet(f"{base}/_rows").drop("batch_id")
+    rows = landed_rows(spark, base, "_rows", landed.schema)
     scope = rows.join(touched, list(keys), "left_semi")
-    compute(scope).write.mode("overwrite").parquet(_batch_path(base, "_results", batch_id))
+    compute(scope).write.mode("errorifexists").parquet(f"{base}/_results/version={version}")
 
 
 def current_result(spark: SparkSession, out_dir: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
@@ -57,9 +79,9 @@ def current_result(spark: SparkSession, out_dir: str, keys: Sequence[str], empty
     if not files.exists(spark, f"{base}/_results"):
         return empty
     touched = spark.read.parquet(f"{base}/_touched")
-    latest = touched.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    latest = touched.groupBy(*keys).agg(F.max("version").alias("version"))
     results = spark.read.parquet(f"{base}/_results")
-    return results.join(latest, [*keys, "batch_id"], "left_semi").select(*empty.columns)
+    return results.join(latest, [*keys, "version"], "left_semi").select(*empty.columns)
 
 
 def run_keyed_stream(

@@ -42,7 +42,9 @@ def test_csv_round_trip_and_order(spark, sf0001):
     # a rerun replaces the output whole
     ex.export_csv(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS)
     assert len([n for n in os.listdir(out) if n.startswith("part-")]) == 1
-    assert not [n for n in os.listdir(os.path.dirname(out)) if ".staging-" in n or ".retired-" in n]
+    siblings = os.listdir(os.path.dirname(out))
+    assert not [n for n in siblings if ".staging-" in n]
+    assert len([n for n in siblings if ".retired-" in n]) == 1
 
 
 def test_csv_rejects_bad_history_before_reading(spark):
