@@ -284,13 +284,19 @@ def parsed_preferences(log_lines: DataFrame) -> DataFrame:
     return preference_events(marker_lines(finished_log_lines(log_lines)))
 
 
-def charging_blocks(
+def _assemble(
     src: Sources,
     window: HistoryWindow,
     status_rule: str = "frequent",
     connectivity_rule: str = "edges",
-) -> DataFrame:
-    """The joined block table before filling (vehicle blocks, preferences, status, connectivity)."""
+) -> tuple[DataFrame, DataFrame]:
+    """The joined block table before filling, and a one-row ``_any_observed`` flag.
+
+    The flag says whether any joined row carries connectivity. Vehicle grids and connectivity
+    grids are contiguous per key, so that holds exactly when some pair's vehicle block range
+    overlaps its charger's connectivity block range; it is computed from per-key minima and
+    maxima instead of a second pass over the joined table.
+    """
     pairs = charger_vehicle_pairs(src.charger, src.vehicle)
     events = window.keep(src.vehicle_event, "created_at")
     vblocks = vehicle_blocks(events, pairs)
@@ -315,7 +321,28 @@ def charging_blocks(
     else:
         raise ValueError(f"unknown connectivity rule {connectivity_rule!r}")
 
-    return connectivity_left_join(status_left_join(with_prefs, sblocks), cblocks)
+    joined = connectivity_left_join(status_left_join(with_prefs, sblocks), cblocks)
+
+    occupied = vehicle_state_blocks(events, densify=False, fill=False)
+    v_range = occupied.groupBy("vehicle_id").agg(F.min("time_block").alias("v_lo"), F.max("time_block").alias("v_hi"))
+    c_range = cblocks.groupBy("charger_id").agg(F.min("time_block").alias("c_lo"), F.max("time_block").alias("c_hi"))
+    ranges = (
+        pairs.where(F.col("vehicle_id").isNotNull()).select("charger_id", "vehicle_id")
+        .join(v_range, "vehicle_id").join(c_range, "charger_id")
+    )
+    overlap = F.greatest("v_lo", "c_lo") <= F.least("v_hi", "c_hi")
+    observed = ranges.agg(F.coalesce(F.max(overlap), F.lit(False)).alias("_any_observed"))
+    return joined, observed
+
+
+def charging_blocks(
+    src: Sources,
+    window: HistoryWindow,
+    status_rule: str = "frequent",
+    connectivity_rule: str = "edges",
+) -> DataFrame:
+    """The joined block table before filling (vehicle blocks, preferences, status, connectivity)."""
+    return _assemble(src, window, status_rule, connectivity_rule)[0]
 
 
 def charging_dataset(
@@ -338,8 +365,11 @@ def charging_dataset(
     defaults after filling. With ``ordered`` rows are sorted by ``time_block``.
     """
     window = HistoryWindow.of(reference_date, history_days)
-    joined = charging_blocks(src, window, status_rule, connectivity_rule)
-    ds = output_projection(fill_gaps(joined, backfill=backfill))
+    joined, observed = _assemble(src, window, status_rule, connectivity_rule)
+    filled = fill_gaps(joined, backfill=backfill, connectivity_default=False)
+    conn = F.when(F.col("_any_observed"), F.coalesce(F.col("is_charger_connected"), F.lit(False)))
+    filled = filled.crossJoin(F.broadcast(observed)).withColumn("is_charger_connected", conn).drop("_any_observed")
+    ds = output_projection(filled)
     if defaults:
         ds = with_default_preferences(ds)
     return ds.orderBy("time_block") if ordered else ds
