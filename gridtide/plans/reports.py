@@ -17,7 +17,7 @@ from gridtide.operators import liveness
 from gridtide.operators.intervals import micros_to_seconds
 from gridtide.operators.logs import PREFERENCE_MARKER, classify_marker_lines
 from gridtide.operators.runs import label_runs, run_bounds
-from gridtide.operators.scan import DEFAULT_BUCKET_SECONDS, neighbours, time_bucket_id
+from gridtide.operators.scan import neighbours, time_bucket_id
 from gridtide.operators.statuses import held_per_period
 from gridtide.plans.charging import PLACEHOLDER_CHARGER, HistoryWindow
 
