@@ -450,3 +450,8 @@ def departure_time_forecast(spark: SparkSession, root: str) -> DataFrame:
     return departures.departure_forecast(
         x.vehicle_event, ch.charger_vehicle_pairs(x.charger, x.vehicle), _prefs(x), REFERENCE_DATE
     )
+
+
+def session_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Energy added per plug-in session."""
+    return rp.session_energy(_x(spark, root).vehicle_event)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.functions.aggregates import last_value, latest
+from gridtide.functions.aggregates import last_value, latest, time_seq_key
 from gridtide.functions.timeblocks import BLOCK_SECONDS, MICROS, block_start, day_of, ts_literal
 from gridtide.operators import liveness
 from gridtide.operators.intervals import micros_to_seconds
@@ -24,7 +24,7 @@ from gridtide.plans.charging import PLACEHOLDER_CHARGER, HistoryWindow
 DAY_SECONDS = 86_400
 
 
-def _norm_status(c: str) -> F.Column:
+def _norm_status(c: str) -> Column:
     """Status compared loosely: surrounding white space trimmed, lower case."""
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
@@ -346,3 +346,36 @@ def preference_changes(prefs: DataFrame) -> DataFrame:
     first = F.col("prev_ready_time").isNull() & F.col("prev_target_soc").isNull()
     changed = ~F.col("ready_time").eqNullSafe(F.col("prev_ready_time")) | ~F.col("target_soc").eqNullSafe(F.col("prev_target_soc"))
     return nb.where(first | changed).select("file_name", "line_no", "at", "serial_id", "ready_time", "target_soc")
+
+
+def session_energy(vehicle_event: DataFrame) -> DataFrame:
+    """Energy added per plug-in session from the battery level at both ends and the capacity.
+
+    Sessions are those of ``charge_sessions``. The capacity is the session's latest reported
+    ``battery_capacity_kwh``; levels are clipped to 0..100 for the energy (glitch readings of -1
+    or 101 stay visible in the level columns). Energy is null when a level or the capacity is
+    missing, and negative when the battery drained while plugged in.
+    """
+    ev = once_per_seq(vehicle_event).where(F.col("is_plugged_in").isNotNull())
+    ev = ev.select("vehicle_id", "created_at", "seq", "is_plugged_in", "battery_level_pct", "battery_capacity_kwh")
+    runs = label_runs(ev, ["vehicle_id"], "created_at", "seq", "is_plugged_in")
+    key = time_seq_key("created_at", "seq")
+    has_level = F.col("battery_level_pct").isNotNull()
+    has_cap = F.col("battery_capacity_kwh").isNotNull()
+    out = run_bounds(
+        runs, ["vehicle_id"], "created_at", "seq",
+        [
+            F.min_by("battery_level_pct", F.when(has_level, key)).alias("level_start"),
+            F.max_by("battery_level_pct", F.when(has_level, key)).alias("level_end"),
+            F.max_by("battery_capacity_kwh", F.when(has_cap, key)).alias("capacity_kwh"),
+        ],
+    )
+    def clip(c: str) -> Column:
+        # greatest/least skip nulls, so a missing level is kept null explicitly
+        return F.when(F.col(c).isNotNull(), F.greatest(F.lit(0), F.least(F.lit(100), F.col(c))))
+
+    energy = (clip("level_end") - clip("level_start")) / F.lit(100.0) * F.col("capacity_kwh")
+    return out.select(
+        "vehicle_id", F.col("run_id").alias("first_seq"), F.col("run_first").alias("session_start"),
+        F.col("run_last").alias("session_end"), "level_start", "level_end", "capacity_kwh", energy.alias("energy_kwh"),
+    )
