@@ -16,6 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridtide.functions.aggregates import time_seq_key
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -26,6 +29,16 @@ def time_bucket_id(t: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Co
     return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000))
 
 
+def _order_key(df: DataFrame, order: Sequence[str]) -> Column:
+    """A single comparable key for ``order``: primitive where possible (hashable aggregation)."""
+    types = [df.schema[o].dataType for o in order]
+    if len(order) == 1 and isinstance(types[0], (T.TimestampType, T.LongType, T.IntegerType, T.DoubleType)):
+        return F.col(order[0])
+    if len(order) == 2 and isinstance(types[0], T.TimestampType) and isinstance(types[1], (T.LongType, T.IntegerType)):
+        return time_seq_key(order[0], order[1])
+    return F.struct(*[F.col(o) for o in order])
+
+
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,11 +56,20 @@ def neighbours(
     b = "_scan_bucket"
     base = df.withColumn(b, bucket)
     row = F.struct(*[F.col(c) for c in cols])
-    pos = F.struct(*[F.col(o) for o in order])
     w = Window.partitionBy(*keys, b).orderBy(*order)
     inner = base.withColumn("_prev_in", F.lag(row).over(w)).withColumn("_next_in", F.lead(row).over(w))
 
-    edges = base.groupBy(*keys, b).agg(F.min_by(row, pos).alias("_first"), F.max_by(row, pos).alias("_last"))
+    if list(cols) == list(order) and len(order) == 1:
+        # the scanned value is the order column itself: plain min/max (hash aggregate)
+        c = cols[0]
+        firsts = [F.struct(F.min(c).alias(c)).alias("_first"), F.struct(F.max(c).alias(c)).alias("_last")]
+    else:
+        pos = _order_key(base, order)
+        firsts = [
+            F.struct(*[F.min_by(c, pos).alias(c) for c in cols]).alias("_first"),
+            F.struct(*[F.max_by(c, pos).alias(c) for c in cols]).alias("_last"),
+        ]
+    edges = base.groupBy(*keys, b).agg(*firsts)
     w2 = Window.partitionBy(*keys).orderBy(b)
     edges = edges.select(
         *keys, b, F.lag("_last").over(w2).alias("_prev_edge"), F.lead("_first").over(w2).alias("_next_edge")
@@ -77,7 +99,7 @@ def carry_forward(
     """
     b = "_scan_bucket"
     base = df.withColumn(b, bucket)
-    pos = F.struct(*[F.col(o) for o in order])
+    pos = _order_key(base, order)
     w = (
         Window.partitionBy(*keys, b)
         .orderBy(*order)
