@@ -6,7 +6,8 @@ so each micro-batch instead:
 
 1. lands its rows under ``_rows/batch_id=<id>/attempt=<uuid>``; readers use the first committed
    attempt of each batch, so a batch replayed after a restart never loses or doubles rows and
-   nothing is overwritten;
+   nothing is overwritten; rows are laid out by key hash so a batch reads only the buckets
+   of the keys it touched;
 2. recomputes the result for the keys that batch touched, from all rows landed for those keys
    (a semi join prunes everything else);
 3. publishes that result under ``_results/version=<v>`` with the touched keys under
@@ -23,7 +24,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.sources import files
@@ -34,23 +35,46 @@ def version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, base: str, part: str, batch_id: int) -> DataFrame:
-    """Land one micro-batch once: reuse a committed attempt, else write a fresh one."""
+KEY_BUCKETS = 64
+
+
+def key_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
+    """Stable hash bucket of a key, used to lay out landed rows so a batch reads only its keys."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def land_batch(
+    spark: SparkSession, batch: DataFrame, base: str, part: str, batch_id: int, keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Land one micro-batch once: reuse a committed attempt, else write a fresh one.
+
+    With ``keys`` the rows are laid out in ``key_bucket=<n>`` folders by key hash.
+    """
     key = f"batch_id={batch_id}"
     done = files.committed_attempts(spark, f"{base}/{part}")
     if key not in done:
         path = f"{base}/{part}/{key}/attempt={uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(path)
+        if keys:
+            batch.withColumn("key_bucket", key_bucket(keys)).write.partitionBy("key_bucket").mode("errorifexists").parquet(path)
+        else:
+            batch.write.mode("errorifexists").parquet(path)
         done[key] = path
-    return spark.read.parquet(done[key])
+    # read with the batch's schema: an empty batch lays out no data files to infer it from
+    landed = spark.read.schema(batch.schema).parquet(done[key])
+    return landed.select(*batch.columns)
 
 
-def landed_rows(spark: SparkSession, base: str, part: str, schema) -> DataFrame:
-    """All committed rows of every landed batch."""
+def landed_rows(spark: SparkSession, base: str, part: str, schema, buckets: list[int] | None = None) -> DataFrame:
+    """Committed rows of every landed batch; with ``buckets`` only those key buckets are read."""
     paths = list(files.committed_attempts(spark, f"{base}/{part}").values())
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    if buckets is None:
+        return spark.read.schema(schema).parquet(*paths)
+    wanted = [f"{p}/key_bucket={b}" for p in paths for b in buckets if files.exists(spark, f"{p}/key_bucket={b}")]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*wanted)
 
 
 def keyed_recompute_batch(
@@ -63,12 +87,14 @@ def keyed_recompute_batch(
 ) -> None:
     """Process one micro-batch: land rows, recompute touched keys, publish."""
     base = out_dir.rstrip("/")
-    landed = land_batch(spark, batch, base, "_rows", batch_id)
+    landed = land_batch(spark, batch, base, "_rows", batch_id, keys)
     version = version_id()
     touched_path = f"{base}/_touched/version={version}"
     landed.select(*keys).dropna(subset=list(keys)).distinct().write.mode("errorifexists").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
-    rows = landed_rows(spark, base, "_rows", landed.schema)
+    # at most KEY_BUCKETS small integers: which bucket folders hold the touched keys
+    buckets = sorted({r[0] for r in touched.select(key_bucket(keys)).distinct().collect()})
+    rows = landed_rows(spark, base, "_rows", landed.schema, buckets)
     scope = rows.join(touched, list(keys), "left_semi")
     compute(scope).write.mode("errorifexists").parquet(f"{base}/_results/version={version}")
 
