@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridtide.functions.aggregates import bool_mode
@@ -59,9 +61,11 @@ def test_heartbeat_gap_quantiles(spark, sf001):
             assert _within_rank(values, v, q)
 
 
-def test_distinct_vehicles_daily(spark, sf001):
-    got = {r.day.isoformat(): r.n_vehicles for r in jobs.distinct_vehicles_daily(spark, sf001).collect()}
-    rows = _duck(sf001, "SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE)::VARCHAR, count(DISTINCT vehicle_id) "
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_distinct_vehicles_daily(spark, sf):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    got = {r.day.isoformat(): r.n_vehicles for r in jobs.distinct_vehicles_daily(spark, root).collect()}
+    rows = _duck(root, "SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE)::VARCHAR, count(DISTINCT vehicle_id) "
                         "FROM vehicle_event GROUP BY 1")
     assert set(got) == {r[0] for r in rows}
     for day, exact in rows:
