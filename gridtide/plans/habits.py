@@ -106,12 +106,15 @@ def plugin_forecast(
     targets: DataFrame,
     cutoff: datetime | str,
     prior_strength: float = 4.0,
+    memory_hours: float = 3.0,
 ) -> DataFrame:
     """Probability that each target ``(vehicle_id, time_block)`` is plugged in.
 
     Learned only from readings before ``cutoff``: each vehicle's training blocks (most frequent
     flag per 15-minute block) give a smoothed plugged-in share per UTC hour, shrunk towards the
-    vehicle's overall block share, which is shrunk towards the share over all vehicles.
+    vehicle's overall block share, which is shrunk towards the share over all vehicles. The
+    vehicle's last known state before the cutoff is blended in with a weight that decays
+    exponentially (``memory_hours``) with the time from the cutoff to the target block.
     """
     train = once_per_seq(vehicle_event).where(F.col("created_at") < ts_literal(cutoff))
     blocks = time_bucket(train, ["vehicle_id"], "created_at", {"plugged": bool_mode("is_plugged_in")})
@@ -123,10 +126,16 @@ def plugin_forecast(
     per_hour = blocks.groupBy("vehicle_id", utc_hour("time_block").alias("h")).agg(
         F.count(F.lit(1)).alias("n_h"), F.sum(F.col("plugged").cast("double")).alias("s_h")
     )
+    last_state = blocks.groupBy("vehicle_id").agg(F.max_by(F.col("plugged").cast("double"), "time_block").alias("s_last"))
     m = F.lit(prior_strength)
     t = targets.select("vehicle_id", "time_block").withColumn("h", utc_hour("time_block"))
     t = t.crossJoin(F.broadcast(overall)).join(per_vehicle, "vehicle_id", "left").join(per_hour, ["vehicle_id", "h"], "left")
+    t = t.join(last_state, "vehicle_id", "left")
     p_all = F.coalesce(F.col("p_all"), F.lit(0.5))
     p_v = (F.coalesce(F.col("s_v"), F.lit(0.0)) + m * p_all) / (F.coalesce(F.col("n_v"), F.lit(0)) + m)
     p_h = (F.coalesce(F.col("s_h"), F.lit(0.0)) + m * p_v) / (F.coalesce(F.col("n_h"), F.lit(0)) + m)
-    return t.select("vehicle_id", "time_block", F.least(F.greatest(p_h, F.lit(0.0)), F.lit(1.0)).alias("p_plugged"))
+    hours_ahead = (F.unix_micros("time_block") - F.unix_micros(ts_literal(cutoff))) / F.lit(3600.0 * MICROS)
+    weight = F.when(F.col("s_last").isNotNull(), F.exp(-F.greatest(hours_ahead, F.lit(0.0)) / F.lit(memory_hours))).otherwise(0.0)
+    p_last = F.coalesce(F.col("s_last"), F.lit(0.5)) * F.lit(0.9) + F.lit(0.05)
+    p = weight * p_last + (F.lit(1.0) - weight) * p_h
+    return t.select("vehicle_id", "time_block", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_plugged"))
