@@ -7,6 +7,7 @@ time in the pipeline; a ready time that is not a valid clock time gives no deadl
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -84,8 +85,8 @@ def departure_forecast(
     """For each vehicle plugged in at the reference date, the expected unplug time.
 
     Basis, in order: the owner's ready time in force for a paired charger (next occurrence after
-    the reference date); else the vehicle's median unplug time of day over past sessions; else
-    the reference date plus the median session length over all vehicles.
+    the reference date); else the vehicle's usual unplug time of day over past sessions (a
+    circular mean); else the reference date plus the median session length over all vehicles.
     """
     ref = ts_literal(reference_date)
     ev = once_per_seq(vehicle_event).where(F.col("is_plugged_in").isNotNull() & (F.col("created_at") <= ref))
@@ -98,8 +99,15 @@ def departure_forecast(
     current = sessions.groupBy("vehicle_id").agg(F.max("start").alias("plugged_since"), F.max("end").alias("_last_end"))
     current = current.join(state.where("plugged_now"), "vehicle_id")
     past = sessions.join(current.select("vehicle_id", "plugged_since"), "vehicle_id").where(F.col("start") < F.col("plugged_since"))
-    end_of_day = F.pmod(F.unix_micros("end"), F.lit(DAY_US))
-    typical = past.groupBy("vehicle_id").agg(F.percentile_approx(end_of_day, 0.5, 1000).alias("typical_us"))
+    # usual unplug time of day as a circular mean, so 23:50 and 00:10 average to midnight
+    angle = F.pmod(F.unix_micros("end"), F.lit(DAY_US)) / F.lit(float(DAY_US)) * F.lit(2 * math.pi)
+    typical = past.groupBy("vehicle_id").agg(F.avg(F.sin(angle)).alias("_s"), F.avg(F.cos(angle)).alias("_c"))
+    mean_angle = F.pmod(F.atan2(F.col("_s"), F.col("_c")), F.lit(2 * math.pi))
+    typical = typical.select(
+        "vehicle_id",
+        F.when((F.col("_s") != 0) | (F.col("_c") != 0), (mean_angle / F.lit(2 * math.pi) * F.lit(DAY_US)).cast("long"))
+        .alias("typical_us"),
+    )
     lengths = sessions.select((F.unix_micros("end") - F.unix_micros("start")).alias("len_us"))
     median_len = lengths.agg(F.percentile_approx("len_us", 0.5, 1000).alias("median_len_us"))
 
