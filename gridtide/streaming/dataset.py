@@ -4,11 +4,11 @@ Rows of a (charger, vehicle) pair depend only on that vehicle's readings, that c
 statuses and heartbeats and the preferences of its serial, except for one fact about the whole
 table (whether any connectivity exists). So every micro-batch, of any of the four sources:
 
-1. lands its rows once under ``_rows/<source>/batch_id=<id>/attempt=<uuid>`` (log lines land
-   already parsed into preference events);
+1. lands its rows once under ``_rows/<source>/batch_id=<id>/attempt=<uuid>``, laid out by a
+   hash of the source's key (log lines land already parsed into preference events);
 2. finds the pairs it touches (by vehicle, charger or serial);
-3. rebuilds those pairs from every landed row of their vehicles, chargers and serials, with
-   the connectivity column left as joined;
+3. rebuilds those pairs from every landed row of their vehicles, chargers and serials (reading
+   only the key-hash buckets that hold them), with the connectivity column left as joined;
 4. publishes them under ``_results/version=<v>`` with the touched pairs under
    ``_touched/version=<v>``; versions increase across sources and restarts.
 
@@ -27,14 +27,25 @@ from gridtide.operators.logs import finished_log_lines, marker_lines, preference
 from gridtide.plans import charging as ch
 from gridtide.session import use_utc
 from gridtide.sources import files, schemas
-from gridtide.streaming.keyed import land_batch, landed_rows, version_id
+from gridtide.streaming.keyed import key_bucket, land_batch, landed_rows, version_id
 
 SOURCES = ("vehicle_event", "evse_status", "heartbeat", "log_lines")
 PREFERENCES_DDL = "file_name string, line_no int, at timestamp, serial_id string, ready_time string, target_soc int"
 
 
-def _landed(spark: SparkSession, base: str, source: str, schema) -> DataFrame:
-    return landed_rows(spark, base, f"_rows/{source}", schema)
+SOURCE_KEYS = {"vehicle_event": "vehicle_id", "evse_status": "charger_id", "heartbeat": "charger_id", "log_lines": "serial_id"}
+
+
+def _landed(spark: SparkSession, base: str, source: str, schema, wanted: DataFrame) -> DataFrame:
+    """Landed rows of ``source`` whose key is in ``wanted`` (one column named like the key).
+
+    Only the key-hash buckets of the wanted keys are read (at most KEY_BUCKETS small integers
+    are collected to pick them).
+    """
+    key = SOURCE_KEYS[source]
+    buckets = sorted({r[0] for r in wanted.select(key_bucket([key])).distinct().collect()})
+    rows = landed_rows(spark, base, f"_rows/{source}", schema, buckets)
+    return rows.join(wanted, key, "left_semi")
 
 
 def _batch(
@@ -44,8 +55,8 @@ def _batch(
     pairs = ch.charger_vehicle_pairs(charger, vehicle).where(F.col("vehicle_id").isNotNull())
     if source == "log_lines":
         batch = preference_events(marker_lines(finished_log_lines(batch)))
-    landed = land_batch(spark, batch, base, f"_rows/{source}", batch_id)
-    key = {"vehicle_event": "vehicle_id", "evse_status": "charger_id", "heartbeat": "charger_id", "log_lines": "serial_id"}[source]
+    key = SOURCE_KEYS[source]
+    landed = land_batch(spark, batch, base, f"_rows/{source}", batch_id, [key])
     hit = landed.select(key).where(F.col(key).isNotNull()).distinct()
     touched = pairs.join(hit, key, "left_semi").select("charger_id", "vehicle_id")
     version = version_id()
@@ -57,14 +68,16 @@ def _batch(
     chargers = charger.join(scope.select(F.col("charger_id").alias("id")).distinct(), "id", "left_semi")
     vehicles = vehicle.join(scope.select(F.col("vehicle_id").alias("id")).distinct(), "id", "left_semi")
     serials = scope.select("serial_id").where(F.col("serial_id").isNotNull()).distinct()
+    scope_vehicles = scope.select("vehicle_id").distinct()
+    scope_chargers = scope.select("charger_id").distinct()
     src = ch.Sources(
         chargers,
         vehicles,
-        _landed(spark, base, "vehicle_event", schemas.VEHICLE_EVENT).join(scope.select("vehicle_id").distinct(), "vehicle_id", "left_semi"),
-        _landed(spark, base, "evse_status", schemas.EVSE_STATUS).join(scope.select("charger_id").distinct(), "charger_id", "left_semi"),
-        _landed(spark, base, "heartbeat", schemas.HEARTBEAT).join(scope.select("charger_id").distinct(), "charger_id", "left_semi"),
+        _landed(spark, base, "vehicle_event", schemas.VEHICLE_EVENT, scope_vehicles),
+        _landed(spark, base, "evse_status", schemas.EVSE_STATUS, scope_chargers),
+        _landed(spark, base, "heartbeat", schemas.HEARTBEAT, scope_chargers),
         None,
-        _landed(spark, base, "log_lines", PREFERENCES_DDL).join(serials, "serial_id", "left_semi"),
+        _landed(spark, base, "log_lines", PREFERENCES_DDL, serials),
     )
     joined = ch.charging_blocks(src, window)
     rows = ch.output_projection(ch.fill_gaps(joined, connectivity_default=False))
