@@ -455,3 +455,9 @@ def departure_time_forecast(spark: SparkSession, root: str) -> DataFrame:
 def session_energy(spark: SparkSession, root: str) -> DataFrame:
     """Energy added per plug-in session."""
     return rp.session_energy(_x(spark, root).vehicle_event)
+
+
+def charger_liveness(spark: SparkSession, root: str) -> DataFrame:
+    """Which chargers are connected at the end of the window, from their last heartbeat."""
+    x = _x(spark, root)
+    return rp.charger_liveness(x.heartbeat, _window())

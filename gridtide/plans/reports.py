@@ -379,3 +379,12 @@ def session_energy(vehicle_event: DataFrame) -> DataFrame:
         "vehicle_id", F.col("run_id").alias("first_seq"), F.col("run_first").alias("session_start"),
         F.col("run_last").alias("session_end"), "level_start", "level_end", "capacity_kwh", energy.alias("energy_kwh"),
     )
+
+
+def charger_liveness(heartbeat: DataFrame, window: HistoryWindow, timeout_seconds: int = 30) -> DataFrame:
+    """Each charger's last beat in the window; connected when within the timeout of the newest beat."""
+    beats = window.keep(heartbeat, "recorded_at").where(F.col("charger_id") != PLACEHOLDER_CHARGER)
+    last = beats.groupBy("charger_id").agg(F.max("recorded_at").alias("last_beat"))
+    newest = last.agg(F.max("last_beat").alias("_t"))
+    cut = F.timestamp_micros(F.unix_micros("_t") - F.lit(timeout_seconds * MICROS))
+    return last.crossJoin(F.broadcast(newest)).select("charger_id", "last_beat", (F.col("last_beat") >= cut).alias("is_connected"))
