@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm import decontamination, language_id, near_dedup, packing, quality, vector_search
+from gridtide.llm import decontamination, language_id, near_dedup, packing, quality, suffix_dedup, vector_search
 from gridtide.sources.tables import read_table
 
 
@@ -49,3 +49,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every 20th embedding among all others."""
     return vector_search.nearest_embeddings(read_table(spark, root, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that repeat a 50-byte string of an earlier one."""
+    return suffix_dedup.passage_report(read_table(spark, root, "documents"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from gridtide.session import scratch_path
@@ -17,3 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
+    """As ``stored``, bucketed by ``column``: later groupings and joins on it don't move these rows."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, column).write.bucketBy(buckets, column).option("compression", "zstd")
+    writer.option("path", scratch_path(spark, name)).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay, as the table's folder was given
+    return found
