@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm import decontamination, language_id, near_dedup, packing, quality, suffix_dedup, vector_search
+from gridtide.llm import decontamination, language_id, lm_scoring, near_dedup, packing, quality, suffix_dedup, vector_search
 from gridtide.sources.tables import read_table
 
 
@@ -25,6 +25,11 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     return language_id.held_out_report(read_table(spark, root, "documents"), _crc_of_id(5) == 0)
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of every document, learned from six sevenths of them."""
+    return lm_scoring.document_scores(read_table(spark, root, "documents"), _crc_of_id(7) == 2)
+
+
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     """Every document packed into training sequences of 1,024 tokens, one row per piece."""
     return packing.piece_report(packing.pack(read_table(spark, root, "documents"), tokenizer_file()))

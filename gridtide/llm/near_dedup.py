@@ -9,7 +9,8 @@ Documents with the same set are one class. Within a band, classes aren't all com
 each round compares them with a few pivots. Those that end up connected need no further comparison, and
 only bands that still hold unconnected classes go on, with more pivots. This ends when every pair in
 every band has been compared or is connected, so no link can be lost, and a large group of copies costs
-a few comparisons per member.
+a few comparisons per member. Pivots are taken by how many others they share bands with, so the text that
+all others were copied from comes first.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ SHINGLE_WORDS = 5
 BINS = 128
 BAND_ROWS = 5
 FIRST_PIVOTS = 1
-MORE_PIVOTS = 12
+MORE_PIVOTS = 3
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _ROUNDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * _PLACES[0]
 
@@ -83,10 +84,11 @@ def links_between_classes(docs: DataFrame, classes: DataFrame, percent: int) ->
     spark = docs.sparkSession
     shared = F.pandas_udf(shared_shingles, "long")
     banded = classes.select("rep", "n", F.explode("bands").alias("band"))
-    order = Window.partitionBy("band").orderBy("order")
-    members = banded.withColumn("order", F.xxhash64("rep"))
-    neighbour = F.coalesce(F.lag("rep").over(order), F.lead("rep").over(order))
-    members = stored(members.withColumn("place", F.row_number().over(order)).withColumn("other", neighbour).where("other IS NOT NULL").drop("other", "order"), "bands")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared_bands = stored(banded.join(sizes, "band"), "bands")
+    central = shared_bands.groupBy("rep").agg(F.sum("size").alias("reach"))
+    order = Window.partitionBy("band").orderBy(F.desc("reach"), "rep")
+    members = stored(shared_bands.join(central, "rep").select("rep", "n", "band", F.row_number().over(order).alias("place")), "bands")
     texts = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(members.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep"]), "candidates")
     roots = spark.createDataFrame([], "node long, root long")
     links = spark.createDataFrame([], "a long, b long")

@@ -226,15 +226,21 @@ def merge_shards(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     contents = [np.frombuffer(c, np.uint64) for c in rows["contents"]]
     sizes = np.concatenate([np.frombuffer(s, np.int64) for s in rows["sizes"]])
     docs = np.concatenate([np.frombuffer(d, np.int64) for d in rows["docs"]])
+    keys = np.concatenate([np.frombuffer(k, np.uint32) for k in rows["keys"]])
     text = np.frombuffer(b"".join(rows["texts"]), np.uint8)
     every = np.concatenate(contents)
     order = np.lexsort((docs, every))
     order = order[np.append(True, every[order][1:] != every[order][:-1])]
-    starts = (np.cumsum(sizes) - sizes)[order]
-    own = sizes[order]
-    merged = text[np.repeat(starts - np.cumsum(own) + own, own) + np.arange(own.sum())]
-    firsts = first_documents(merged, own, docs[order], length)
-    every = every[order]
+    every, own, keys = every[order], sizes[order], keys[order]
+    firsts = [np.full(n, d) for n, d in zip((own - length + 1).tolist(), docs[order].tolist(), strict=True)]
+    ordered = np.sort(keys)
+    several = np.flatnonzero(np.searchsorted(ordered, keys, side="right") - np.searchsorted(ordered, keys) > 1)
+    if len(several):  # an anchor with one content has nothing else to share a string with
+        own = own[several]
+        starts = (np.cumsum(sizes) - sizes)[order[several]]
+        merged = text[np.repeat(starts - np.cumsum(own) + own, own) + np.arange(own.sum())]
+        for k, found in zip(several.tolist(), first_documents(merged, own, docs[order[several]], length), strict=True):
+            firsts[k] = found
     return pd.DataFrame({"shard": rows["shard"], "range": rows["range"], "firsts": [np.concatenate([firsts[k] for k in np.searchsorted(every, c)]).tobytes() for c in contents]})
 
 
@@ -272,10 +278,10 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int =
             own = own[heads]
             sizes = shard.all.count[own] + length - 1
             texts = [shard.texts[d][a : a + n] for d, a, n in zip(shard.all.doc[own].tolist(), shard.all.start[own].tolist(), sizes.tolist(), strict=True)]
-            out.append((key[0], number, shard.all.content[own].tobytes(), sizes.tobytes(), shard.docs[own].tobytes(), b"".join(texts)))
-        return pd.DataFrame(out, columns=["shard", "range", "contents", "sizes", "docs", "texts"])
+            out.append((key[0], number, shard.keys[own].tobytes(), shard.all.content[own].tobytes(), sizes.tobytes(), shard.docs[own].tobytes(), b"".join(texts)))
+        return pd.DataFrame(out, columns=["shard", "range", "keys", "contents", "sizes", "docs", "texts"])
 
-    repeats = by_shard.cogroup(marks.groupBy("shard")).applyInPandas(list_repeats, "shard long, range long, contents binary, sizes binary, docs binary, texts binary")
+    repeats = by_shard.cogroup(marks.groupBy("shard")).applyInPandas(list_repeats, "shard long, range long, keys binary, contents binary, sizes binary, docs binary, texts binary")
     firsts = repeats.groupBy("range").applyInPandas(lambda rows: merge_shards(rows, length), "shard long, range long, firsts binary")
 
     def cut(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
