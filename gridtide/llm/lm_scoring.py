@@ -23,7 +23,7 @@ from gridtide.llm.store import stored, stored_by
 from gridtide.llm.words import UPPER_TO_LOWER, distinct, spaced_word_hashes
 
 FITTED_DOCS = 600
-PASSES = 6
+PASSES = 4
 SHARD_BYTES = 12 << 20
 
 

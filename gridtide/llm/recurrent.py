@@ -7,6 +7,7 @@ classes by its last bytes; its share within the class comes from corpus counts,
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
 
@@ -17,7 +18,8 @@ HEAD, TAIL = 32, 64
 SLOTS = WORDS // HEAD
 STATE = 24
 WINDOW = 32
-LANES = 48
+LANES = 64
+LONGEST = 1024
 END = b""
 
 
@@ -26,26 +28,15 @@ def tail_class(word: bytes) -> int:
 
 
 def lanes_of(sizes: np.ndarray, lanes: int) -> list[list[int]]:
-    """Spread documents over at most ``lanes`` rows of about equal length, longest first."""
-    lanes = max(1, min(lanes, len(sizes)))
-    order = np.argsort(-sizes, kind="stable")
-    steps = max(int(sizes.max(initial=1)), -(-int(sizes.sum()) // lanes))
-    out: list[list[int]] = [[]]
-    room = [steps]
-    free = 0
-    for d in order.tolist():
-        while free < len(out) and room[free] < sizes[order[-1]]:
-            free += 1
-        for k in range(free, min(free + 8, len(out))):
-            if room[k] >= sizes[d]:
-                break
-        else:
-            k = len(out)
-            out.append([])
-            room.append(steps)
-        out[k].append(d)
-        room[k] -= int(sizes[d])
-    return [x for x in out if x]
+    """Spread documents over about ``lanes`` rows of equal length, longest first; fewer if one is very long."""
+    lanes = max(1, min(lanes, int(sizes.sum()) // int(sizes.max())))
+    rows: list[list[int]] = [[] for _ in range(lanes)]
+    filled = [(0, k) for k in range(lanes)]
+    for d in np.argsort(-sizes, kind="stable").tolist():
+        n, k = filled[0]
+        rows[k].append(d)
+        heapq.heapreplace(filled, (n + int(sizes[d]), k))
+    return rows
 
 
 def aligned(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +135,11 @@ class RecurrentModel:
         return out
 
     def train(self, symbols: np.ndarray, sizes: np.ndarray, passes: int, rate: float = 0.01) -> None:
-        """Truncated backpropagation over windows of ``WINDOW`` steps, with Adam."""
+        """Truncated backpropagation over windows of ``WINDOW`` steps, with Adam.
+
+        Texts of more than ``LONGEST`` tokens are cut for this, so that all lanes stay busy.
+        """
+        sizes = np.concatenate([np.diff(np.append(np.arange(0, n, LONGEST), n)) for n in sizes])
         token, begins = aligned(sizes, LANES)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
