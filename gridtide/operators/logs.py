@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 PREFERENCE_MARKER = "Updated eco mode data fetched successfully"
 
 # Line grammar, one group per field: stamp, serial, ready time (H:MM or HH:MM), target (1-3 digits).
-# (?U) gives \d, \w and \s their Unicode meaning; (?d) lets '.' match everything but '\n'.
-PREFERENCE_PATTERN = r"(?dU)^\[([\d. :]+)\].*?chid:\s(\w+).*?\)\s(\d{1,2}:\d{2}).*?int32=(\d{1,3})"
+# (?U) gives \d and \s their Unicode meaning; (?d) lets '.' match everything but '\n'.
+PREFERENCE_PATTERN = r"(?dU)^\[([\d. :]+)\].*?chid:\s([\p{L}\p{Nd}_]+).*?\)\s(\d{1,2}:\d{2}).*?int32=(\d{1,3})"
 
 # A stamp that can be read day-first: d.M.yyyy, spaces, H:m:s, nothing else.
 STAMP_SHAPE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} +[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"

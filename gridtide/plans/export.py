@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -34,9 +35,20 @@ def export_csv(
 DAY_PREFIX = "day="
 
 
-def completed_days(spark: SparkSession, out_path: str) -> set[str]:
-    """Days already published under ``out_path`` (a day folder exists only once complete)."""
-    return {n[len(DAY_PREFIX):] for n in files.list_names(spark, out_path) if n.startswith(DAY_PREFIX)}
+def run_folder(out_path: str, reference_date: datetime | str | None, history_days: int | None) -> str:
+    """The folder of one window's days.
+
+    Fills reach across days and the last day ends at the reference date, so a day built for one window
+    can't stand in for the same day of another.
+    """
+    start, end = history_bounds(reference_date, history_days)
+    name = "_".join("open" if t is None else re.sub(r"\D", "", str(t)) for t in (start, end))
+    return f"{out_path.rstrip('/')}/window={name}"
+
+
+def completed_days(spark: SparkSession, folder: str) -> set[str]:
+    """Days already published in a window's folder (a day's folder exists only once complete)."""
+    return {n[len(DAY_PREFIX):] for n in files.list_names(spark, folder) if n.startswith(DAY_PREFIX)}
 
 
 def build_daily(
@@ -47,41 +59,38 @@ def build_daily(
 ) -> list[str]:
     """Write the dataset as one Parquet folder per UTC day of ``time_block``; resumable.
 
-    Fills reach across days in both directions, so the dataset is planned over the whole window
-    and only the days not yet published are written, in one parallel job, into a staging
-    folder. Each finished day folder is then renamed into place; the rename is the commit, so a
-    stopped run never leaves a partial day and a rerun writes only the missing days. Returns the
-    days written by this run.
+    The dataset is planned over the whole window and only the days not yet published for this window
+    are written, in one parallel job, into a staging folder. Each finished day folder is then renamed
+    into place; the rename is the commit, so a stopped run never leaves a partial day and a rerun writes
+    only the missing days. Returns the days written by this run.
     """
     spark = src.charger.sparkSession
-    done = completed_days(spark, out_path)
+    folder = run_folder(out_path, reference_date, history_days)
+    done = completed_days(spark, folder)
     ds = ch.charging_dataset(src, reference_date, history_days, ordered=False)
     dated = ds.withColumn("day", F.date_format(day_of("time_block"), "yyyy-MM-dd"))
     if done:
         dated = dated.where(~F.col("day").isin(sorted(done)))
-    staging = f"{out_path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     # spread each day over many writers (by charger) instead of one task per day
     dated.repartition("day", "charger_id").write.partitionBy("day").parquet(staging)
     written = []
     for name in sorted(files.list_names(spark, staging)):
         if not name.startswith(DAY_PREFIX):
             continue
-        day = name[len(DAY_PREFIX):]
-        if day in done:
-            continue
-        files.rename(spark, f"{staging}/{name}", f"{out_path.rstrip('/')}/{name}")
-        written.append(day)
+        files.rename(spark, f"{staging}/{name}", f"{folder}/{name}")
+        written.append(name[len(DAY_PREFIX):])
     files.delete_own(spark, staging)
     return written
 
 
-def read_daily(spark: SparkSession, out_path: str) -> DataFrame:
-    """The union of all published days, with the dataset's columns (the day column dropped)."""
-    days = sorted(completed_days(spark, out_path))
+def read_daily(spark: SparkSession, out_path: str, reference_date: datetime | str | None, history_days: int | None) -> DataFrame:
+    """The union of all days published for a window, with the dataset's columns."""
+    folder = run_folder(out_path, reference_date, history_days)
+    days = sorted(completed_days(spark, folder))
     if not days:
         return spark.createDataFrame([], CHARGING_DATASET)
-    paths = [f"{out_path.rstrip('/')}/{DAY_PREFIX}{d}" for d in days]
-    df = spark.read.schema(CHARGING_DATASET).option("basePath", out_path).parquet(*paths)
+    df = spark.read.schema(CHARGING_DATASET).option("basePath", folder).parquet(*(f"{folder}/{DAY_PREFIX}{d}" for d in days))
     return df.select(*ch.DATASET_COLUMNS)
 
 

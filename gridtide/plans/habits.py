@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.aggregates import bool_mode
@@ -67,6 +67,19 @@ def _means(assigned: DataFrame, k: int) -> list[list[float] | None]:
     return out
 
 
+def _few_profiles(profiles: DataFrame, k: int) -> DataFrame:
+    """Labels for at most ``k`` distinct profiles: one seed vehicle per label, distinct profiles first."""
+    copy = F.row_number().over(Window.partitionBy("profile").orderBy("vehicle_id"))
+    ranked = profiles.select("vehicle_id", "profile", copy.alias("copy")).where(F.col("copy") <= k)
+    seeds = [(r[0], list(r[1])) for r in ranked.orderBy("copy", "vehicle_id").limit(k).collect()]
+    label = F.lit(None).cast("int")
+    for i, (_, profile) in reversed(list(enumerate(seeds))):
+        label = F.when(F.col("profile") == F.array(*map(F.lit, profile)), i).otherwise(label)
+    for i, (vehicle_id, _) in enumerate(seeds):
+        label = F.when(F.col("vehicle_id") == vehicle_id, i).otherwise(label)
+    return profiles.select("vehicle_id", label.cast("int").alias("cluster"), "profile")
+
+
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
     """``(vehicle_id, cluster, profile)`` with labels ``0..k-1``, each used.
 
@@ -79,6 +92,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     k = min(k, n)
     if k == 0:
         return profiles.select("vehicle_id", F.lit(0).alias("cluster"), "profile")
+    if profiles.select("profile").distinct().limit(k + 1).count() <= k:
+        return _few_profiles(profiles, k)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(
         profiles.withColumn("features", array_to_vector("profile"))
     )
@@ -89,7 +104,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         for i, m in enumerate(means):
             if m is None:
                 far = assigned.select(
-                    "profile", _sq_dist(F.col("profile"), centers[0]).alias("_d")
+                    "profile", F.least(*[_sq_dist(F.col("profile"), c) for c in centers]).alias("_d")
                 ).orderBy(F.col("_d").desc()).limit(1).collect()[0]
                 means[i] = [float(x) for x in far["profile"]]
         relabel = _nearest(F.col("profile"), means)
@@ -98,6 +113,8 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         assigned = profiles.withColumn("cluster", _nearest(F.col("profile"), centers))
         if changed == 0 and all(m is not None for m in _means(assigned, k)):
             break
+    else:
+        raise RuntimeError(f"vehicles still change clusters after {max_rounds} rounds")
     return assigned.select("vehicle_id", F.col("cluster").cast("int").alias("cluster"), "profile")
 
 

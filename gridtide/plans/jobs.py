@@ -265,7 +265,7 @@ def charging_dataset_readme(spark: SparkSession, root: str) -> DataFrame:
 
 def default_preferences(spark: SparkSession, root: str) -> DataFrame:
     """The dataset with documented defaults for missing preferences."""
-    ds = ch.charging_dataset(_sources(_x(spark, root)), REFERENCE_DATE, HISTORY_DAYS)
+    ds = ch.charging_dataset(_sources(_x(spark, root)), REFERENCE_DATE, HISTORY_DAYS, ordered=False)
     return ch.with_default_preferences(ds)
 
 
@@ -403,7 +403,7 @@ def charging_dataset_daily_backfill(spark: SparkSession, root: str) -> DataFrame
     """Build the dataset as daily partitions below the checkpoint folder and read them back."""
     out = scratch_path(spark, "charging_dataset_daily")
     ex.build_daily(_sources(_x(spark, root)), out, REFERENCE_DATE, HISTORY_DAYS)
-    return ex.read_daily(spark, out)
+    return ex.read_daily(spark, out, REFERENCE_DATE, HISTORY_DAYS)
 
 
 # ---------------------------------------------------------------- habits

@@ -173,7 +173,7 @@ def charger_outages(heartbeat: DataFrame) -> DataFrame:
 def charger_uptime_daily(heartbeat: DataFrame) -> DataFrame:
     """Connected seconds per charger and UTC day, zero days included, from heartbeat runs."""
     up = liveness.uptime_by_block(_real(heartbeat), DAY_SECONDS, block_col="_day", include_end_instant=True)
-    return up.select("charger_id", F.to_date(F.col("_day")).alias("day"), micros_to_seconds(F.col("uptime_us")).alias("uptime_s"))
+    return up.select("charger_id", day_of("_day").alias("day"), micros_to_seconds(F.col("uptime_us")).alias("uptime_s"))
 
 
 def heartbeat_top_chargers(heartbeat: DataFrame, n: int = 10) -> DataFrame:
@@ -225,7 +225,7 @@ def status_duration_daily(evse_status: DataFrame) -> DataFrame:
         DAY_SECONDS, "_day", carry=["_end"],
     )
     return held.select(
-        "charger_id", "connector_id", F.col("new_status").alias("status"), F.to_date("_day").alias("day"), "held_s"
+        "charger_id", "connector_id", F.col("new_status").alias("status"), day_of("_day").alias("day"), "held_s"
     )
 
 

@@ -14,7 +14,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _options() -> dict[str, str]:
-    return {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "escape": '"'}
+    """Texts keep their outer spaces, and an empty text stays apart from a null, written as ``\\N``."""
+    return {
+        "header": "true", "timestampFormat": TIMESTAMP_FORMAT, "escape": '"', "nullValue": "\\N",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:

@@ -27,7 +27,7 @@ from gridtide.operators.logs import finished_log_lines, marker_lines, preference
 from gridtide.plans import charging as ch
 from gridtide.session import use_utc
 from gridtide.sources import files, schemas
-from gridtide.streaming.keyed import key_bucket, land_batch, landed_rows, version_id
+from gridtide.streaming.keyed import key_bucket, land_batch, landed_rows, next_version, publish
 
 SOURCES = ("vehicle_event", "evse_status", "heartbeat", "log_lines")
 PREFERENCES_DDL = "file_name string, line_no int, at timestamp, serial_id string, ready_time string, target_soc int"
@@ -59,8 +59,8 @@ def _batch(
     landed = land_batch(spark, batch, base, f"_rows/{source}", batch_id, [key])
     hit = landed.select(key).where(F.col(key).isNotNull()).distinct()
     touched = pairs.join(hit, key, "left_semi").select("charger_id", "vehicle_id")
-    version = version_id()
-    touched_path = f"{base}/_touched/version={version}"
+    version = next_version(spark, base)
+    touched_path = f"{base}/_pending/version={version}"
     touched.write.mode("errorifexists").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
 
@@ -83,6 +83,7 @@ def _batch(
     rows = ch.output_projection(ch.fill_gaps(joined, connectivity_default=False))
     rows = rows.join(touched, ["charger_id", "vehicle_id"], "left_semi")
     rows.write.mode("errorifexists").parquet(f"{base}/_results/version={version}")
+    publish(spark, base, version)
 
 
 def run_dataset_stream(

@@ -10,8 +10,8 @@ so each micro-batch instead:
    of the keys it touched;
 2. recomputes the result for the keys that batch touched, from all rows landed for those keys
    (a semi join prunes everything else);
-3. publishes that result under ``_results/version=<v>`` with the touched keys under
-   ``_touched/version=<v>``; versions grow with every publication, replays included.
+3. writes that result under ``_results/version=<v>`` and then publishes it by moving the touched keys
+   to ``_touched/version=<v>``; versions grow with every publication, replays included.
 
 The current result of a key is the output of the latest version that touched it. The stream's
 checkpoint records which batches are complete, so a stopped stream resumes at the first
@@ -20,7 +20,6 @@ unfinished batch.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -30,9 +29,15 @@ from pyspark.sql import functions as F
 from gridtide.sources import files
 
 
-def version_id() -> str:
-    """A publication version: increasing in time, unique per publication."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+def next_version(spark: SparkSession, base: str) -> str:
+    """A version after every published one, whatever the clock says; unique per attempt."""
+    published = [int(n.split("=")[1].split("-")[0]) for n in files.list_names(spark, f"{base}/_touched") if n.startswith("version=")]
+    return f"{max(published, default=0) + 1:020d}-{uuid.uuid4().hex[:6]}"
+
+
+def publish(spark: SparkSession, base: str, version: str) -> None:
+    """Make a version visible: readers look at the touched keys first, so these move in last."""
+    files.rename(spark, f"{base}/_pending/version={version}", f"{base}/_touched/version={version}")
 
 
 KEY_BUCKETS = 64
@@ -88,8 +93,8 @@ def keyed_recompute_batch(
     """Process one micro-batch: land rows, recompute touched keys, publish."""
     base = out_dir.rstrip("/")
     landed = land_batch(spark, batch, base, "_rows", batch_id, keys)
-    version = version_id()
-    touched_path = f"{base}/_touched/version={version}"
+    version = next_version(spark, base)
+    touched_path = f"{base}/_pending/version={version}"
     landed.select(*keys).dropna(subset=list(keys)).distinct().write.mode("errorifexists").parquet(touched_path)
     touched = spark.read.parquet(touched_path)
     # at most KEY_BUCKETS small integers: which bucket folders hold the touched keys
@@ -97,12 +102,13 @@ def keyed_recompute_batch(
     rows = landed_rows(spark, base, "_rows", landed.schema, buckets)
     scope = rows.join(touched, list(keys), "left_semi")
     compute(scope).write.mode("errorifexists").parquet(f"{base}/_results/version={version}")
+    publish(spark, base, version)
 
 
 def current_result(spark: SparkSession, out_dir: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
     """The latest published result of every key; ``empty`` (a typed empty frame) when none."""
     base = out_dir.rstrip("/")
-    if not files.exists(spark, f"{base}/_results"):
+    if not files.exists(spark, f"{base}/_touched"):
         return empty
     touched = spark.read.parquet(f"{base}/_touched")
     latest = touched.groupBy(*keys).agg(F.max("version").alias("version"))

@@ -26,6 +26,23 @@ def _same(a, b):
     assert sorted(ra, key=key) == sorted(rb, key=key)
 
 
+def test_csv_keeps_spaces_and_empty_texts(spark, tmp_path):
+    from gridtide.sources.csv import write_csv
+    from gridtide.sources.schemas import CHARGING_DATASET
+
+    rows = [tuple(s if f.name == "status" else None for f in CHARGING_DATASET) for s in ("Charging ", " a", "", None, 'x"y,', "\\")]
+    write_csv(spark.createDataFrame(rows, CHARGING_DATASET), str(tmp_path / "out"))
+    assert sorted(map(repr, (r["status"] for r in read_dataset_csv(spark, str(tmp_path / "out")).collect()))) == sorted(repr(r[CHARGING_DATASET.fieldNames().index("status")]) for r in rows)
+
+
+def test_daily_builds_of_two_windows_share_a_folder(spark, sf0001, tmp_path):
+    src = _sources(spark, sf0001)
+    for reference in ("2026-03-10T12:00:00", "2026-03-11T12:00:00"):
+        ex.build_daily(src, str(tmp_path), reference, 3)
+    for reference in ("2026-03-10T12:00:00", "2026-03-11T12:00:00"):
+        _same(ex.read_daily(spark, str(tmp_path), reference, 3), ch.charging_dataset(src, reference, 3, ordered=False))
+
+
 def test_csv_round_trip_and_order(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "dataset")
     src = _sources(spark, sf0001)
@@ -59,14 +76,15 @@ def test_daily_backfill_resumes_without_rewriting(spark, sf0001):
     src = _sources(spark, sf0001)
     full = ch.charging_dataset(src, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS, ordered=False)
     first = ex.build_daily(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS)
+    folder = ex.run_folder(out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS)
     assert first == sorted(first) and len(first) >= 2
     # simulate a stop after some days were published: drop the last two day folders
     kept = first[:-2]
     for d in first[-2:]:
-        files.delete_own(spark, os.path.join(out, f"day={d}"))
-    stamps = {d: os.stat(os.path.join(out, f"day={d}")).st_mtime_ns for d in kept}
+        files.delete_own(spark, os.path.join(folder, f"day={d}"))
+    stamps = {d: os.stat(os.path.join(folder, f"day={d}")).st_mtime_ns for d in kept}
     second = ex.build_daily(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS)
     assert second == first[-2:]
-    assert {d: os.stat(os.path.join(out, f"day={d}")).st_mtime_ns for d in kept} == stamps
+    assert {d: os.stat(os.path.join(folder, f"day={d}")).st_mtime_ns for d in kept} == stamps
     assert ex.build_daily(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS) == []
-    _same(ex.read_daily(spark, out), full)
+    _same(ex.read_daily(spark, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS), full)
