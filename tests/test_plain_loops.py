@@ -14,7 +14,7 @@ TIMEOUT_US = 30_000_000
 
 
 def test_pairs_by_loop(spark, sf0001):
-    chargers = read_table(spark, sf0001, "charger").where("removed_at IS NULL").collect()
+    chargers = read_table(spark, sf0001, "charger").where("removed_at IS NULL AND id != -1").collect()
     by_account = defaultdict(list)
     for v in read_table(spark, sf0001, "vehicle").where("account_id IS NOT NULL").collect():
         by_account[v["account_id"]].append(v)
