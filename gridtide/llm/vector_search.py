@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 QUERY_BYTES = 32 << 20
 WIDTHS = (16, 4)
 CANDIDATES = 2048
-PAIRS = 1 << 17
+PAIRS = 1 << 13
+HEAD_START = 1024
 
 
 def statistics(x: np.ndarray, width: int) -> np.ndarray:
@@ -38,10 +39,10 @@ def products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.n
 class Best:
     """The best k scores of each query so far; ties go to the smaller id."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, least: np.ndarray, k: int):
         self.k = k
         self.query, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        self.least = np.full(queries, -np.inf)
+        self.least = least.copy()
 
     def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         query, ids, scores = (np.concatenate(x) for x in ((self.query, query), (self.ids, ids), (self.scores, scores)))
@@ -52,7 +53,7 @@ class Best:
         kept = rank < self.k
         self.query, self.ids, self.scores = query[kept], ids[order][kept], scores[order][kept]
         full = rank[kept] == self.k - 1
-        self.least[self.query[full]] = self.scores[full]
+        self.least[self.query[full]] = np.maximum(self.least[self.query[full]], self.scores[full])
 
 
 def matrix(vectors: pd.Series, dims: int) -> np.ndarray:
@@ -62,10 +63,24 @@ def matrix(vectors: pd.Series, dims: int) -> np.ndarray:
     return out
 
 
-def scan(batches: Iterator[pd.DataFrame], query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+def head_start(queries: np.ndarray, k: int) -> np.ndarray:
+    """A score that each query's k-th best match reaches at least: its k-th best among some queries."""
+    some = queries[:HEAD_START]
+    if len(some) <= k:
+        return np.full(len(queries), -np.inf)
+    least = []
+    for at in range(0, len(queries), CANDIDATES):
+        scores = queries[at : at + CANDIDATES] @ some.T
+        own = np.arange(at, min(at + len(scores), len(some)))
+        scores[own - at, own] = -np.inf
+        least.append(np.partition(scores, -k, axis=1)[:, -k])
+    return np.concatenate(least)
+
+
+def scan(batches: Iterator[pd.DataFrame], query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
     if not len(queries):
         return
-    best = Best(len(queries), k)
+    best = Best(least, k)
     of_queries = [statistics(queries, w) for w in WIDTHS]
     for batch in batches:
         for at in range(0, len(batch), CANDIDATES):
@@ -103,7 +118,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, query_bytes:
     found = []
     for b in range(blocks):
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).orderBy("id").toPandas()
-        block = spark.sparkContext.broadcast((rows["id"].to_numpy(np.int64), matrix(rows["vector"], max(dims, 1))))
+        asked = matrix(rows["vector"], max(dims, 1))
+        block = spark.sparkContext.broadcast((rows["id"].to_numpy(np.int64), asked, head_start(asked, k)))
         found.append(vectors.mapInPandas(lambda batches, block=block: scan(batches, *block.value, k), "query_id long, vec_id long, score long"))
     out = found[0]
     for more in found[1:]:
