@@ -26,14 +26,17 @@ def document_lengths(spark: SparkSession, path: str, end_id: int = 0, block_toke
     """
     files = spark.read.format("binaryFile").load(path).where("length > 1").select(F.col("path").alias("file"), "content", F.expr("length div 2").alias("size"))
     last = F.expr(f"cast((size - 1) div {block_tokens} as int)")
-    blocks = files.select("file", "size", "content", F.explode(F.sequence(F.lit(0), last)).alias("block"))
-    cut = F.substring("content", F.col("block") * (2 * block_tokens) + 1, F.lit(2 * block_tokens))
+    cut = F.transform(  # cut first, so that no row carries a whole file along
+        F.sequence(F.lit(0), last),
+        lambda k: F.struct(k.alias("block"), F.substring("content", k * (2 * block_tokens) + 1, F.lit(2 * block_tokens)).alias("ids")),
+    )
+    blocks = files.select("file", "size", F.explode(cut).alias("b")).select("file", "size", "b.block", "b.ids")
 
     @F.pandas_udf("array<long>")
     def ends(content: pd.Series) -> pd.Series:
         return pd.Series([np.flatnonzero(np.frombuffer(c, "<u2", len(c) // 2) == end_id).astype(np.int64) for c in content])
 
-    found = blocks.select("file", "size", "block", ends(cut).alias("ends"))
+    found = blocks.select("file", "size", "block", ends("ids").alias("ends"))
     found = found.withColumn("ends", F.transform("ends", lambda x: x + F.col("block").cast("long") * block_tokens))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
