@@ -13,7 +13,7 @@ import re
 import numpy as np
 import tiktoken
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
 
