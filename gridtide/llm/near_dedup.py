@@ -6,11 +6,11 @@ that reaches it; late rounds visit the bins one by one, so that none stays empty
 all rows of some band are candidates, and their full sets decide.
 
 Documents with the same set are one class. Within a band, classes aren't all compared with each other:
-each round compares them with a few pivots. Those that end up connected need no further comparison, and
-only bands that still hold unconnected classes go on, with more pivots. This ends when every pair in
-every band has been compared or is connected, so no link can be lost, and a large group of copies costs
-a few comparisons per member. Pivots are taken by how many others they share bands with, so the text that
-all others were copied from comes first.
+each is compared with the band's pivot, the class that shares bands with most others, so the text that all
+others were copied from comes first. Classes of a band that are still unconnected then go through an exact
+prefix filter. Two similar sets share so many shingles that they must meet within the rarest few of each.
+Variants of one text that differ too much to be linked hold rare shingles of their own, so they never meet
+there, however many they are. Both steps verify full sets, and neither can lose a link.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from gridtide.llm.words import UPPER_TO_LOWER, distinct, mix, spaced_word_hashes
 SHINGLE_WORDS = 5
 BINS = 128
 BAND_ROWS = 5
-FIRST_PIVOTS = 1
-MORE_PIVOTS = 3
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _ROUNDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * _PLACES[0]
 
@@ -79,35 +77,65 @@ def shared_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(x) + len(y) - len(distinct(np.concatenate((x, y)))) for x, y in zip(shingles(list(a)), shingles(list(b)), strict=True)], dtype="int64")
 
 
+def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of classes whose full sets are similar enough; ``total`` is the sum of their sizes."""
+    shared = F.pandas_udf(shared_shingles, "long")
+    both = pairs.join(texts.select(F.col("rep").alias("b"), F.col("text").alias("text_b")), "b")
+    both = both.join(texts.select(F.col("rep").alias("a"), F.col("text").alias("text_a")), "a")
+    found = both.withColumn("shared", shared("text_a", "text_b")).where(f"100 * shared >= {percent} * (total - shared)")
+    return found.select("a", "b")
+
+
+def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Per class the shingles, rarest first, among which any set of that similarity must meet it.
+
+    Two sets of ``n <= m`` shingles with an intersection of ``k`` meet within the first ``n - k + 1`` and
+    ``m - k + 1`` of any common order. ``k`` is at least ``percent`` of ``m``, which bounds the ``place``.
+    """
+    items = F.pandas_udf(lambda t: pd.Series([x.view(np.int64) for x in shingles(list(t))]), "array<long>")
+    sets = texts.select("rep", "root", items("text").alias("items"))
+    every = stored(sets.select("rep", "root", F.size("items").alias("n"), F.explode("items").alias("shingle")), "shingles")
+    often = every.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    order = Window.partitionBy("rep").orderBy(F.col("times").asc_nulls_first(), "shingle")
+    ranked = every.join(often, "shingle", "left").withColumn("place", F.row_number().over(order))
+    # a shingle that only one class holds can't be a meeting point
+    return ranked.where(f"times > 1 AND 100 * (n - place + 1) >= {percent} * n").drop("times")
+
+
+def meeting_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Unconnected classes that meet within their rarest shingles, the smaller set as ``x``."""
+    least = f"{percent} * (n + m)"  # the intersection times (100 + percent), for sets that are similar enough
+    x = rare.where(f"{100 + percent} * (n - place + 1) >= {2 * percent} * n").select("shingle", F.col("rep").alias("x"), "n", F.col("place").alias("i"), F.col("root").alias("root_x"))
+    y = rare.select("shingle", F.col("rep").alias("y"), F.col("n").alias("m"), F.col("place").alias("j"), F.col("root").alias("root_y"))
+    met = x.join(y, "shingle").where(
+        f"root_x != root_y AND (n < m OR (n = m AND x < y)) AND 100 * n >= {percent} * m"
+        f" AND {100 + percent} * (n - i + 1) >= {least} AND {100 + percent} * (m - j + 1) >= {least}"
+    )
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), (F.col("n") + F.col("m")).alias("total")).distinct()
+
+
 def links_between_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root`` of all classes that are linked with another, directly or not."""
-    spark = docs.sparkSession
-    shared = F.pandas_udf(shared_shingles, "long")
     banded = classes.select("rep", "n", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared_bands = stored(banded.join(sizes, "band"), "bands")
     central = shared_bands.groupBy("rep").agg(F.sum("size").alias("reach"))
-    order = Window.partitionBy("band").orderBy(F.desc("reach"), "rep")
-    members = stored(shared_bands.join(central, "rep").select("rep", "n", "band", F.row_number().over(order).alias("place")), "bands")
+    members = stored(shared_bands.join(central, "rep").select("rep", "n", "band", "reach"), "members")
     texts = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(members.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep"]), "candidates")
-    roots = spark.createDataFrame([], "node long, root long")
-    links = spark.createDataFrame([], "a long, b long")
-    done, pivots = 0, FIRST_PIVOTS
-    open_ = members.withColumn("root", F.col("rep"))
-    while True:
-        heads = open_.where((F.col("place") > done) & (F.col("place") <= done + pivots)).select("band", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-        pairs = open_.join(heads, "band").where("root != root_a AND 100 * least(n, n_a) >= %d * greatest(n, n_a)" % percent)
-        pairs = pairs.select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b"), (F.col("n") + F.col("n_a")).alias("total")).distinct()
-        both = pairs.join(texts.select(F.col("rep").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("rep").alias("a"), F.col("text").alias("text_a")), "a")
-        found = both.withColumn("shared", shared("text_a", "text_b")).where(f"100 * shared >= {percent} * (total - shared)")
-        links = stored(links.unionAll(found.select("a", "b")), "verified")
-        roots = connected_components(links)
-        done, pivots = done + pivots, MORE_PIVOTS * (done + pivots)
-        labelled = members.join(roots.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-        still = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("place").alias("size")).where(f"low != high AND size > {done}")
-        open_ = stored(labelled.join(still.select("band"), "band", "left_semi"), "open-bands")
-        if open_.isEmpty():
-            return roots
+
+    first = F.struct((-F.col("reach")).alias("reach"), F.col("rep").alias("a"), F.col("n").alias("n_a"))
+    pivots = members.groupBy("band").agg(F.min(first).alias("pivot")).select("band", "pivot.a", "pivot.n_a")
+    pairs = members.join(pivots, "band").where(f"rep != a AND 100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
+    pairs = pairs.select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b"), (F.col("n") + F.col("n_a")).alias("total")).distinct()
+    links = stored(verified(pairs, texts, percent), "verified")
+
+    roots = connected_components(links).withColumnRenamed("node", "rep")
+    labelled = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    still = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low != high AND size > 2")
+    unconnected = labelled.join(still.select("band"), "band", "left_semi").select("rep", "root").distinct()
+    rare = stored(rarest_shingles(texts.join(unconnected, "rep"), percent), "rarest")
+    more = verified(meeting_pairs(rare, percent), texts, percent)
+    return connected_components(stored(links.unionAll(more), "verified"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

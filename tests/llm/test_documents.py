@@ -62,6 +62,12 @@ def near_copies() -> dict[int, str | None]:
     for _ in range(12):  # each like the one before, the ends unlike each other
         chain = chain[1:] + words(rng, 1)
         texts[len(texts)] = " ".join(chain)
+    base = words(rng, 200)
+    for _ in range(40):  # variants around the limit of similarity to their base and to each other, which isn't there itself
+        copy = list(base)
+        for _ in range(rng.randrange(1, 5)):
+            copy[rng.randrange(len(copy))] = f"own{len(texts)}"
+        texts[len(texts)] = " ".join(copy)
     return texts
 
 
