@@ -93,13 +93,13 @@ def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
     ``m - k + 1`` of any common order. ``k`` is at least ``percent`` of ``m``, which bounds the ``place``.
     """
     items = F.pandas_udf(lambda t: pd.Series([x.view(np.int64) for x in shingles(list(t))]), "array<long>")
-    sets = texts.select("rep", "root", items("text").alias("items"))
-    every = stored(sets.select("rep", "root", F.size("items").alias("n"), F.explode("items").alias("shingle")), "shingles")
-    often = every.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    order = Window.partitionBy("rep").orderBy(F.col("times").asc_nulls_first(), "shingle")
-    ranked = every.join(often, "shingle", "left").withColumn("place", F.row_number().over(order))
-    # a shingle that only one class holds can't be a meeting point
-    return ranked.where(f"times > 1 AND 100 * (n - place + 1) >= {percent} * n").drop("times")
+    sets = texts.select("rep", items("text").alias("items"))
+    every = sets.select("rep", F.size("items").alias("n"), F.explode("items").alias("shingle"))
+    # a shingle of one class only can't be a meeting point: it comes before all others, and only its number matters
+    met = every.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).where("times > 1")
+    own = Window.partitionBy("rep")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "shingle"))
+    return met.withColumn("place", place).where(f"100 * (n - place + 1) >= {percent} * n").drop("times")
 
 
 def meeting_pairs(rare: DataFrame, percent: int) -> DataFrame:
@@ -132,8 +132,9 @@ def links_between_classes(docs: DataFrame, classes: DataFrame, percent: int) ->
     roots = connected_components(links).withColumnRenamed("node", "rep")
     labelled = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
     still = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low != high AND size > 2")
-    unconnected = labelled.join(still.select("band"), "band", "left_semi").select("rep", "root").distinct()
-    rare = stored(rarest_shingles(texts.join(unconnected, "rep"), percent), "rarest")
+    unconnected = stored(labelled.join(still.select("band"), "band", "left_semi").select("rep", "root").distinct(), "unconnected")
+    open_texts = texts.join(unconnected, "rep", "left_semi")
+    rare = stored(rarest_shingles(open_texts, percent).join(unconnected, "rep"), "rarest")
     more = verified(meeting_pairs(rare, percent), texts, percent)
     return connected_components(stored(links.unionAll(more), "verified"))
 
