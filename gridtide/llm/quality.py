@@ -74,7 +74,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = LABELLED_DOCS) -> Se
 
     ``labels`` has ``doc_id`` and ``good`` (boolean); rows where either is null are left out. At most
     about ``max_docs`` labelled documents are used, chosen by a hash of their id; repeated texts count
-    once. Without labels of both kinds, all ratios are 0 and every document is selected.
+    once. Without labels of both kinds, or if they
+    don't tell good from bad, every document is selected.
     """
     labels = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").select("doc_id", "good").dropDuplicates(["doc_id"])
     known = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labels, "doc_id", max_docs)), "doc_id")
@@ -96,7 +97,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = LABELLED_DOCS) -> Se
     if totals[:, -1].all():
         seen = weigh(known, model).select("good", "importance").toPandas().sort_values("importance")
         lost, caught = ((seen["good"] == g).cumsum() / (seen["good"] == g).sum() for g in (True, False))
-        model.cut = float(seen["importance"].iloc[int((caught - lost).to_numpy().argmax())])
+        gain = (caught - lost)[~seen["importance"].duplicated(keep="last")]  # equal texts can't be told apart
+        if gain.max() > 0:
+            model.cut = float(seen["importance"][gain.idxmax()])
     return model
 
 

@@ -221,6 +221,11 @@ def test_quality_selection_of_odd_rows(spark):
     assert quality.selection_report(docs.limit(0), labels).count() == 0
 
 
+def test_quality_without_evidence_selects_everything(spark):
+    labels = spark.createDataFrame([(1, True), (2, False)], "doc_id long, good boolean")
+    assert quality.keep_good(frame(spark, {1: "a b", 2: "c d", 3: "e"}), labels).count() == 3
+
+
 def test_kth_largest(spark):
     values = [random.Random(6).gauss(0, 1) for _ in range(500)] + [1.5] * 50
     df = spark.createDataFrame([(v,) for v in values], "v double")
