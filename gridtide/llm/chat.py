@@ -1,6 +1,7 @@
 """Render conversations as chat-template text that parses back to exactly the same turns.
 
-A turn is written as ``<|im_start|>ROLE\\nTEXT<|im_end|>\\n``. Each rendered conversation is parsed
+A turn is written as ``<|im_start|>ROLE\\nTEXT<|im_end|>\\n``. Neither mark may stand in a role or text,
+where a tokenizer would take it for the end or start of a turn. Each rendered conversation is parsed
 again. If the turns found differ from the source, texts and roles holding something the grammar
 reads as its own are escaped, and the result is parsed once more. Escaping puts a backslash
 between ``<`` and ``|`` (one more where there are some already), so it can be taken back exactly.
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+_BARE = r"<(?!\|im_(?:start|end)\|>)"  # a "<" that begins neither mark
+_TURN = re.compile(rf"<\|im_start\|>((?:[^<\n]++|{_BARE})*+)\n((?:[^<]++|{_BARE})*+)<\|im_end\|>\n")
 _MARK, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
 
 Turn = tuple[str, str]
