@@ -1,14 +1,14 @@
 """Log-likelihood of whole documents under a recurrent model and under word frequencies.
 
 Word counts come from all training documents: each shard of documents sends its distinct words, once and
-packed, to the range of their hash, and gets the corpus counts back. The recurrent model is fitted to a
-bounded sample of training documents, in one task; its rare words get their probabilities from the corpus
-counts.
+packed, to the range of their hash, and gets the corpus counts back. The most frequent words of the corpus
+become the recurrent model's vocabulary; rare words get their probabilities from the corpus counts. The
+model learns from all training documents too: in each pass every shard continues from the same weights, and
+their mean, weighted by tokens, is where the next pass begins.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,13 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.language_id import bounded_sample
-from gridtide.llm.recurrent import END, HEAD, TAIL, WORDS, RecurrentModel
+from gridtide.llm.recurrent import END, HEAD, TAIL, WORDS, RecurrentModel, tail_class
 from gridtide.llm.store import stored, stored_by
 from gridtide.llm.words import UPPER_TO_LOWER, distinct, spaced_word_hashes
 
-FITTED_DOCS = 600
 PASSES = 4
+PIECES = 256
 SHARD_BYTES = 12 << 20
 
 
@@ -31,19 +30,32 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*bytes(text or b"").translate(UPPER_TO_LOWER).split(), END]
 
 
-def fit(docs: DataFrame, max_docs: int = FITTED_DOCS, passes: int = PASSES) -> RecurrentModel:
-    """A model of about ``max_docs`` whole documents, chosen by a hash of their id."""
+def fit(lessons: DataFrame, model: RecurrentModel, passes: int = PASSES) -> RecurrentModel:
+    """The model after ``passes`` over all ``lessons``: one row per shard, with its ``symbols`` and document ``sizes``."""
+    for number in range(passes):
+        shared = lessons.sparkSession.sparkContext.broadcast(model)
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = [words_of(t) for batch in batches for t in batch["text"]]
-        model = RecurrentModel(Counter(w for t in texts for w in t))
-        if texts:
-            model.train(model.symbols([w for t in texts for w in t]), np.array([len(t) for t in texts]), passes)
-        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+        def learn(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
+            tokens, total = 0, 0.0
+            for batch in batches:
+                for symbols, sizes in zip(batch["symbols"], batch["sizes"], strict=True):
+                    read = np.frombuffer(symbols, np.uint16).astype(np.int64)
+                    own = shared.value.with_weights(shared.value.weights())
+                    own.train(read, np.frombuffer(sizes, np.int64), number, passes)
+                    tokens += len(read)
+                    total = total + own.weights().astype(float) * len(read)
+            if tokens:
+                yield pd.DataFrame({"piece": range(PIECES), "tokens": tokens, "total": [part.tobytes() for part in np.array_split(total, PIECES)]})
 
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_docs)
-    found = sample.repartition(1).sortWithinPartitions("doc_id").mapInPandas(learn, "model binary").collect()
-    return pickle.loads(found[0][0]) if found else RecurrentModel(Counter())
+        def average(rows: pd.DataFrame) -> pd.DataFrame:
+            total = sum(np.frombuffer(part) for part in rows["total"])
+            return pd.DataFrame({"piece": rows["piece"][:1], "mean": [(total / rows["tokens"].sum()).tobytes()]})
+
+        learned = lessons.select("symbols", "sizes").mapInPandas(learn, "piece long, tokens long, total binary")
+        means = sorted(learned.groupBy("piece").applyInPandas(average, "piece long, mean binary").collect())
+        if means:
+            model = model.with_weights(np.concatenate([np.frombuffer(row["mean"]) for row in means]))
+    return model
 
 
 class Shard:
@@ -59,27 +71,35 @@ class Shard:
         self.words = list(index)
         self.keys = np.concatenate((np.zeros(1, np.uint64), *spaced_word_hashes([b" ".join(self.words[1:])])))
         self.range = (self.keys % np.uint64(ranges)).astype(np.int64)
+        self.tails = np.array([tail_class(w) for w in self.words], np.uint8)
         order = np.lexsort((self.keys, self.range))
         self.parts = np.split(order, np.flatnonzero(np.diff(self.range[order])) + 1)
 
+    def symbols(self, model: RecurrentModel) -> np.ndarray:
+        """The model's symbol for each distinct word."""
+        return model.symbols(self.keys.view(np.int64).tolist(), self.tails.tolist())
+
     def per_document(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes)
 
 
 def add_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one range: corpus counts for each shard's words; tokens and distinct words by class, once."""
+    """For one range: corpus counts for each shard's words; once, tokens and distinct words by tail class and the most frequent words."""
     keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
     counts = np.concatenate([np.frombuffer(c, np.int64) for c in rows["counts"]])
-    classes = np.concatenate([np.frombuffer(c, np.uint8) for c in rows["classes"]])
+    tails = np.concatenate([np.frombuffer(c, np.uint8) for c in rows["tails"]])
     every = np.concatenate(keys)
     all_keys = distinct(every)
     place = np.searchsorted(all_keys, every)
     total = np.bincount(place, counts, len(all_keys)).astype(np.int64)
     kind = np.zeros(len(all_keys), np.uint8)
-    kind[place] = classes
+    kind[place] = tails
     sums = np.concatenate((np.bincount(kind, total, HEAD + TAIL), np.bincount(kind, total > 0, HEAD + TAIL))).astype(np.int64)
+    top = np.lexsort((all_keys.view(np.int64), -total))[:WORDS]
+    frequent = [{"key": k, "n": n, "tail": c} for k, n, c in zip(all_keys.view(np.int64)[top].tolist(), total[top].tolist(), kind[top].tolist(), strict=True) if n]
+    once = [None] * (len(rows) - 1)
     return pd.DataFrame({
-        "shard": rows["shard"], "range": rows["range"], "totals": [sums] + [None] * (len(rows) - 1),
+        "shard": rows["shard"], "range": rows["range"], "totals": [sums, *once], "frequent": [frequent, *once],
         "counts": [part.tobytes() for part in np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])],
     })
 
@@ -93,7 +113,6 @@ def document_scores(docs: DataFrame, held_out: Column, shard_bytes: int = SHARD_
     both as log10 of the text's probability. Rows with a null ``doc_id`` are scored and not learned from.
     """
     data = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(fit(data.where("NOT held_out AND doc_id IS NOT NULL")))
     size = data.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, size // shard_bytes)
     id_text = data.withColumn("doc_id", F.col("doc_id").cast("string")).withColumn("learned", ~F.col("held_out") & F.col("doc_id").isNotNull())
@@ -102,19 +121,34 @@ def document_scores(docs: DataFrame, held_out: Column, shard_bytes: int = SHARD_
     def list_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows, shards)
         counts = np.bincount(shard.tokens[np.repeat(rows["learned"].to_numpy(bool), shard.sizes)], minlength=len(shard.words)).astype(np.int64)
-        classes = model.value.classes(model.value.symbols(shard.words)).astype(np.uint8)
         return pd.DataFrame({
             "shard": key[0], "range": [shard.range[p[0]] for p in shard.parts],
-            **{name: [values[p].tobytes() for p in shard.parts] for name, values in (("keys", shard.keys), ("counts", counts), ("classes", classes))},
+            **{name: [values[p].tobytes() for p in shard.parts] for name, values in (("keys", shard.keys), ("counts", counts), ("tails", shard.tails))},
         })
 
-    words = spread.groupBy("shard").applyInPandas(list_words, "shard long, range long, keys binary, counts binary, classes binary")
-    counted = stored(words.groupBy("range").applyInPandas(add_counts, "shard long, range long, totals array<long>, counts binary"), "word-counts")
+    words = spread.groupBy("shard").applyInPandas(list_words, "shard long, range long, keys binary, counts binary, tails binary")
+    counted = stored(words.groupBy("range").applyInPandas(add_counts, "shard long, range long, totals array<long>, frequent array<struct<key: long, n: long, tail: long>>, counts binary"), "word-counts")
     sums = np.zeros(2 * (HEAD + TAIL))
     for row in counted.select(F.posexplode("totals").alias("k", "n")).groupBy("k").agg(F.sum("n")).collect():
         sums[row[0]] = row[1]
     n, v = sums[: HEAD + TAIL], sums[HEAD + TAIL :]
     train_tokens = int(n.sum())
+    n_smoothed = train_tokens + int(v.sum()) + 1
+    common = counted.select(F.inline("frequent")).orderBy(F.desc("n"), "key").limit(WORDS).collect()
+    for row in common:
+        n[row["tail"]] -= row["n"]
+        v[row["tail"]] -= 1
+    start = RecurrentModel(Counter({row["key"]: row["n"] for row in common}), n[HEAD:])
+
+    def list_symbols(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["learned"]].sort_values(["doc_id", "text"])
+        if rows.empty:
+            return pd.DataFrame({"shard": [], "symbols": [], "sizes": []})
+        shard = Shard(rows, shards)
+        return pd.DataFrame({"shard": key[0], "symbols": [shard.symbols(start)[shard.tokens].astype(np.uint16).tobytes()], "sizes": [shard.sizes.tobytes()]})
+
+    lessons = stored(spread.groupBy("shard").applyInPandas(list_symbols, "shard long, symbols binary, sizes binary"), "lessons")
+    model = docs.sparkSession.sparkContext.broadcast(fit(lessons, start))
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows, shards)
@@ -122,16 +156,16 @@ def document_scores(docs: DataFrame, held_out: Column, shard_bytes: int = SHARD_
         counts = np.zeros(len(shard.words), np.int64)
         for part in shard.parts:
             counts[part] = np.frombuffer(known[shard.range[part[0]]], np.int64)
-        symbols = model.value.symbols(shard.words)
+        symbols = shard.symbols(model.value)
         classes = model.value.classes(symbols)
         within = np.where(symbols < WORDS, 0, np.log((counts + 1) / (n[classes] + v[classes] + 1)))
         logs = model.value.score(symbols[shard.tokens], shard.sizes) + within[shard.tokens]
-        base = np.log10((counts + 1) / (n.sum() + v.sum() + 1))
+        base = np.log10((counts + 1) / n_smoothed)
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": shard.sizes, "n_known": shard.per_document((counts > 0)[shard.tokens].astype(np.int64)),
             "train_tokens": train_tokens, "base_score": shard.per_document(base[shard.tokens]), "score": shard.per_document(logs.astype(float)) / np.log(10),
         })
 
     kind = "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = spread.groupBy("shard").cogroup(counted.groupBy("shard")).applyInPandas(score, kind)
+    scored = spread.groupBy("shard").cogroup(counted.drop("totals", "frequent").groupBy("shard")).applyInPandas(score, kind)
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

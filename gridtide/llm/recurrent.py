@@ -7,6 +7,7 @@ classes by its last bytes; its share within the class comes from corpus counts,
 
 from __future__ import annotations
 
+import copy
 import heapq
 import zlib
 from collections import Counter
@@ -64,7 +65,8 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
 class RecurrentModel:
     """Weights, vocabulary, training and scoring."""
 
-    def __init__(self, counts: Counter[bytes], seed: int = 5):
+    def __init__(self, counts: Counter, rare: np.ndarray | None = None, seed: int = 5):
+        """``counts`` of words or of numbers that stand for them; ``rare`` counts all others by tail class."""
         rng = np.random.default_rng(seed)
         common = [w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:WORDS]]
         self.words = {w: k for k, w in enumerate(common)}
@@ -74,7 +76,9 @@ class RecurrentModel:
             "x": normal(n, 3 * STATE), "zr": normal(STATE, 2 * STATE), "n": normal(STATE, STATE), "bias": np.zeros(3 * STATE, np.float32),
             "c": normal(STATE, HEAD + TAIL), "cb": np.zeros(HEAD + TAIL, np.float32), "w": normal(HEAD, STATE, SLOTS), "wb": np.zeros((HEAD, SLOTS), np.float32),
         }
-        share = np.zeros(HEAD + TAIL) + 1
+        share = np.ones(HEAD + TAIL)
+        if rare is not None:
+            share[HEAD:] += rare
         for w, k in counts.items():
             at = self.words.get(w)
             share[tail_class(w) if at is None else at % HEAD] += k
@@ -82,10 +86,11 @@ class RecurrentModel:
         self.p["wb"].T.flat[: len(common)] = np.log([counts[w] for w in common])
         self.p["wb"].T.flat[len(common) :] = -20
 
-    def symbols(self, words: list[bytes]) -> np.ndarray:
+    def symbols(self, words: list, tails: list[int] | None = None) -> np.ndarray:
         """A frequent word's number, or ``WORDS`` plus the number of a tail class."""
         get = self.words.get
-        return np.array([k if (k := get(w)) is not None else WORDS - HEAD + tail_class(w) for w in words], np.int64)
+        tails = [tail_class(w) for w in words] if tails is None else tails
+        return np.array([get(w, WORDS - HEAD + k) for w, k in zip(words, tails, strict=True)], np.int64)
 
     @staticmethod
     def classes(symbols: np.ndarray) -> np.ndarray:
@@ -134,8 +139,8 @@ class RecurrentModel:
             out[part[real]] = self.log_probabilities(before[real], read[real])
         return out
 
-    def train(self, symbols: np.ndarray, sizes: np.ndarray, passes: int, rate: float = 0.01) -> None:
-        """Truncated backpropagation over windows of ``WINDOW`` steps, with Adam.
+    def train(self, symbols: np.ndarray, sizes: np.ndarray, number: int = 0, passes: int = 1, rate: float = 0.01) -> None:
+        """Pass ``number`` of ``passes``: truncated backpropagation over windows of ``WINDOW`` steps, with Adam.
 
         Texts of more than ``LONGEST`` tokens are cut for this, so that all lanes stay busy.
         """
@@ -143,20 +148,28 @@ class RecurrentModel:
         token, begins = aligned(sizes, LANES)
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        updates = passes * -(-len(token) // WINDOW)
-        done = 0
-        for _ in range(passes):
-            state = np.zeros((token.shape[1], STATE), np.float32)
-            for t in range(0, len(token), WINDOW):
-                part = token[t : t + WINDOW]
-                grads, state = self.gradients(symbols[part], begins[t : t + WINDOW], part >= 0, state)
-                done += 1
-                step = rate * (1 - done / (updates + 1))
-                for k, g in grads.items():
-                    np.clip(g, -1, 1, out=g)
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] -= (step * (first[k] / (1 - 0.9**done)) / (np.sqrt(second[k] / (1 - 0.99**done)) + 1e-6)).astype(np.float32)
+        windows = -(-len(token) // WINDOW)
+        state = np.zeros((token.shape[1], STATE), np.float32)
+        for done, t in enumerate(range(0, len(token), WINDOW), 1):
+            part = token[t : t + WINDOW]
+            grads, state = self.gradients(symbols[part], begins[t : t + WINDOW], part >= 0, state)
+            step = rate * (1 - (number * windows + done) / (passes * windows + 1))
+            for k, g in grads.items():
+                np.clip(g, -1, 1, out=g)
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                self.p[k] -= (step * (first[k] / (1 - 0.9**done)) / (np.sqrt(second[k] / (1 - 0.99**done)) + 1e-6)).astype(np.float32)
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def with_weights(self, row: np.ndarray) -> RecurrentModel:
+        """The same vocabulary with other weights, as ``weights`` gives them."""
+        model = copy.copy(self)
+        cuts = np.cumsum([v.size for v in self.p.values()])[:-1]
+        model.p = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.p.items(), np.split(row, cuts), strict=True)}
+        return model
 
     def gradients(self, symbols: np.ndarray, begins: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the mean loss over one window, and the state after it."""
@@ -181,19 +194,24 @@ class RecurrentModel:
         into = np.zeros_like(before)
         into[real] = back
         later = np.zeros_like(state)
+        inputs = np.empty((*symbols.shape, 3 * STATE), back.dtype)
+        back_n, back_zr = np.ascontiguousarray(p["n"].T), np.ascontiguousarray(p["zr"].T)
         for t in range(len(symbols) - 1, -1, -1):
             z, r, new = tape[t]
-            old = before[t]
+            old, dx = before[t], inputs[t]
             dn = later * z * (1 - new * new)
-            dz = later * (new - old) * z * (1 - z)
-            inner = dn @ p["n"].T
-            dr = inner * old * r * (1 - r)
-            dzr = np.concatenate((dz, dr), axis=1)
-            g["n"] += (r * old).T @ dn
-            g["zr"] += old.T @ dzr
-            dx = np.concatenate((dzr, dn), axis=1)
-            g["bias"] += dx.sum(axis=0)
-            np.add.at(g["x"], symbols[t], dx)
-            later = later * (1 - z) + inner * r + dzr @ p["zr"].T + into[t]
+            inner = dn @ back_n
+            dx[:, :STATE] = later * (new - old) * z * (1 - z)
+            dx[:, STATE : 2 * STATE] = inner * old * r * (1 - r)
+            dx[:, 2 * STATE :] = dn
+            later = later * (1 - z) + inner * r + dx[:, : 2 * STATE] @ back_zr + into[t]
             later[begins[t]] = 0
+        dx, old = inputs.reshape(-1, 3 * STATE), before.reshape(-1, STATE)
+        g["n"] = (np.concatenate([r for _, r, _ in tape]) * old).T @ dx[:, 2 * STATE :]
+        g["zr"] = old.T @ dx[:, : 2 * STATE]
+        g["bias"] = dx.sum(axis=0)
+        order = np.argsort(symbols, axis=None, kind="stable")
+        own = symbols.ravel()[order]
+        heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        g["x"][own[heads]] = np.add.reduceat(dx[order], heads)
         return g, state

@@ -36,6 +36,15 @@ def test_scores_against_plain_counts(spark):
     assert lm_scoring.document_scores(docs.limit(0), held_out).count() == 0
 
 
+def test_one_document_among_many_teaches_the_model(spark):
+    rng = random.Random(14)
+    texts = {i: " ".join(rng.choices("abcdefgh", k=8)) for i in range(3000)}
+    texts |= {3000: " ".join(f"rare{k % 40}" for k in range(6000)), 3001: " ".join(f"rare{k % 40}" for k in range(400))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    row = lm_scoring.document_scores(docs, F.col("doc_id") == 3001, shard_bytes=60_000).where("doc_id = 3001").first()
+    assert row["score"] > 0.8 * row["base_score"]
+
+
 def small_model() -> tuple[RecurrentModel, np.ndarray, np.ndarray]:
     words = [b"a", b"b", b"c", b"", b"rare"] * 30
     model = RecurrentModel(Counter(words[:-1]))
