@@ -10,6 +10,8 @@ Documents are stored once, spread over shards, and three passes run over the sha
    equal prefixes are refined by the ranks of what follows, doubling the length each time), common
    prefixes of neighbours come from Kasai's method, and strings that share ``length`` bytes get the first
    document of them all. Each shard's stretches are found again in the merged ones by binary search.
+   An anchor with many stretches, such as a line that many documents hold in different surroundings, would
+   fill one range. Its strings are sent one by one to the range of their own hash instead.
 3. Each shard marks the strings whose first document is earlier than the one at hand.
 
 Shards and ranges exchange one packed row each, as tasks do in any shuffle.
@@ -18,7 +20,7 @@ Shards and ranges exchange one packed row each, as tasks do in any shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,7 @@ LENGTH = 50
 ANCHOR_BYTES = 24
 SHARD_BYTES = 6 << 20
 SEGMENT = 4 << 20
+CROWDED = 4096
 
 
 @dataclass
@@ -81,11 +84,21 @@ def stretches(texts: list[bytes], length: int) -> Stretches:
     return Stretches(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
 
-def found_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which values are in a sorted array, by binary search."""
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+def single_strings(texts: list[bytes], found: Stretches, chosen: np.ndarray, length: int) -> Stretches:
+    """The chosen stretches as one stretch per string, each with its own hash as anchor."""
+    pieces = [texts[d][a : a + n + length - 1] for d, a, n in zip(found.doc[chosen].tolist(), found.start[chosen].tolist(), found.count[chosen].tolist(), strict=True)]
+    hashes = [np.empty(0, np.uint64)]
+    times = found.count[chosen]
+    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    done = 0
+    for i, j in slices(pieces):
+        sizes = times[i:j] + length - 1
+        n = int(times[i:j].sum())
+        at = np.repeat(np.cumsum(sizes) - sizes, times[i:j]) + step[done : done + n]
+        hashes.append(substring_hashes(prefix_sums(np.frombuffer(b"".join(pieces[i:j]), np.uint8)), at, at + length))
+        done += n
+    own = np.concatenate(hashes)
+    return Stretches(np.repeat(found.doc[chosen], times), np.repeat(found.start[chosen], times) + step, np.ones(len(own), np.int64), own, own)
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -167,9 +180,15 @@ class Shard:
         self.rows, self.length = rows, length
         self.ids = rows["doc_id"].to_numpy(np.int64)
         self.texts = [bytes(t) for t in rows["text"]]
-        self.all = stretches(self.texts, length)
-        self.docs = self.ids[self.all.doc]
-        self.range = (self.all.anchor % np.uint64(ranges)).astype(np.int64)
+        self.ranges = ranges
+        self.place(stretches(self.texts, length))
+
+    def place(self, found: Stretches) -> None:
+        """Set the stretches, with the document, range and short key of each."""
+        self.all = found
+        self.docs = self.ids[found.doc]
+        self.range = (found.anchor % np.uint64(self.ranges)).astype(np.int64)
+        self.keys = (found.anchor >> np.uint64(32)).astype(np.uint32)
 
     def grouped(self, chosen: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per range: the chosen stretches ordered by value, then document, and where each value begins."""
@@ -180,16 +199,25 @@ class Shard:
 
     def anchors(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per range: its stretches, and where each distinct anchor begins."""
-        self.keys = (self.all.anchor >> np.uint64(32)).astype(np.uint32)
         return self.grouped(np.arange(len(self.keys)), self.keys)
 
     def repeated(self, answers: dict[int, bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per range: stretches with a repeated anchor, and where each distinct content begins."""
-        chosen = [np.empty(0, np.int64)]
+        """Per range: stretches with a repeated anchor, and where each distinct content begins.
+
+        Stretches of crowded anchors are replaced by their single strings.
+        """
+        chosen, crowded = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for number, own, heads in self.anchors():
-            marks = np.frombuffer(answers[number], bool)
-            chosen.append(own[np.repeat(marks, np.diff(heads, append=len(own)))])
-        return self.grouped(np.concatenate(chosen), self.all.content)
+            marks = np.repeat(np.frombuffer(answers[number], np.uint8), np.diff(heads, append=len(own)))
+            chosen.append(own[marks == 1])
+            crowded.append(own[marks == 2])
+        picked, split = np.concatenate(chosen), np.concatenate(crowded)
+        if len(split):
+            n = len(self.keys)
+            single = single_strings(self.texts, self.all, split, self.length)
+            self.place(Stretches(*(np.concatenate((getattr(self.all, f.name), getattr(single, f.name))) for f in fields(Stretches))))
+            picked = np.concatenate((picked, np.arange(n, len(self.keys))))
+        return self.grouped(picked, self.all.content)
 
     def spans(self, marks: dict[int, bytes], firsts: dict[int, bytes]) -> list[list[tuple[int, int]]]:
         """Per document: the maximal runs of bytes covered by strings that an earlier document holds."""
@@ -213,12 +241,19 @@ class Shard:
         return out
 
 
-def compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one range: which anchors of each shard occur in another shard, or in two documents of their own."""
+def compare_anchors(rows: pd.DataFrame, crowded: int) -> pd.DataFrame:
+    """For one range, a mark per anchor of each shard.
+
+    1: it occurs in another shard, or in two documents of its own; 2: it also has more than ``crowded`` stretches.
+    """
     lists = [np.frombuffer(a, np.uint32) for a in rows["anchors"]]
-    every = np.sort(np.concatenate(lists + [a[np.frombuffer(t, bool)] for a, t in zip(lists, rows["twice"], strict=True)]))
-    common = distinct(every[1:][every[1:] == every[:-1]])
-    return pd.DataFrame({"shard": rows["shard"], "range": rows["range"], "marks": [found_in(a, common).tobytes() for a in lists]})
+    every = np.concatenate(lists)
+    all_keys = distinct(every)
+    place = np.searchsorted(all_keys, every)
+    holders = np.bincount(place, 1 + np.concatenate([np.frombuffer(t, bool) for t in rows["twice"]]), len(all_keys))
+    contents = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint16) for c in rows["contents"]]), len(all_keys))
+    marks = np.where(holders > 1, np.where(contents > crowded, 2, 1), 0).astype(np.uint8)[place]
+    return pd.DataFrame({"shard": rows["shard"], "range": rows["range"], "marks": [m.tobytes() for m in np.split(marks, np.cumsum([len(a) for a in lists])[:-1])]})
 
 
 def merge_shards(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -244,7 +279,7 @@ def merge_shards(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"shard": rows["shard"], "range": rows["range"], "firsts": [np.concatenate([firsts[k] for k in np.searchsorted(every, c)]).tobytes() for c in contents]})
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, crowded: int = CROWDED) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``spans`` of bytes to remove, and the ``kept`` bytes.
 
     Texts are UTF-8 bytes. A byte is removed if a string of ``length`` bytes that covers it also starts in a
@@ -265,11 +300,15 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int =
         for number, own, heads in shard.anchors():
             ids = shard.docs[own]
             twice = ids[heads] != ids[np.append(heads[1:], len(own)) - 1]
-            out.append((key[0], number, shard.keys[own[heads]].tobytes(), twice.tobytes()))
-        return pd.DataFrame(out, columns=["shard", "range", "anchors", "twice"])
-
-    anchors = by_shard.applyInPandas(list_anchors, "shard long, range long, anchors binary, twice binary")
-    marks = stored(anchors.groupBy("range").applyInPandas(compare_anchors, "shard long, range long, marks binary"), "marks")
+            keys, content = shard.keys[own], shard.all.content[own]
+            order = np.lexsort((content, keys))
+            new = np.append(True, (keys[order][1:] != keys[order][:-1]) | (content[order][1:] != content[order][:-1]))
+            contents = np.minimum(np.add.reduceat(new.astype(np.int64), heads), 65535).astype(np.uint16)
+            out.append((key[0], number, keys[heads].tobytes(), twice.tobytes(), contents.tobytes()))
+        return pd.DataFrame(out, columns=["shard", "range", "anchors", "twice", "contents"])
+
+    anchors = by_shard.applyInPandas(list_anchors, "shard long, range long, anchors binary, twice binary, contents binary")
+    marks = stored(anchors.groupBy("range").applyInPandas(lambda rows: compare_anchors(rows, crowded), "shard long, range long, marks binary"), "marks")
 
     def list_repeats(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(rows, shards, length)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gridtide.llm import suffix_dedup
@@ -26,8 +27,8 @@ def spans_by_brute_force(texts: dict[int, bytes], length: int) -> dict[int, list
     return out
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 3000])
-def test_spans_match_brute_force(spark, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "crowded"), [(1 << 20, 4096), (3000, 4096), (3000, 2)])
+def test_spans_match_brute_force(spark, shard_bytes, crowded):
     rng = random.Random(11)
     letters = "abé \n\0"
     passages = ["".join(rng.choices(letters, k=rng.choice([49, 50, 51, 90, 400]))) for _ in range(8)]
@@ -35,7 +36,7 @@ def test_spans_match_brute_force(spark, shard_bytes):
     for i in rng.sample(range(900), 60):
         texts[i] = "".join(rng.choice([rng.choice(passages), "".join(rng.choices(letters, k=rng.randrange(90)))]) for _ in range(rng.randrange(6)))
     data = {i: (t or "").encode() for i, t in texts.items()}
-    rows = suffix_dedup.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 50, shard_bytes).collect()
+    rows = suffix_dedup.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 50, shard_bytes, crowded).collect()
     got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in rows}
     assert got == spans_by_brute_force(data, 50)
     for r in rows:
@@ -45,6 +46,18 @@ def test_spans_match_brute_force(spark, shard_bytes):
         assert bytes(r["kept"]) == bytes(np.frombuffer(data[r["doc_id"]], np.uint8)[~gone])
 
 
+def test_a_line_in_many_surroundings_is_spread_over_ranges():
+    rng = random.Random(15)
+    line = b"the same line stands in every one of these documents"
+    texts = [bytes(rng.choices(range(97, 123), k=60)) + line + bytes(rng.choices(range(97, 123), k=60)) for _ in range(400)]
+    shard = suffix_dedup.Shard(pd.DataFrame({"doc_id": range(400), "text": texts}), 16, 50)
+    anchors = [(n, shard.keys[own[heads]], np.diff(heads, append=len(own))) for n, own, heads in shard.anchors()]
+    rows = pd.DataFrame([(0, n, k.tobytes(), (c > 1).tobytes(), c.astype(np.uint16).tobytes()) for n, k, c in anchors], columns=["shard", "range", "anchors", "twice", "contents"])
+    marks = {n: suffix_dedup.compare_anchors(rows[rows["range"] == n], 100)["marks"].iloc[0] for n, _, _ in anchors}
+    sizes = [len(heads) for _, _, heads in shard.repeated(marks)]
+    assert len(sizes) == 16 and max(sizes) < 0.2 * sum(sizes)
+
+
 def test_odd_rows(spark):
     text = "0123456789" * 8
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (7, text), (None, None)], "doc_id long, text string")
