@@ -161,6 +161,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``."""
-    dropped = near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group, one with the smallest ``doc_id``.
+
+    A row is known by its ``doc_id`` and a hash of its text, so different texts may share an id, and of
+    repeated rows one stays. Rows with a null ``doc_id`` all stay.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    named = docs.withColumn("_row", row)
+    judged = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), percent).where("doc_id IS NOT NULL")
+    special = judged.groupBy(F.col("doc_id").alias("_row")).agg(F.first("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1")
+    special = stored(special.select("_row", "kept"), "dropped")
+    once = named.join(special.select("_row"), "_row", "left_anti")
+    repeated = named.join(special.where("kept").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(repeated).select(*docs.columns)

@@ -280,14 +280,14 @@ def merge_shards(rows: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, crowded: int = CROWDED) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``spans`` of bytes to remove, and the ``kept`` bytes.
+    """Per row of ``docs``: ``doc_id``, ``text_hash``, ``spans`` of bytes to remove, and the ``kept`` bytes.
 
     Texts are UTF-8 bytes. A byte is removed if a string of ``length`` bytes that covers it also starts in a
     document with a smaller ``doc_id``; matches never cross documents. All strings are judged on the input.
     A null text is empty. Rows that share a ``doc_id`` don't remove each other's text. Rows with a null
     ``doc_id`` come before nothing and after nothing: they are kept whole.
     """
-    data = docs.select("doc_id", F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
+    data = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")).alias("text"))
     size = data.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(1, size // shard_bytes)
     buckets = max(1, min(shards, 10_000))
@@ -331,12 +331,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, shard_bytes: int =
         for text, gone in zip(shard.texts, spans, strict=True):
             cuts = [0, *(x for span in gone for x in span), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
-        return pd.DataFrame({"doc_id": shard.ids, "spans": [[{"start": a, "end": b} for a, b in s] for s in spans], "kept": kept})
+        return pd.DataFrame({"doc_id": shard.ids, "text_hash": rows["text_hash"].to_numpy(), "spans": [[{"start": a, "end": b} for a, b in s] for s in spans], "kept": kept})
 
     answers = marks.withColumn("firsts", F.lit(None).cast("binary")).unionByName(firsts.withColumn("marks", F.lit(None).cast("binary")))
-    kind = "doc_id long, spans array<struct<start: long, end: long>>, kept binary"
+    kind = "doc_id long, text_hash long, spans array<struct<start: long, end: long>>, kept binary"
     judged = by_shard.cogroup(answers.groupBy("shard")).applyInPandas(cut, kind)
-    nameless = data.where("doc_id IS NULL").select("doc_id", F.array().cast("array<struct<start: long, end: long>>").alias("spans"), F.col("text").alias("kept"))
+    nameless = data.where("doc_id IS NULL").select("doc_id", "text_hash", F.array().cast("array<struct<start: long, end: long>>").alias("spans"), F.col("text").alias("kept"))
     return judged.unionByName(nameless)
 
 
@@ -352,8 +352,11 @@ def passage_report(docs: DataFrame) -> DataFrame:
 def cut_passages(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` without repeated passages of ``length`` bytes or more; characters cut in half are dropped.
 
-    Needs unique ids. Rows without anything to remove, and those with a null ``doc_id``, stay as they are.
+    Rows may repeat, and different texts may share a ``doc_id``. Rows without anything to remove, and those
+    with a null ``doc_id``, stay as they are.
     """
     text = F.pandas_udf(lambda kept: kept.map(lambda b: bytes(b).decode(errors="ignore")), "string")
-    changed = repeated_passages(docs, length).where(F.size("spans") > 0).select("doc_id", text("kept").alias("_kept"))
-    return docs.join(changed, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+    changed = repeated_passages(docs, length).where(F.size("spans") > 0).select("doc_id", F.col("text_hash").alias("_hash"), "kept")
+    changed = changed.dropDuplicates(["doc_id", "_hash"]).select("doc_id", "_hash", text("kept").alias("_kept"))
+    named = docs.withColumn("_hash", F.xxhash64("text"))
+    return named.join(changed, ["doc_id", "_hash"], "left").withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)

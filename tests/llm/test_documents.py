@@ -87,6 +87,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_dedup.near_duplicates(frame(spark, {1: "a"}).limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_one_of_each_text(spark):
+    one, two, three = (" ".join(words(random.Random(k), 50)) for k in (1, 2, 3))
+    rows = [(1, one), (4, one), (4, two), (4, two), (5, three), (5, three), (6, two), (None, one), (None, one)]
+    kept = near_dedup.keep_first(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted((r["doc_id"] or -1, r["text"]) for r in kept) == sorted([(-1, one), (-1, one), (1, one), (4, two), (5, three)])
+
+
 def test_sketch_estimates_similarity():
     rng = random.Random(5)
     agreed = []

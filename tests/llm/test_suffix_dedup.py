@@ -68,6 +68,13 @@ def test_odd_rows(spark):
     assert {r["doc_id"]: r["text"] for r in cut.where("doc_id IS NOT NULL").collect()} == {5: text, 7: ""}
 
 
+def test_cutting_repeated_rows(spark):
+    text, other = "0123456789" * 8, "abcdefghij" * 8
+    rows = [(1, text), (2, text + "!"), (2, text + "!"), (2, other), (3, other + "?")]
+    cut = suffix_dedup.cut_passages(spark.createDataFrame(rows, "doc_id long, text string"), 50)
+    assert sorted(tuple(r) for r in cut.collect()) == [(1, text), (2, "!"), (2, "!"), (2, other), (3, "?")]
+
+
 def test_suffix_order_and_common_prefixes():
     rng = np.random.default_rng(3)
     sizes = rng.integers(1, 40, 50)
