@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm import decontamination, language_id, lm_scoring, near_dedup, packing, quality, suffix_dedup, vector_search
+from gridtide.llm import decontamination, language_id, lm_scoring, near_dedup, packing, quality, suffix_dedup, token_store, vector_search
+from gridtide.session import scratch_path
 from gridtide.sources.tables import read_table
 
 
@@ -59,3 +60,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that repeat a 50-byte string of an earlier one."""
     return suffix_dedup.passage_report(read_table(spark, root, "documents"))
+
+
+def token_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every document written to token files in the order of its id, then read back from them."""
+    path = scratch_path(spark, "token-archive")
+    token_store.write_tokens(read_table(spark, root, "documents"), tokenizer_file(), path, end_id=2)
+    return token_store.document_report(spark, path)
