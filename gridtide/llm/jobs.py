@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm import decontamination, language_id, lm_scoring, near_dedup, packing, quality, suffix_dedup, token_store, vector_search
+from gridtide.llm import decontamination, language_id, lm_scoring, near_dedup, packing, quality, suffix_dedup, token_alignment, token_store, vector_search
 from gridtide.session import scratch_path
 from gridtide.sources.tables import read_table
 
@@ -67,3 +67,9 @@ def token_archive(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "token-archive")
     token_store.write_tokens(read_table(spark, root, "documents"), tokenizer_file(), path, end_id=2)
     return token_store.document_report(spark, path)
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how usual its links are in the corpus."""
+    docs = read_table(spark, root, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))[0]
