@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.llm import decontamination, language_id, lm_scoring, near_dedup, packing, quality, suffix_dedup, token_alignment, token_store, vector_search
+from gridtide.llm import decontamination, language_id, lexical_search, lm_scoring, near_dedup, packing, quality, suffix_dedup, token_alignment, token_store, vector_search
 from gridtide.session import scratch_path
 from gridtide.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two vocabularies align in every document, and how usual its links are in the corpus."""
     docs = read_table(spark, root, "documents")
     return token_alignment.align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))[0]
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
