@@ -244,9 +244,9 @@ def cut_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without_hits(t or "", [(int(s["start"]), int(s["end"])) for s in x]) for t, x in zip(text, spans, strict=True)], dtype=object)
 
-    hits = benchmark_hits(docs, benchmark, window)
+    hits = benchmark_hits(docs.select("text", F.struct("*").alias("row")), benchmark, window)
     text = F.when(F.size("hit_spans") > 0, cut("text", "hit_spans")).otherwise(F.col("text"))
-    return hits.withColumn("text", text).select(*docs.columns)
+    return hits.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters, in lower case."""
-    return _WORD.findall(text.lower())
+    """Runs of letters, in lower case; signs such as a raised 2 or a half are no words of their own."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def pieces(word: str, n: int) -> list[str]:

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.llm.graph import connected_components
-from gridtide.llm.store import stored
+from gridtide.llm.store import small_batches, stored
 from gridtide.llm.words import UPPER_TO_LOWER, distinct, mix, spaced_word_hashes
 
 SHINGLE_WORDS = 5
 BINS = 128
 BAND_ROWS = 5
+FILTER_BITS = 1 << 27
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _ROUNDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * _PLACES[0]
 
@@ -86,6 +87,28 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return found.select("a", "b")
 
 
+def probably_in(df: DataFrame, wanted: DataFrame, key: str, bits: int = FILTER_BITS) -> DataFrame:
+    """The rows of ``df`` whose key may be in ``wanted``; no row that is gets lost, and few others stay.
+
+    Each wanted key sets one of ``bits`` bits, and these reach every task, so rows that a join would drop are
+    dropped before they are moved. The more keys are wanted, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    rows = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    marks = np.zeros(bits // 8 + 8192, np.uint8)
+    for row in rows:
+        part = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["part"] - 1) * len(part) :][: len(part)] = part
+    shared = df.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def is_marked(part: pd.Series, bit: pd.Series) -> pd.Series:
+        at = (part.to_numpy(np.int64) - 1) * (1 << 15) + bit.to_numpy(np.int64)
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return df.where(is_marked(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+
+
 def rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
     """Per class the shingles, rarest first, among which any set of that similarity must meet it.
 
@@ -121,7 +144,9 @@ def links_between_classes(docs: DataFrame, classes: DataFrame, percent: int) ->
     shared_bands = stored(banded.join(sizes, "band"), "bands")
     central = shared_bands.groupBy("rep").agg(F.sum("size").alias("reach"))
     members = stored(shared_bands.join(central, "rep").select("rep", "n", "band", "reach"), "members")
-    texts = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(members.select("rep").distinct(), "rep", "left_semi").dropDuplicates(["rep"]), "candidates")
+    candidates = members.select("rep").distinct()
+    texts = probably_in(docs.select(F.col("doc_id").alias("rep"), "text"), candidates, "rep")
+    texts = stored(texts.join(candidates, "rep", "left_semi").dropDuplicates(["rep"]), "candidates")
 
     first = F.struct((-F.col("reach")).alias("reach"), F.col("rep").alias("a"), F.col("n").alias("n_a"))
     pivots = members.groupBy("band").agg(F.min(first).alias("pivot")).select("band", "pivot.a", "pivot.n_a")
@@ -148,6 +173,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     with nothing. Rows with a null ``doc_id`` are linked with nothing, have a null component and are kept.
     Rows that repeat a ``doc_id`` are linked to each other.
     """
+    small_batches(docs.sparkSession)
     sets = F.pandas_udf(describe, "n_shingles long, class_key binary, bands array<long>")
     described = stored(docs.select("doc_id", sets("text").alias("d")).select("doc_id", "d.*"), "sketches")
     some = described.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -167,10 +193,10 @@ def keep_first(docs: DataFrame, percent: int = 80) -> DataFrame:
     repeated rows one stays. Rows with a null ``doc_id`` all stay.
     """
     row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    named = docs.withColumn("_row", row)
-    judged = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), percent).where("doc_id IS NOT NULL")
+    named = docs.select(row.alias("_row"), F.struct("*").alias("whole"))
+    judged = near_duplicates(named.select(F.col("_row").alias("doc_id"), "whole.text"), percent).where("doc_id IS NOT NULL")
     special = judged.groupBy(F.col("doc_id").alias("_row")).agg(F.first("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1")
     special = stored(special.select("_row", "kept"), "dropped")
     once = named.join(special.select("_row"), "_row", "left_anti")
     repeated = named.join(special.where("kept").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
-    return once.unionByName(repeated).select(*docs.columns)
+    return once.unionByName(repeated).select("whole.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.language_id import bounded_sample
-from gridtide.llm.store import stored
+from gridtide.llm.store import small_batches, stored
 from gridtide.llm.words import distinct, mix, spaced_word_hashes
 
 LABELLED_DOCS = 20_000
@@ -77,6 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = LABELLED_DOCS) -> Se
     once. Without labels of both kinds, or if they
     don't tell good from bad, every document is selected.
     """
+    small_batches(docs.sparkSession)
     labels = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").select("doc_id", "good").dropDuplicates(["doc_id"])
     known = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labels, "doc_id", max_docs)), "doc_id")
     known = stored(known.dropDuplicates(["text"]), "labelled")
@@ -150,11 +151,13 @@ def selection_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The selected rows of ``docs``, with its columns."""
+    """The selected rows of ``docs``, with all their columns as they were.
+
+    Every text is weighed once; the rows are stored with their weights until the threshold is known.
+    """
     model = fit(docs, labels)
-    weighed = weigh(docs, model)
-    least = threshold(stored(weighed.select("importance", "draw"), "importance"), model)
-    return weighed.where(F.col("draw") >= least).select(*docs.columns)
+    weighed = stored(weigh(docs.select("doc_id", "text", F.struct("*").alias("row")), model).select("row", "importance", "draw"), "weighed")
+    return weighed.where(F.col("draw") >= threshold(weighed, model)).select("row.*")
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:

@@ -358,5 +358,6 @@ def cut_passages(docs: DataFrame, length: int) -> DataFrame:
     text = F.pandas_udf(lambda kept: kept.map(lambda b: bytes(b).decode(errors="ignore")), "string")
     changed = repeated_passages(docs, length).where(F.size("spans") > 0).select("doc_id", F.col("text_hash").alias("_hash"), "kept")
     changed = changed.dropDuplicates(["doc_id", "_hash"]).select("doc_id", "_hash", text("kept").alias("_kept"))
-    named = docs.withColumn("_hash", F.xxhash64("text"))
-    return named.join(changed, ["doc_id", "_hash"], "left").withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns)
+    named = docs.select("doc_id", F.xxhash64("text").alias("_hash"), F.struct("*").alias("row"))
+    text = F.coalesce("_kept", "row.text").alias("text")
+    return named.join(changed, ["doc_id", "_hash"], "left").select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -159,7 +159,7 @@ def test_language_of_held_out_documents(spark, sf001):
 def test_language_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, x) for i, (t, x) in enumerate([("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 20 + [(None, "en"), ("mot", None)])], "doc_id long, text string, lang string")
     model = language_id.train(docs)
-    asked = frame(spark, {1: None, 2: "", 3: "12 !?", 4: "le chat", 5: "THE DOG", 6: "猫", 7: "chats"})
+    asked = frame(spark, {1: None, 2: "", 3: "12 !? ½ ²", 4: "le chat", 5: "THE DOG", 6: "猫", 7: "chats"})
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_id.identify(asked, model).collect()}
     assert [got[i][0] for i in range(1, 8)] == ["und", "und", "und", "fr", "en", got[6][0], "fr"]
     assert got[6][0] in ("en", "fr") and got[1][1] == 0 and all(0 <= s <= 1 for _, s in got.values())
