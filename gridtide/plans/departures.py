@@ -1,4 +1,4 @@
-"""Departure planning: did sessions meet the owner's ready time, and when will plugged cars leave.
+"""Departure planning: did sessions meet the owner's ready time, and when will plugged-in vehicles leave.
 
 Preferences (ready time, target charge) come from the agent logs per charger serial; sessions
 come from the vehicle readings. Ready times are read as UTC wall-clock times, like every other
@@ -7,13 +7,12 @@ time in the pipeline; a ready time that is not a valid clock time gives no deadl
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.functions.aggregates import last_value, latest
+from gridtide.functions.aggregates import last_value
 from gridtide.functions.timeblocks import MICROS, ts_literal
 from gridtide.operators.asof import asof_join
 from gridtide.operators.runs import label_runs
@@ -79,51 +78,45 @@ def ready_time_adherence(vehicle_event: DataFrame, pairs: DataFrame, prefs: Data
     )
 
 
-def departure_forecast(
-    vehicle_event: DataFrame, pairs: DataFrame, prefs: DataFrame, reference_date: datetime | str
-) -> DataFrame:
-    """For each vehicle plugged in at the reference date, the expected unplug time.
+# Hours since plug-in that part the readings a forecast is learned from.
+ELAPSED_HOURS = (1, 4)
 
-    Basis, in order: the owner's ready time in force for a paired charger (next occurrence after
-    the reference date); else the vehicle's usual unplug time of day over past sessions (a
-    circular mean); else the reference date plus the median session length over all vehicles.
+
+def _stage(t: str, start: str) -> Column:
+    """How long the session has lasted, as a number from 0."""
+    hours = (F.unix_micros(t) - F.unix_micros(start)) / F.lit(3600.0 * MICROS)
+    return sum((F.when(hours >= h, 1).otherwise(0) for h in ELAPSED_HOURS), F.lit(0))
+
+
+def departure_forecast(vehicle_event: DataFrame, cutoff: datetime | str, until: datetime | str, least_readings: int = 200) -> DataFrame:
+    """When each plugged-in vehicle will leave, forecast anew at each of its readings.
+
+    One row per reading of the sessions that start at or after ``cutoff``, readings from ``until`` on left out:
+    ``seq``, ``vehicle_id``, ``created_at`` and ``departure_at``. The forecast is the median time that was left in
+    earlier sessions, at readings in the same hour of the day and as long after plug-in; with fewer than
+    ``least_readings`` of those, in the same hour; else at any time. Only sessions that were over before ``cutoff``
+    are learned from. A reading's own forecast depends on nothing later than itself.
     """
-    ref = ts_literal(reference_date)
-    ev = once_per_seq(vehicle_event).where(F.col("is_plugged_in").isNotNull() & (F.col("created_at") <= ref))
-    ev = ev.select("vehicle_id", "created_at", "seq", "is_plugged_in", "battery_level_pct")
-    state = ev.groupBy("vehicle_id").agg(latest("is_plugged_in", "created_at", "seq").alias("plugged_now"))
-    readings = label_runs(ev, ["vehicle_id"], "created_at", "seq", "is_plugged_in")
+    ev = once_per_seq(vehicle_event).where(F.col("is_plugged_in").isNotNull() & (F.col("created_at") < ts_literal(until)))
+    ev = ev.select("vehicle_id", "created_at", "seq", "is_plugged_in")
+    readings = label_runs(ev, ["vehicle_id"], "created_at", "seq", "is_plugged_in", ["created_at"])
+    unplugged = F.when(~F.col("next_is_plugged_in"), F.col("next_created_at"))
     sessions = readings.groupBy("vehicle_id", "run_id").agg(
-        F.min("created_at").alias("start"), F.max("created_at").alias("end")
-    )
-    current = sessions.groupBy("vehicle_id").agg(F.max("start").alias("plugged_since"), F.max("end").alias("_last_end"))
-    current = current.join(state.where("plugged_now"), "vehicle_id")
-    past = sessions.join(current.select("vehicle_id", "plugged_since"), "vehicle_id").where(F.col("start") < F.col("plugged_since"))
-    # usual unplug time of day as a circular mean, so 23:50 and 00:10 average to midnight
-    angle = F.pmod(F.unix_micros("end"), F.lit(DAY_US)) / F.lit(float(DAY_US)) * F.lit(2 * math.pi)
-    typical = past.groupBy("vehicle_id").agg(F.avg(F.sin(angle)).alias("_s"), F.avg(F.cos(angle)).alias("_c"))
-    mean_angle = F.pmod(F.atan2(F.col("_s"), F.col("_c")), F.lit(2 * math.pi))
-    typical = typical.select(
-        "vehicle_id",
-        F.when((F.col("_s") != 0) | (F.col("_c") != 0), (mean_angle / F.lit(2 * math.pi) * F.lit(DAY_US)).cast("long"))
-        .alias("typical_us"),
-    )
-    lengths = sessions.select((F.unix_micros("end") - F.unix_micros("start")).alias("len_us"))
-    median_len = lengths.agg(F.percentile_approx("len_us", 0.5, 1000).alias("median_len_us"))
-
-    in_force = _preferences_by_time(prefs.where(F.col("at") <= ref))
-    in_force = in_force.groupBy("serial_id").agg(last_value(F.struct("ready_time"), "at").alias("p")).select(
-        "serial_id", "p.ready_time"
-    )
-    owner = pairs.where(F.col("vehicle_id").isNotNull()).join(in_force, "serial_id").groupBy("vehicle_id").agg(
-        F.min(clock_micros(F.col("ready_time"))).alias("ready_us")
+        F.min("created_at").alias("start"), F.max("created_at").alias("end"), F.max(unplugged).alias("over_at")
     )
-    j = current.join(owner, "vehicle_id", "left").join(typical, "vehicle_id", "left").crossJoin(F.broadcast(median_len))
-    by_pref = next_clock_time(ref, F.col("ready_us"))
-    by_history = next_clock_time(ref, F.col("typical_us"))
-    by_global = F.timestamp_micros(F.unix_micros(ref) + F.coalesce(F.col("median_len_us"), F.lit(0)))
-    basis = F.when(F.col("ready_us").isNotNull(), F.lit("preference")).when(
-        F.col("typical_us").isNotNull(), F.lit("history")
-    ).otherwise(F.lit("global"))
-    predicted = F.when(F.col("ready_us").isNotNull(), by_pref).when(F.col("typical_us").isNotNull(), by_history).otherwise(by_global)
-    return j.select("vehicle_id", "plugged_since", predicted.alias("predicted_departure"), basis.alias("basis"))
+    readings = readings.select("vehicle_id", "run_id", "seq", "created_at").join(sessions, ["vehicle_id", "run_id"])
+    readings = readings.withColumns({
+        "hour": F.pmod(F.floor(F.unix_micros("created_at") / F.lit(3600 * MICROS)), F.lit(24)).cast("int"), "stage": _stage("created_at", "start"),
+    })
+    past = readings.where(F.col("over_at") < ts_literal(cutoff)).withColumn("left", F.unix_micros("end") - F.unix_micros("created_at"))
+    median = F.percentile_approx("left", 0.5, 10_000)
+    # at most 24 hours x 3 stages, their subtotals and one total
+    table = past.cube("hour", "stage").agg(F.count("*").alias("n"), median.alias("left"), F.grouping_id().alias("level"))
+    asked = readings.where(F.col("start") >= ts_literal(cutoff))
+    for level, keys in ((0, ["hour", "stage"]), (1, ["hour"])):
+        own = table.where(F.col("level") == level).where(F.col("n") >= least_readings).select(*keys, F.col("left").alias(f"left_{level}"))
+        asked = asked.join(F.broadcast(own), keys, "left")
+    total = table.where("level = 3").agg(F.max("left").alias("left_3"))
+    left = F.coalesce("left_0", "left_1", "left_3", F.lit(0))
+    departure = F.timestamp_micros(F.unix_micros("created_at") + left)
+    return asked.crossJoin(F.broadcast(total)).select("seq", "vehicle_id", "created_at", departure.alias("departure_at"))

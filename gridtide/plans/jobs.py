@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.aggregates import bool_mode, latest
+from gridtide.functions.timeblocks import ts_literal
 from gridtide.operators import liveness, logs, resample as rs
 from gridtide.plans import charging as ch
+from gridtide.plans import charging_behaviour as cb
+from gridtide.plans import dataset_control as dc
 from gridtide.plans import export as ex
 from gridtide.plans import reports as rp
 from gridtide.session import scratch_path, use_utc
 from gridtide.sources.csv import read_dataset_csv
+from gridtide.sources.schemas import CHARGING_DATASET
 from gridtide.sources.tables import Extract
 
 # Standard run parameters: reference date of the export and days of history before it.
@@ -422,7 +426,6 @@ def plugin_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
 def plugin_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Plug-in probability per vehicle and block of the last two days, from earlier readings."""
     from gridtide.plans import habits
-    from gridtide.functions.timeblocks import ts_literal
 
     x = _x(spark, root)
     aggs = {"is_plugged_in": bool_mode("is_plugged_in")}
@@ -443,13 +446,10 @@ def ready_time_adherence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def departure_time_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Expected unplug time of every vehicle plugged in at the reference date."""
+    """Expected unplug time at every reading of the sessions of the last two days, from earlier sessions."""
     from gridtide.plans import departures
 
-    x = _x(spark, root)
-    return departures.departure_forecast(
-        x.vehicle_event, ch.charger_vehicle_pairs(x.charger, x.vehicle), _prefs(x), REFERENCE_DATE
-    )
+    return departures.departure_forecast(_x(spark, root).vehicle_event, FORECAST_FROM, REFERENCE_DATE)
 
 
 def session_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -461,3 +461,46 @@ def charger_liveness(spark: SparkSession, root: str) -> DataFrame:
     """Which chargers are connected at the end of the window, from their last heartbeat."""
     x = _x(spark, root)
     return rp.charger_liveness(x.heartbeat, _window())
+
+
+# ---------------------------------------------------------------- charging behaviour
+
+
+def session_charger_match(spark: SparkSession, root: str) -> DataFrame:
+    """The charger connector that each plug-in session used, among those of the vehicle's account."""
+    x = _x(spark, root)
+    return cb.session_charger_match(rp.charge_sessions(x.vehicle_event), ch.charger_vehicle_pairs(x.charger, x.vehicle), x.evse_status)
+
+
+def charging_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Charging speed per vehicle and band of ten percent of battery level."""
+    return cb.charging_curve(cb.charging_steps(_x(spark, root).vehicle_event))
+
+
+def charging_load_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected number of charging vehicles per price area and block of the last two days, from the days before."""
+    ds = ch.charging_dataset(_sources(_x(spark, root)), FORECAST_FROM, HISTORY_DAYS - 2, ordered=False)
+    return cb.load_forecast(rp.charging_vehicles_by_area(ds), FORECAST_FROM, days=2)
+
+
+# ---------------------------------------------------------------- control of the dataset
+
+
+def charging_dataset_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the dataset that break its column dictionary, counted per rule and charger.
+
+    The dataset is written once below the checkpoint folder; the rejected rows go to a table beside it, with the
+    rules they break.
+    """
+    out = scratch_path(spark, "charging_dataset_checks")
+    ch.charging_dataset(_sources(_x(spark, root)), REFERENCE_DATE, HISTORY_DAYS, ordered=False).write.parquet(f"{out}/dataset")
+    ds = spark.read.schema(CHARGING_DATASET).parquet(f"{out}/dataset")
+    dc.rejected_rows(ds).write.parquet(f"{out}/rejected")
+    return dc.violations(ds)
+
+
+def charging_dataset_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What a rebuild one day later changes in the rows that were already published."""
+    src, day_before = _sources(_x(spark, root)), "2026-03-11T00:00:00"
+    builds = [ch.charging_dataset(src, reference, days, ordered=False) for reference, days in ((day_before, HISTORY_DAYS - 1), (REFERENCE_DATE, HISTORY_DAYS))]
+    return dc.revisions(*(b.where(F.col("time_block") < ts_literal(day_before)) for b in builds))

@@ -24,7 +24,7 @@ from gridtide.plans.charging import PLACEHOLDER_CHARGER, HistoryWindow
 DAY_SECONDS = 86_400
 
 
-def _norm_status(c: str) -> Column:
+def normalised_status(c: str) -> Column:
     """Status compared loosely: surrounding white space trimmed, lower case."""
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
@@ -205,7 +205,7 @@ def heartbeat_gap_quantiles(heartbeat: DataFrame, accuracy: int = 10_000) -> Dat
 # ---------------------------------------------------------------- statuses
 
 
-def _keyed_statuses(evse_status: DataFrame) -> DataFrame:
+def keyed_statuses(evse_status: DataFrame) -> DataFrame:
     s = once_per_seq(evse_status)
     return s.where(
         (F.col("charger_id") != PLACEHOLDER_CHARGER) & F.col("connector_id").isNotNull() & F.col("new_status").isNotNull()
@@ -217,7 +217,7 @@ def status_duration_daily(evse_status: DataFrame) -> DataFrame:
 
     The end is one global maximum (a one-row aggregate broadcast to every task).
     """
-    s = _keyed_statuses(evse_status)
+    s = keyed_statuses(evse_status)
     end = s.agg(F.max("updated_at").alias("_end"))
     s = s.crossJoin(F.broadcast(end))
     held = held_per_period(
@@ -231,7 +231,7 @@ def status_duration_daily(evse_status: DataFrame) -> DataFrame:
 
 def status_transitions(evse_status: DataFrame) -> DataFrame:
     """How often each normalised status follows another on the same connector."""
-    s = _keyed_statuses(evse_status).select("charger_id", "connector_id", "updated_at", "seq", _norm_status("new_status").alias("st"))
+    s = keyed_statuses(evse_status).select("charger_id", "connector_id", "updated_at", "seq", normalised_status("new_status").alias("st"))
     nb = neighbours(s, ["charger_id", "connector_id"], ["updated_at", "seq"], ["st"], time_bucket_id("updated_at"))
     moves = nb.where(F.col("prev_st").isNotNull() & (F.col("prev_st") != F.col("st")))
     return moves.groupBy(F.col("prev_st").alias("from_status"), F.col("st").alias("to_status")).agg(F.count(F.lit(1)).alias("n"))
@@ -239,8 +239,8 @@ def status_transitions(evse_status: DataFrame) -> DataFrame:
 
 def fault_episodes(evse_status: DataFrame) -> DataFrame:
     """Runs of fault notices per connector: start, the next other notice, notices in the run."""
-    s = _keyed_statuses(evse_status).select(
-        "charger_id", "connector_id", "updated_at", "seq", (_norm_status("new_status") == "faulted").alias("faulted")
+    s = keyed_statuses(evse_status).select(
+        "charger_id", "connector_id", "updated_at", "seq", (normalised_status("new_status") == "faulted").alias("faulted")
     )
     runs = label_runs(s, ["charger_id", "connector_id"], "updated_at", "seq", "faulted", ["updated_at"])
     ended = F.col("next_faulted").isNotNull() & ~F.col("next_faulted")
@@ -270,7 +270,7 @@ def charger_daily_summary(evse_status: DataFrame, heartbeat: DataFrame, window:
     """Status notices, fault notices and heartbeats per charger and UTC day in the window."""
     s = window.keep(evse_status, "updated_at").where(F.col("charger_id") != PLACEHOLDER_CHARGER)
     s = s.groupBy("charger_id", day_of("updated_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_status"), F.count_if(_norm_status("new_status") == "faulted").alias("n_faulted")
+        F.count(F.lit(1)).alias("n_status"), F.count_if(normalised_status("new_status") == "faulted").alias("n_faulted")
     )
     h = window.keep(heartbeat, "recorded_at").where(F.col("charger_id") != PLACEHOLDER_CHARGER)
     h = h.groupBy("charger_id", day_of("recorded_at").alias("day")).agg(F.count(F.lit(1)).alias("n_beats"))

@@ -50,11 +50,3 @@ def test_adherence_rules_on_extract(spark, sf001):
     assert bad.count() == 0
     sessions = jobs.charge_sessions(spark, sf001)
     assert df.select("vehicle_id", "first_seq").distinct().join(sessions, ["vehicle_id", "first_seq"], "left_anti").count() == 0
-
-
-def test_departure_forecast_rules(spark, sf001):
-    df = jobs.departure_time_forecast(spark, sf001)
-    ref = F.lit("2026-03-12 00:00:00").cast("timestamp")
-    assert df.where((F.col("predicted_departure") < ref) | ~F.col("basis").isin("preference", "history", "global")).count() == 0
-    assert df.where(F.col("plugged_since") > ref).count() == 0
-    assert df.select("vehicle_id").distinct().count() == df.count()
