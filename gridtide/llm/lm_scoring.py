@@ -21,7 +21,7 @@ from gridtide.llm.recurrent import END, HEAD, TAIL, WORDS, RecurrentModel, tail_
 from gridtide.llm.store import stored, stored_by
 from gridtide.llm.words import UPPER_TO_LOWER, distinct, spaced_word_hashes
 
-PASSES = 4
+PASSES = 1
 PIECES = 256
 SHARD_BYTES = 12 << 20
 

@@ -19,7 +19,8 @@ HEAD, TAIL = 32, 64
 SLOTS = WORDS // HEAD
 STATE = 24
 WINDOW = 32
-LANES = 64
+LANES = (8, 256)
+UPDATES = 200
 LONGEST = 1024
 END = b""
 
@@ -139,13 +140,14 @@ class RecurrentModel:
             out[part[real]] = self.log_probabilities(before[real], read[real])
         return out
 
-    def train(self, symbols: np.ndarray, sizes: np.ndarray, number: int = 0, passes: int = 1, rate: float = 0.01) -> None:
+    def train(self, symbols: np.ndarray, sizes: np.ndarray, number: int = 0, passes: int = 1, rate: float = 0.02) -> None:
         """Pass ``number`` of ``passes``: truncated backpropagation over windows of ``WINDOW`` steps, with Adam.
 
-        Texts of more than ``LONGEST`` tokens are cut for this, so that all lanes stay busy.
+        Texts of more than ``LONGEST`` tokens are cut for this, so that all lanes stay busy. As many lanes are read
+        side by side as leave about ``UPDATES`` steps to learn from, within the bounds of ``LANES``.
         """
         sizes = np.concatenate([np.diff(np.append(np.arange(0, n, LONGEST), n)) for n in sizes])
-        token, begins = aligned(sizes, LANES)
+        token, begins = aligned(sizes, min(max(int(sizes.sum()) // (UPDATES * WINDOW), LANES[0]), LANES[1]))
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
         windows = -(-len(token) // WINDOW)
