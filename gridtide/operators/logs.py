@@ -8,6 +8,9 @@ that carry the marker text.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -38,6 +41,16 @@ def marker_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.where(F.col(value_col).contains(PREFERENCE_MARKER))
 
 
+# Decimal digits of all scripts, and the ASCII digit that each stands for.
+_DIGITS = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.decimal(chr(c), None) is not None]
+_VALUES = "".join(str(unicodedata.decimal(d)) for d in _DIGITS)
+
+
+def to_number(digits: Column) -> Column:
+    """A text of digits in any script as an integer; null if it isn't one."""
+    return F.coalesce(digits.try_cast("int"), F.translate(digits, "".join(_DIGITS), _VALUES).try_cast("int"))
+
+
 def _extract(value: Column) -> dict[str, Column]:
     return {
         "ts_text": F.regexp_extract(value, PREFERENCE_PATTERN, 1),
@@ -55,7 +68,7 @@ def extract_fields(marked: DataFrame, value_col: str = "value", keep: tuple[str,
     """
     parts = _extract(F.col(value_col))
     out = marked.select(*keep, *[c.alias(n) for n, c in parts.items()])
-    return out.where(F.col("ts_text") != "").withColumn("target_soc", F.col("target_soc").try_cast("int"))
+    return out.where(F.col("ts_text") != "").withColumn("target_soc", to_number(F.col("target_soc")))
 
 
 def parse_stamp(ts_text: Column) -> Column:
@@ -108,7 +121,7 @@ def preference_events(
         "at",
         F.col("_serial_id").alias("serial_id"),
         F.col("_ready_time").alias("ready_time"),
-        F.col("_target_soc").try_cast("int").alias("target_soc"),
+        to_number(F.col("_target_soc")).alias("target_soc"),
     )
 
 

@@ -345,6 +345,20 @@ def charging_blocks(
     return _assemble(src, window, status_rule, connectivity_rule)[0]
 
 
+def filled_blocks(
+    src: Sources,
+    window: HistoryWindow,
+    status_rule: str = "frequent",
+    connectivity_rule: str = "edges",
+    backfill: bool = True,
+) -> DataFrame:
+    """The joined block table after ``fill_gaps``, with the joins computed once."""
+    joined, observed = _assemble(src, window, status_rule, connectivity_rule)
+    filled = fill_gaps(joined, backfill=backfill, connectivity_default=False)
+    conn = F.when(F.col("_any_observed"), F.coalesce(F.col("is_charger_connected"), F.lit(False)))
+    return filled.crossJoin(F.broadcast(observed)).withColumn("is_charger_connected", conn).drop("_any_observed")
+
+
 def charging_dataset(
     src: Sources,
     reference_date: datetime | str | None,
@@ -365,11 +379,7 @@ def charging_dataset(
     defaults after filling. With ``ordered`` rows are sorted by ``time_block``.
     """
     window = HistoryWindow.of(reference_date, history_days)
-    joined, observed = _assemble(src, window, status_rule, connectivity_rule)
-    filled = fill_gaps(joined, backfill=backfill, connectivity_default=False)
-    conn = F.when(F.col("_any_observed"), F.coalesce(F.col("is_charger_connected"), F.lit(False)))
-    filled = filled.crossJoin(F.broadcast(observed)).withColumn("is_charger_connected", conn).drop("_any_observed")
-    ds = output_projection(filled)
+    ds = output_projection(filled_blocks(src, window, status_rule, connectivity_rule, backfill))
     if defaults:
         ds = with_default_preferences(ds)
     return ds.orderBy("time_block") if ordered else ds

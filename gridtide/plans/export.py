@@ -101,15 +101,20 @@ def export_extract_csv(
     reference_date: datetime | str | None,
     history_days: int | None,
     single_file: bool = True,
+    logs: str | None = None,
 ) -> None:
-    """Check the arguments, then read the extract at ``root`` and export it as CSV."""
+    """Check the arguments, then read the extract at ``root`` and export it as CSV.
+
+    ``logs`` names a folder of gzip logs to take preferences from, in place of the extract's ``log_lines`` table.
+    """
     history_bounds(reference_date, history_days)
     from gridtide.session import use_utc
+    from gridtide.sources.logs import read_gzip_logs
     from gridtide.sources.tables import Extract
 
     use_utc(spark)
     x = Extract(spark, root)
-    src = ch.Sources(x.charger, x.vehicle, x.vehicle_event, x.evse_status, x.heartbeat, x.log_lines)
+    src = ch.Sources(x.charger, x.vehicle, x.vehicle_event, x.evse_status, x.heartbeat, read_gzip_logs(spark, logs) if logs else x.log_lines)
     export_csv(src, out_path, reference_date, history_days, single_file)
 
 
@@ -119,6 +124,7 @@ def main(argv: list[str] | None = None) -> None:
 
     parser = argparse.ArgumentParser(description="Export the 15-minute charging dataset as CSV.")
     parser.add_argument("--root", required=True, help="folder holding the input tables")
+    parser.add_argument("--logs", default=None, help="folder of finished gzip logs; the extract's log_lines table when omitted")
     parser.add_argument("--out", required=True, help="output folder of the CSV file")
     parser.add_argument("--history_days", type=int, default=None, help="days of history; all when omitted")
     parser.add_argument("--reference_date", default=None, help="ISO date-time (UTC); now when omitted")
@@ -127,7 +133,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("history_days must be a positive integer")
     reference = args.reference_date or datetime.now(timezone.utc)
     spark = SparkSession.builder.appName("charging-dataset-export").getOrCreate()
-    export_extract_csv(spark, args.root, args.out, reference, args.history_days)
+    export_extract_csv(spark, args.root, args.out, reference, args.history_days, logs=args.logs)
 
 
 if __name__ == "__main__":

@@ -7,7 +7,7 @@ regular export: a 10-day history ending at the reference date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.functions.aggregates import bool_mode, latest
@@ -87,14 +87,22 @@ def log_extract_fields(spark: SparkSession, root: str) -> DataFrame:
     return logs.extract_fields(logs.marker_lines(_readable_lines(_x(spark, root))))
 
 
-def preference_events(spark: SparkSession, root: str) -> DataFrame:
-    """Timed preferences per serial from the logs; unreadable stamps dropped."""
-    return _prefs(_x(spark, root))
+def preference_events(spark: SparkSession, root: str, rejects: Observation | None = None) -> DataFrame:
+    """Timed preferences per serial from the logs; unreadable stamps dropped.
+
+    The same pass counts rejected lines by reason. Pass an ``Observation`` to read the counts after the first
+    action; without one they are in the query's observed metrics as ``rejected_preferences``.
+    """
+    marked = logs.marker_lines(_readable_lines(_x(spark, root)))
+    return logs.preference_events(marked, observation=rejects or Observation("rejected_preferences"))
 
 
 def log_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Marker lines that yield no preference, with the reason."""
-    return logs.quarantined_lines(logs.marker_lines(_readable_lines(_x(spark, root))))
+    """Marker lines that yield no preference, with the reason, written to a table of their own and read back."""
+    found = logs.quarantined_lines(logs.marker_lines(_readable_lines(_x(spark, root))))
+    out = scratch_path(spark, "log_parse_quarantine")
+    found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 # ---------------------------------------------------------------- joins and resampling
@@ -236,7 +244,7 @@ def connectivity_left_join(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The joined block table after the connectivity default and both fills."""
-    filled = ch.fill_gaps(_joined(_x(spark, root)))
+    filled = ch.filled_blocks(_sources(_x(spark, root)), _window())
     first = ["time_block", "charger_id", "vehicle_id", "connector_id"]
     return filled.select(*first, *[c for c in filled.columns if c not in first])
 

@@ -1,4 +1,4 @@
-"""CSV export of the charging dataset: one header line, UTC timestamps, atomic replacement."""
+"""CSV export of the charging dataset: one header line, UTC timestamps, published in one step."""
 
 from __future__ import annotations
 
@@ -21,25 +21,39 @@ def _options() -> dict[str, str]:
     }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header to the folder ``path``, replacing it atomically.
+VERSION_PREFIX = "version="
 
-    The rows are written into a fresh sibling folder first and the old output is replaced only
-    after that write has fully succeeded, so a stopped run leaves the previous output intact and
-    readers never see a partial or mixed result. A previous output is moved aside to
-    ``<path>.retired-<id>`` (never deleted by this function). With ``single_file`` the rows go
-    through one task into one part file, preserving the frame's order; otherwise every task
-    writes its own part file (range-partitioned order is kept across part-file names).
+
+def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write ``df`` as CSV with a header, as a new version below the folder ``path``; returns the version's folder.
+
+    The rows go to a staging folder first. Renaming it to the next version number publishes them, and that is the only
+    step a reader can see: a run stopped at any moment leaves the last version whole and current. Earlier versions
+    stay until their owner removes them. With ``single_file`` the rows go through one task into one part file,
+    preserving the frame's order; otherwise every task writes its own part file (range-partitioned order is kept
+    across part-file names).
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    run = uuid.uuid4().hex[:12]
+    staging = f"{path.rstrip('/')}/_staging-{run}"
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**_options()).csv(staging)
-    if files.exists(spark, path):
-        files.rename(spark, path, f"{path.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}")
-    files.rename(spark, staging, path)
+    last = current_version(spark, path)
+    number = int(last.rsplit(VERSION_PREFIX, 1)[1].split("-")[0]) + 1 if last else 1
+    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{number:010d}-{run}"
+    files.rename(spark, staging, version)
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest published version below ``path``, or None."""
+    found = [n for n in files.list_names(spark, path) if n.startswith(VERSION_PREFIX)]
+    return f"{path.rstrip('/')}/{max(found)}" if found else None
 
 
 def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported charging dataset back with its declared schema."""
-    return spark.read.schema(CHARGING_DATASET).options(**_options()).csv(path)
+    """Read the current version of an exported charging dataset with its declared schema."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no exported dataset in {path}")
+    return spark.read.schema(CHARGING_DATASET).options(**_options()).csv(version)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.timeblocks import shift_seconds
 from gridtide.operators import liveness
-from gridtide.operators.logs import classify_marker_lines, finished_log_lines, marker_lines
+from gridtide.operators.logs import classify_marker_lines, finished_log_lines, marker_lines, to_number
 from gridtide.plans import charging as ch
 from gridtide.session import use_utc
 from gridtide.sources import schemas
@@ -121,7 +121,7 @@ def preference_events_stream(
     )
     prefs = d.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "at", F.col("_serial_id").alias("serial_id"), F.col("_ready_time").alias("ready_time"),
-        F.col("_target_soc").try_cast("int").alias("target_soc"),
+        to_number(F.col("_target_soc")).alias("target_soc"),
     )
     q = (
         prefs.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
 import pytest
 from helpers import spark_rows
 
+from gridtide.operators.logs import PREFERENCE_MARKER
 from gridtide.plans import charging as ch
 from gridtide.plans import export as ex
 from gridtide.plans import jobs
 from gridtide.sources import files
-from gridtide.sources.csv import read_dataset_csv
+from gridtide.sources.csv import current_version, read_dataset_csv, write_csv
+from gridtide.sources.schemas import CHARGING_DATASET
 
 
 def _sources(spark, root):
@@ -27,9 +30,6 @@ def _same(a, b):
 
 
 def test_csv_keeps_spaces_and_empty_texts(spark, tmp_path):
-    from gridtide.sources.csv import write_csv
-    from gridtide.sources.schemas import CHARGING_DATASET
-
     rows = [tuple(s if f.name == "status" else None for f in CHARGING_DATASET) for s in ("Charging ", " a", "", None, 'x"y,', "\\")]
     write_csv(spark.createDataFrame(rows, CHARGING_DATASET), str(tmp_path / "out"))
     assert sorted(map(repr, (r["status"] for r in read_dataset_csv(spark, str(tmp_path / "out")).collect()))) == sorted(repr(r[CHARGING_DATASET.fieldNames().index("status")]) for r in rows)
@@ -47,21 +47,48 @@ def test_csv_round_trip_and_order(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "dataset")
     src = _sources(spark, sf0001)
     ex.export_csv(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS)
-    parts = [n for n in os.listdir(out) if n.startswith("part-")]
+    version = current_version(spark, out)
+    parts = [n for n in os.listdir(version) if n.startswith("part-")]
     assert len(parts) == 1
-    with open(os.path.join(out, parts[0])) as fh:
+    with open(os.path.join(version, parts[0])) as fh:
         header = fh.readline().strip().split(",")
         blocks = [line.split(",", 1)[0] for line in fh]
     assert header == ch.DATASET_COLUMNS
     assert blocks == sorted(blocks)
     back = read_dataset_csv(spark, out)
     _same(back, ch.charging_dataset(src, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS))
-    # a rerun replaces the output whole
-    ex.export_csv(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS)
-    assert len([n for n in os.listdir(out) if n.startswith("part-")]) == 1
-    siblings = os.listdir(os.path.dirname(out))
-    assert not [n for n in siblings if ".staging-" in n]
-    assert len([n for n in siblings if ".retired-" in n]) == 1
+
+
+def test_a_stopped_export_leaves_the_last_version(spark, tmp_path, monkeypatch):
+    def rows(status):
+        return spark.createDataFrame([tuple(status if f.name == "status" else None for f in CHARGING_DATASET)] * 2, CHARGING_DATASET)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def seen():
+        return [r["status"] for r in read_dataset_csv(spark, str(tmp_path)).collect()]
+
+    for status in ("first", "second"):
+        write_csv(rows(status), str(tmp_path))
+        assert seen() == [status] * 2
+    with monkeypatch.context() as m:
+        m.setattr(files, "rename", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write_csv(rows("third"), str(tmp_path))
+    assert seen() == ["second"] * 2
+    write_csv(rows("fourth"), str(tmp_path))
+    assert seen() == ["fourth"] * 2
+
+
+def test_export_takes_preferences_from_a_log_folder(spark, sf0001, tmp_path):
+    (tmp_path / "logs").mkdir()
+    serials = [r[0] for r in jobs.charger_vehicle_pairs(spark, sf0001).where("serial_id IS NOT NULL AND vehicle_id IS NOT NULL").select("serial_id").distinct().collect()]
+    with gzip.open(tmp_path / "logs" / "a.log.gz", "wt") as fh:  # made-up preferences
+        fh.writelines(f"[01.03.2026 09:20:00] chid: {s} {PREFERENCE_MARKER} (eco) 4:56 int32=77\n" for s in serials)
+    ex.export_extract_csv(spark, sf0001, str(tmp_path / "out"), jobs.REFERENCE_DATE, 2, logs=str(tmp_path / "logs"))
+    got = {tuple(r) for r in read_dataset_csv(spark, str(tmp_path / "out")).select("ready_time", "target_soc_min").distinct().collect()}
+    assert ("4:56", 77) in got and got <= {("4:56", 77), (None, None)}
 
 
 def test_csv_rejects_bad_history_before_reading(spark):

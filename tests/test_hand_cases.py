@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import at, beats_every, frame, log_frame, sources
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gridtide.operators import liveness, logs
@@ -131,6 +132,17 @@ def test_log_lines(spark):
     assert _rows(q, "line_no", "reason") == [(4, "bad_timestamp"), (5, "bad_timestamp"), (6, "no_match")]
 
 
+def test_rejected_lines_are_counted_and_digits_of_any_script_read(spark):
+    lines = [
+        f"[01.02.2025 03:04:05] chid: SN1 {MARKER} (eco) 6:00 int32=٨٠",
+        f"[31.02.2025 03:04:05] chid: SN1 {MARKER} (eco) 6:00 int32=80", f"{MARKER}", f"again {MARKER}",
+    ]
+    rejects = Observation("rejects")
+    prefs = logs.preference_events(logs.marker_lines(log_frame(spark, lines)), observation=rejects)
+    assert [r["target_soc"] for r in prefs.collect()] == [80]
+    assert rejects.get == {"no_match": 2, "bad_timestamp": 1, "parsed": 1}
+
+
 def test_logs_outside_the_folder_are_not_read(spark):
     line = f"[01.02.2025 03:04:05] chid: SN1 {MARKER} (eco) 6:00 int32=80"
     rows = [(line, "a.log.gz", 1), (line, "archive/a.log.gz", 1), (line, "b.log", 1), (line, "_x.gz", 1)]

@@ -101,6 +101,12 @@ def test_blocks_beside_preferences_by_loop(spark, sf0001):
     assert sorted(micros(jobs.schedule_outer_join(spark, sf0001)), key=str) == sorted(want, key=str)
 
 
+def test_filled_blocks_equal_the_fills_of_the_joined_table(spark, sf0001):
+    want = ch.fill_gaps(jobs.connectivity_left_join(spark, sf0001))
+    got = jobs.fill_gaps(spark, sf0001)
+    assert sorted(micros(got), key=str) == sorted(micros(want, *got.columns), key=str)
+
+
 def test_vehicles_by_area_by_loop(spark, sf0001):
     groups = defaultdict(lambda: (set(), set(), set()))
     for area, t, vehicle, plugged, charging in micros(jobs.charging_dataset(spark, sf0001), "price_area", "time_block", "vehicle_id", "is_plugged_in", "is_charging"):
