@@ -8,7 +8,7 @@ so a charger that beats far more often than the others does not end up in a sing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.timeblocks import BLOCK_SECONDS, MICROS, block_start, interval_seconds, shift_seconds
@@ -82,6 +82,26 @@ def heartbeat_runs(
     )
 
 
+def merge_runs(runs: DataFrame, key: str = "charger_id", timeout: int = TIMEOUT_SECONDS) -> DataFrame:
+    """``(key, run_start, run_end)`` of all beats together, from the runs of parts of them.
+
+    Runs that overlap, or lie at most the timeout apart, become one. The parts may interleave in time.
+    """
+    order = Window.partitionBy(key).orderBy("run_start", "run_end")
+    reached = F.max("run_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reached.isNull() | (F.unix_micros("run_start") - F.unix_micros(reached) > timeout * MICROS)
+    begun = runs.withColumn("_begun", F.when(apart, F.col("run_start")))
+    begun = begun.withColumn("_begun", F.max("_begun").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return begun.groupBy(key, F.col("_begun").alias("run_start")).agg(F.max("run_end").alias("run_end"))
+
+
+def run_edges(runs: DataFrame, key: str = "charger_id", timeout: int = TIMEOUT_SECONDS) -> DataFrame:
+    """The edges of ``connectivity_edges``, from whole runs."""
+    on = F.struct(F.col("run_start").alias("at"), F.lit(True).alias("is_charger_connected"))
+    off = F.struct(shift_seconds("run_end", timeout).alias("at"), F.lit(False).alias("is_charger_connected"))
+    return runs.select(key, F.inline(F.array(on, off))).select("at", key, "is_charger_connected")
+
+
 def charger_outages(
     beats: DataFrame,
     key: str = "charger_id",

@@ -144,10 +144,13 @@ def vehicle_blocks(events: DataFrame, pairs: DataFrame) -> DataFrame:
     hint the planner's size estimate for the pairs join (a product of both dimension sizes)
     can make it broadcast the block side instead.
     """
-    blocks = vehicle_state_blocks(events)
+    return paired_blocks(vehicle_state_blocks(events), pairs)
+
+
+def paired_blocks(states: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each vehicle's block states once per charger paired with it, with the pair's columns."""
     paired_pairs = pairs.where(F.col("vehicle_id").isNotNull()).hint("shuffle_hash")
-    paired = blocks.join(paired_pairs, "vehicle_id", "inner")
-    return paired.select(*VEHICLE_BLOCK_COLUMNS)
+    return states.join(paired_pairs, "vehicle_id", "inner").select(*VEHICLE_BLOCK_COLUMNS)
 
 
 def preference_block_values(prefs: DataFrame) -> DataFrame:
@@ -222,8 +225,7 @@ def fill_gaps(joined: DataFrame, backfill: bool = True, connectivity_default: bo
     The default rule needs one fact about the whole table. Once it applies no connectivity null
     is left to fill, so the final column is ``coalesce(joined value, false)`` when any value
     exists and null otherwise. With ``connectivity_default=False`` the column is returned
-    unfilled, as joined, so a caller holding only part of the table (an incremental build) can
-    apply the rule later with ``apply_connectivity_default``.
+    unfilled, as joined, for a caller that knows this fact already.
     """
     keys = ["charger_id", "vehicle_id"]
     cols = [c for c in joined.columns if c not in ("time_block", *keys)]
@@ -239,11 +241,6 @@ def fill_gaps(joined: DataFrame, backfill: bool = True, connectivity_default: bo
     return d.drop("_conn_order")
 
 
-def apply_connectivity_default(ds: DataFrame) -> DataFrame:
-    """The connectivity rule of ``fill_gaps`` applied to a whole table of unfilled values."""
-    return fill_if_observed(ds, "is_charger_connected")
-
-
 def output_projection(filled: DataFrame) -> DataFrame:
     """The 17 exported columns in their fixed order; the target is copied to min and max."""
     return filled.withColumn("target_soc_min", F.col("target_soc")).withColumn(
@@ -264,19 +261,14 @@ def with_default_preferences(ds: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The six inputs of one build. ``log_lines`` holds ``(file_name, line_no, value)``.
-
-    ``preferences`` may carry already parsed preference events instead (then ``log_lines`` is not
-    read), e.g. when they were parsed incrementally as log files arrived.
-    """
+    """The six inputs of one build. ``log_lines`` holds ``(file_name, line_no, value)``."""
 
     charger: DataFrame
     vehicle: DataFrame
     vehicle_event: DataFrame
     evse_status: DataFrame
     heartbeat: DataFrame
-    log_lines: DataFrame | None
-    preferences: DataFrame | None = None
+    log_lines: DataFrame
 
 
 def parsed_preferences(log_lines: DataFrame) -> DataFrame:
@@ -284,26 +276,42 @@ def parsed_preferences(log_lines: DataFrame) -> DataFrame:
     return preference_events(marker_lines(finished_log_lines(log_lines)))
 
 
-def _assemble(
-    src: Sources,
-    window: HistoryWindow,
-    status_rule: str = "frequent",
-    connectivity_rule: str = "edges",
+def join_blocks(
+    pairs: DataFrame, states: DataFrame, occupied: DataFrame, prefs: DataFrame, sblocks: DataFrame, cblocks: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The joined block table before filling, and a one-row ``_any_observed`` flag.
 
+    ``states`` are the vehicles' states on the full grid, ``occupied`` has at least each vehicle's first and last block.
+
     The flag says whether any joined row carries connectivity. Vehicle grids and connectivity
     grids are contiguous per key, so that holds exactly when some pair's vehicle block range
     overlaps its charger's connectivity block range; it is computed from per-key minima and
     maxima instead of a second pass over the joined table.
     """
+    with_prefs = schedule_asof_join(paired_blocks(states, pairs), prefs)
+    joined = connectivity_left_join(status_left_join(with_prefs, sblocks), cblocks)
+
+    v_range = occupied.groupBy("vehicle_id").agg(F.min("time_block").alias("v_lo"), F.max("time_block").alias("v_hi"))
+    c_range = cblocks.groupBy("charger_id").agg(F.min("time_block").alias("c_lo"), F.max("time_block").alias("c_hi"))
+    ranges = (
+        pairs.where(F.col("vehicle_id").isNotNull()).select("charger_id", "vehicle_id")
+        .join(v_range, "vehicle_id").join(c_range, "charger_id")
+    )
+    overlap = F.greatest("v_lo", "c_lo") <= F.least("v_hi", "c_hi")
+    observed = ranges.agg(F.coalesce(F.max(overlap), F.lit(False)).alias("_any_observed"))
+    return joined, observed
+
+
+def _assemble(
+    src: Sources,
+    window: HistoryWindow,
+    status_rule: str = "frequent",
+    connectivity_rule: str = "edges",
+) -> tuple[DataFrame, DataFrame]:
+    """The series of ``src`` resampled and joined, see ``join_blocks``."""
     pairs = charger_vehicle_pairs(src.charger, src.vehicle)
     events = window.keep(src.vehicle_event, "created_at")
-    vblocks = vehicle_blocks(events, pairs)
-
-    parsed = src.preferences if src.preferences is not None else parsed_preferences(src.log_lines)
-    prefs = preference_block_values(parsed)
-    with_prefs = schedule_asof_join(vblocks, prefs)
+    prefs = preference_block_values(parsed_preferences(src.log_lines))
 
     statuses = status_events(src.evse_status, window)
     if status_rule == "frequent":
@@ -321,28 +329,8 @@ def _assemble(
     else:
         raise ValueError(f"unknown connectivity rule {connectivity_rule!r}")
 
-    joined = connectivity_left_join(status_left_join(with_prefs, sblocks), cblocks)
-
     occupied = vehicle_state_blocks(events, densify=False, fill=False)
-    v_range = occupied.groupBy("vehicle_id").agg(F.min("time_block").alias("v_lo"), F.max("time_block").alias("v_hi"))
-    c_range = cblocks.groupBy("charger_id").agg(F.min("time_block").alias("c_lo"), F.max("time_block").alias("c_hi"))
-    ranges = (
-        pairs.where(F.col("vehicle_id").isNotNull()).select("charger_id", "vehicle_id")
-        .join(v_range, "vehicle_id").join(c_range, "charger_id")
-    )
-    overlap = F.greatest("v_lo", "c_lo") <= F.least("v_hi", "c_hi")
-    observed = ranges.agg(F.coalesce(F.max(overlap), F.lit(False)).alias("_any_observed"))
-    return joined, observed
-
-
-def charging_blocks(
-    src: Sources,
-    window: HistoryWindow,
-    status_rule: str = "frequent",
-    connectivity_rule: str = "edges",
-) -> DataFrame:
-    """The joined block table before filling (vehicle blocks, preferences, status, connectivity)."""
-    return _assemble(src, window, status_rule, connectivity_rule)[0]
+    return join_blocks(pairs, vehicle_state_blocks(events), occupied, prefs, sblocks, cblocks)
 
 
 def filled_blocks(
@@ -353,7 +341,11 @@ def filled_blocks(
     backfill: bool = True,
 ) -> DataFrame:
     """The joined block table after ``fill_gaps``, with the joins computed once."""
-    joined, observed = _assemble(src, window, status_rule, connectivity_rule)
+    return fill_joined(*_assemble(src, window, status_rule, connectivity_rule), backfill)
+
+
+def fill_joined(joined: DataFrame, observed: DataFrame, backfill: bool = True) -> DataFrame:
+    """``fill_gaps`` for the result of ``join_blocks``, which already knows whether any connectivity exists."""
     filled = fill_gaps(joined, backfill=backfill, connectivity_default=False)
     conn = F.when(F.col("_any_observed"), F.coalesce(F.col("is_charger_connected"), F.lit(False)))
     return filled.crossJoin(F.broadcast(observed)).withColumn("is_charger_connected", conn).drop("_any_observed")

@@ -35,6 +35,19 @@ def overlaps(left: DataFrame, right: DataFrame, keys: list[str], width_seconds:
     return sliced.join(other, [*keys, "_slice"]).withColumn("overlap_us", until - since).where("overlap_us > 0").drop("_slice")
 
 
+def connector_intervals(evse_status: DataFrame, statuses: list[str]) -> DataFrame:
+    """When each connector had one of ``statuses`` (lower case): ``charger_id``, ``connector_id``, ``held_from``, ``held_to``.
+
+    A status holds until the connector's next notice, the last one until the newest notice of all. Notices about
+    the whole charger are left out.
+    """
+    notices = keyed_statuses(evse_status)
+    notices = notices.crossJoin(F.broadcast(notices.agg(F.max("updated_at").alias("_end"))))
+    notices = notices.where(F.col("connector_id") != WHOLE_CHARGER)
+    held = held_intervals(notices, ["charger_id", "connector_id"], "updated_at", "seq", "new_status", F.col("_end"), carry=["_end"])
+    return held.where(normalised_status("new_status").isin(statuses)).drop("new_status")
+
+
 def session_charger_match(sessions: DataFrame, pairs: DataFrame, evse_status: DataFrame) -> DataFrame:
     """The connector that was occupied longest during each session, among the chargers paired with its vehicle.
 
@@ -42,11 +55,7 @@ def session_charger_match(sessions: DataFrame, pairs: DataFrame, evse_status: Da
     connector; without any occupied one both are null and ``occupied_s`` is 0. Statuses hold until the connector's
     next notice, the last one until the newest notice of all.
     """
-    notices = keyed_statuses(evse_status)
-    notices = notices.crossJoin(F.broadcast(notices.agg(F.max("updated_at").alias("_end"))))
-    notices = notices.where(F.col("connector_id") != WHOLE_CHARGER)
-    held = held_intervals(notices, ["charger_id", "connector_id"], "updated_at", "seq", "new_status", F.col("_end"), carry=["_end"])
-    occupied = held.where(normalised_status("new_status").isin(OCCUPIED)).select(
+    occupied = connector_intervals(evse_status, OCCUPIED).select(
         "charger_id", "connector_id", F.col("held_from").alias("right_from"), F.col("held_to").alias("right_to")
     )
     chargers = pairs.where("vehicle_id IS NOT NULL").select("vehicle_id", "charger_id").distinct()

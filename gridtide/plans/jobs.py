@@ -17,6 +17,7 @@ from gridtide.plans import charging as ch
 from gridtide.plans import charging_behaviour as cb
 from gridtide.plans import dataset_control as dc
 from gridtide.plans import export as ex
+from gridtide.plans import grid_planning as gp
 from gridtide.plans import reports as rp
 from gridtide.session import scratch_path, use_utc
 from gridtide.sources.csv import read_dataset_csv
@@ -491,6 +492,26 @@ def charging_load_forecast(spark: SparkSession, root: str) -> DataFrame:
     return cb.load_forecast(rp.charging_vehicles_by_area(ds), FORECAST_FROM, days=2)
 
 
+# ---------------------------------------------------------------- grid planning
+
+
+def charging_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Most connectors charging at one moment, per grid area and day."""
+    x = _x(spark, root)
+    return gp.charging_peaks(x.evse_status, x.charger)
+
+
+def grid_area_load(spark: SparkSession, root: str) -> DataFrame:
+    """Energy charged per grid area and 15-minute block."""
+    x = _x(spark, root)
+    return gp.grid_area_load(x.vehicle_event, session_charger_match(spark, root), x.charger)
+
+
+def charging_slack(spark: SparkSession, root: str) -> DataFrame:
+    """How long each plug-in session could have waited before charging and still been ready in time."""
+    return gp.charging_slack(rp.charge_sessions(_x(spark, root).vehicle_event), ready_time_adherence(spark, root), charging_curve(spark, root))
+
+
 # ---------------------------------------------------------------- control of the dataset
 
 

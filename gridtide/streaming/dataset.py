@@ -1,144 +1,65 @@
 """Keep the charging dataset current while readings, notices, heartbeats and log files arrive.
 
-Rows of a (charger, vehicle) pair depend only on that vehicle's readings, that charger's
-statuses and heartbeats and the preferences of its serial, except for one fact about the whole
-table (whether any connectivity exists). So every micro-batch, of any of the four sources:
-
-1. lands its rows once under ``_rows/<source>/batch_id=<id>/attempt=<uuid>``, laid out by a
-   hash of the source's key (log lines land already parsed into preference events);
-2. finds the pairs it touches (by vehicle, charger or serial);
-3. rebuilds those pairs from every landed row of their vehicles, chargers and serials (reading
-   only the key-hash buckets that hold them), with the connectivity column left as joined;
-4. publishes them under ``_results/version=<v>`` with the touched pairs under
-   ``_touched/version=<v>``; versions increase across sources and restarts.
-
-``dataset_result`` takes each pair's latest version and applies the connectivity rule over the
-whole published table, which gives exactly the rows of the batch build over everything landed.
+Each source is a stream of its own that stores partial aggregates per block (``partials.py``). The dataset
+is built from the merged blocks when it is read, so new rows cost the same at any time, and the rows equal
+those of a batch build over everything that has arrived.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtide.operators.logs import finished_log_lines, marker_lines, preference_events
+from gridtide.operators.liveness import run_edges
 from gridtide.plans import charging as ch
 from gridtide.session import use_utc
-from gridtide.sources import files, schemas
-from gridtide.streaming.keyed import key_bucket, land_batch, landed_rows, next_version, publish
-
-SOURCES = ("vehicle_event", "evse_status", "heartbeat", "log_lines")
-PREFERENCES_DDL = "file_name string, line_no int, at timestamp, serial_id string, ready_time string, target_soc int"
-
-
-SOURCE_KEYS = {"vehicle_event": "vehicle_id", "evse_status": "charger_id", "heartbeat": "charger_id", "log_lines": "serial_id"}
-
+from gridtide.sources import schemas
+from gridtide.streaming import state
+from gridtide.streaming.partials import Partials, compact, merged_partials, run_stream
 
-def _landed(spark: SparkSession, base: str, source: str, schema, wanted: DataFrame) -> DataFrame:
-    """Landed rows of ``source`` whose key is in ``wanted`` (one column named like the key).
+KINDS: dict[str, Partials] = {
+    "vehicle_event": state.READINGS, "evse_status": state.STATUSES, "heartbeat": state.HEARTBEAT_RUNS, "log_lines": state.PREFERENCES,
+}
 
-    Only the key-hash buckets of the wanted keys are read (at most KEY_BUCKETS small integers
-    are collected to pick them).
-    """
-    key = SOURCE_KEYS[source]
-    buckets = sorted({r[0] for r in wanted.select(key_bucket([key])).distinct().collect()})
-    rows = landed_rows(spark, base, f"_rows/{source}", schema, buckets)
-    return rows.join(wanted, key, "left_semi")
-
-
-def _batch(
-    spark: SparkSession, source: str, batch: DataFrame, batch_id: int, base: str,
-    charger: DataFrame, vehicle: DataFrame, window: ch.HistoryWindow,
-) -> None:
-    pairs = ch.charger_vehicle_pairs(charger, vehicle).where(F.col("vehicle_id").isNotNull())
-    if source == "log_lines":
-        batch = preference_events(marker_lines(finished_log_lines(batch)))
-    key = SOURCE_KEYS[source]
-    landed = land_batch(spark, batch, base, f"_rows/{source}", batch_id, [key])
-    hit = landed.select(key).where(F.col(key).isNotNull()).distinct()
-    touched = pairs.join(hit, key, "left_semi").select("charger_id", "vehicle_id")
-    version = next_version(spark, base)
-    touched_path = f"{base}/_pending/version={version}"
-    touched.write.mode("errorifexists").parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
 
-    scope = pairs.join(touched, ["charger_id", "vehicle_id"], "left_semi")
-    chargers = charger.join(scope.select(F.col("charger_id").alias("id")).distinct(), "id", "left_semi")
-    vehicles = vehicle.join(scope.select(F.col("vehicle_id").alias("id")).distinct(), "id", "left_semi")
-    serials = scope.select("serial_id").where(F.col("serial_id").isNotNull()).distinct()
-    scope_vehicles = scope.select("vehicle_id").distinct()
-    scope_chargers = scope.select("charger_id").distinct()
-    src = ch.Sources(
-        chargers,
-        vehicles,
-        _landed(spark, base, "vehicle_event", schemas.VEHICLE_EVENT, scope_vehicles),
-        _landed(spark, base, "evse_status", schemas.EVSE_STATUS, scope_chargers),
-        _landed(spark, base, "heartbeat", schemas.HEARTBEAT, scope_chargers),
-        None,
-        _landed(spark, base, "log_lines", PREFERENCES_DDL, serials),
-    )
-    joined = ch.charging_blocks(src, window)
-    rows = ch.output_projection(ch.fill_gaps(joined, connectivity_default=False))
-    rows = rows.join(touched, ["charger_id", "vehicle_id"], "left_semi")
-    rows.write.mode("errorifexists").parquet(f"{base}/_results/version={version}")
-    publish(spark, base, version)
+def _prepare(source: str, window: ch.HistoryWindow) -> Callable[[DataFrame], DataFrame]:
+    return {
+        "vehicle_event": lambda rows: window.keep(rows, "created_at"),
+        "evse_status": lambda rows: ch.status_events(rows, window),
+        "heartbeat": lambda rows: ch.real_heartbeats(rows, window),
+        "log_lines": ch.parsed_preferences,
+    }[source]
 
 
 def run_dataset_stream(
-    spark: SparkSession,
-    landings: dict[str, str],
-    charger: DataFrame,
-    vehicle: DataFrame,
-    out_dir: str,
-    checkpoint_root: str,
-    reference_date: datetime | str | None,
-    history_days: int | None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landings: dict[str, str], out_dir: str, checkpoint_root: str, reference_date: datetime | str | None, history_days: int | None
 ) -> None:
-    """Process everything available in each source's landing folder, then stop (resumable).
+    """Take in everything that has arrived in each source's landing folder, then stop; the next run goes on from there.
 
-    ``landings`` maps source names (``vehicle_event``, ``evse_status``, ``heartbeat``,
-    ``log_lines``) to folders of arrival files; each source keeps its own checkpoint. Every
-    micro-batch rebuilds the pairs it touches, so fewer, larger batches
-    (``max_files_per_trigger=None`` takes all available files) cost less in total.
+    ``landings`` maps source names (``vehicle_event``, ``evse_status``, ``heartbeat``, ``log_lines``) to folders of
+    arrival files. Each source keeps its own checkpoint, so they may also run as separate jobs.
     """
     use_utc(spark)
     window = ch.HistoryWindow.of(reference_date, history_days)
-    base = out_dir.rstrip("/")
-    readers = {
-        "vehicle_event": (schemas.VEHICLE_EVENT, lambda d: window.keep(d, "created_at")),
-        "evse_status": (schemas.EVSE_STATUS, lambda d: window.keep(d, "updated_at")),
-        "heartbeat": (schemas.HEARTBEAT, lambda d: window.keep(d, "recorded_at")),
-        "log_lines": (schemas.LOG_LINES, lambda d: d),
-    }
-    for source in SOURCES:
-        if source not in landings:
-            continue
-        schema, restrict = readers[source]
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = restrict(reader.parquet(landings[source]))
+    tables = {"vehicle_event": schemas.VEHICLE_EVENT, "evse_status": schemas.EVSE_STATUS, "heartbeat": schemas.HEARTBEAT, "log_lines": schemas.LOG_LINES}
+    for source, landing in landings.items():
+        rows = _prepare(source, window)(spark.readStream.schema(tables[source]).parquet(landing))
+        run_stream(rows, KINDS[source], f"{out_dir}/{source}", f"{checkpoint_root}/{source}")
 
-        def each(batch: DataFrame, batch_id: int, source: str = source) -> None:
-            _batch(spark, source, batch, batch_id, base, charger, vehicle, window)
 
-        q = (
-            stream.writeStream.foreachBatch(each)
-            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{source}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+def compact_dataset_state(spark: SparkSession, out_dir: str) -> None:
+    """Merge the stored partials of every source; run it now and then, between two runs of the stream."""
+    for source, kind in KINDS.items():
+        compact(spark, kind, f"{out_dir}/{source}")
 
 
-def dataset_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current dataset: each pair's latest rebuild, connectivity rule applied, by block."""
-    base = out_dir.rstrip("/")
-    if not files.exists(spark, f"{base}/_results"):
-        return spark.createDataFrame([], schemas.CHARGING_DATASET)
-    latest = spark.read.parquet(f"{base}/_touched").groupBy("charger_id", "vehicle_id").agg(F.max("version").alias("version"))
-    rows = spark.read.parquet(f"{base}/_results").join(latest, ["charger_id", "vehicle_id", "version"], "left_semi")
-    return ch.apply_connectivity_default(rows.select(*ch.DATASET_COLUMNS)).orderBy("time_block")
+def dataset_result(spark: SparkSession, out_dir: str, charger: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """The charging dataset of all rows so far, by block, for the chargers and vehicles as they are now."""
+    readings, statuses, runs, prefs = (merged_partials(spark, kind, f"{out_dir}/{source}") for source, kind in KINDS.items())
+    blocks = ch.join_blocks(
+        ch.charger_vehicle_pairs(charger, vehicle), state.vehicle_states(readings), readings, prefs.select("serial_id", "time_block", "ready_time", "target_soc"),
+        state.connector_statuses(statuses), ch.connectivity_blocks(run_edges(runs)),
+    )
+    return ch.output_projection(ch.fill_joined(*blocks)).orderBy("time_block")

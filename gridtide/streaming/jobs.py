@@ -15,12 +15,10 @@ from gridtide.operators import liveness
 from gridtide.operators.logs import classify_marker_lines, finished_log_lines, marker_lines, to_number
 from gridtide.plans import charging as ch
 from gridtide.session import use_utc
-from gridtide.sources import schemas
-from gridtide.streaming.keyed import current_result, run_keyed_stream
+from gridtide.sources import files, schemas
+from gridtide.streaming import state
+from gridtide.streaming.partials import merged_partials, run_stream
 
-EDGES = "at timestamp, charger_id bigint, is_charger_connected boolean"
-STATUS_BLOCKS = "charger_id bigint, connector_id int, time_block timestamp, status string"
-LIVENESS = "charger_id bigint, last_beat timestamp"
 PREFERENCES = "file_name string, line_no int, at timestamp, serial_id string, ready_time string, target_soc int"
 
 
@@ -29,73 +27,51 @@ def _read(spark: SparkSession, landing: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
 def connectivity_edges_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, window: ch.HistoryWindow
 ) -> None:
-    """Keep connect/disconnect edges current while heartbeats arrive (late rows included)."""
-    beats = ch.real_heartbeats(_read(spark, landing, schemas.HEARTBEAT), window)
-    run_keyed_stream(beats, out_dir, checkpoint, ["charger_id"], liveness.connectivity_edges)
+    """Take in heartbeats for connect and disconnect edges."""
+    run_stream(ch.real_heartbeats(_read(spark, landing, schemas.HEARTBEAT), window), state.HEARTBEAT_RUNS, out_dir, checkpoint)
 
 
 def connectivity_edges_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_result(spark, out_dir, ["charger_id"], _empty(spark, EDGES))
+    """The edges of all heartbeats so far; a late one that joins two runs removes the edges between them."""
+    return liveness.run_edges(merged_partials(spark, state.HEARTBEAT_RUNS, out_dir))
 
 
 def status_blocks_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, window: ch.HistoryWindow
 ) -> None:
-    """Keep each connector's block statuses current while notices arrive."""
-    notices = ch.status_events(_read(spark, landing, schemas.EVSE_STATUS), window).where(F.col("connector_id").isNotNull())
-    run_keyed_stream(notices, out_dir, checkpoint, ["charger_id", "connector_id"], ch.status_blocks)
+    """Take in status notices for each connector's block statuses."""
+    run_stream(ch.status_events(_read(spark, landing, schemas.EVSE_STATUS), window), state.STATUSES, out_dir, checkpoint)
 
 
 def status_blocks_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_result(spark, out_dir, ["charger_id", "connector_id"], _empty(spark, STATUS_BLOCKS))
+    """Each connector's most frequent status per block, from all notices so far."""
+    return state.connector_statuses(merged_partials(spark, state.STATUSES, out_dir))
 
 
-def vehicle_blocks_stream(
-    spark: SparkSession,
-    landing: str,
-    charger: DataFrame,
-    vehicle: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    window: ch.HistoryWindow,
-) -> None:
-    """Keep paired vehicle blocks current while readings arrive; chargers and vehicles are static."""
-    events = window.keep(_read(spark, landing, schemas.VEHICLE_EVENT), "created_at")
-    pairs = ch.charger_vehicle_pairs(charger, vehicle)
-    run_keyed_stream(events, out_dir, checkpoint, ["vehicle_id"], lambda ev: ch.vehicle_blocks(ev, pairs))
-
-
-def vehicle_blocks_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    empty = spark.createDataFrame([], "vehicle_id bigint").select(
-        F.lit(None).cast("timestamp").alias("time_block"), F.lit(None).cast("long").alias("charger_id"), "vehicle_id",
-        F.lit(None).cast("string").alias("serial_id"), F.lit(None).cast("string").alias("price_area"),
-        F.lit(None).cast("int").alias("grid_area"), F.lit(None).cast("double").alias("user_battery_kwh"),
-        F.lit(None).cast("double").alias("enode_battery_kwh"), F.lit(None).cast("int").alias("battery_level_pct"),
-        F.lit(None).cast("boolean").alias("is_plugged_in"), F.lit(None).cast("boolean").alias("is_charging"),
-        F.lit(None).cast("boolean").alias("is_fully_charged"),
-    )
-    return current_result(spark, out_dir, ["vehicle_id"], empty)
+def vehicle_blocks_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, window: ch.HistoryWindow) -> None:
+    """Take in vehicle readings for the block states of paired vehicles."""
+    run_stream(window.keep(_read(spark, landing, schemas.VEHICLE_EVENT), "created_at"), state.READINGS, out_dir, checkpoint)
+
+
+def vehicle_blocks_result(spark: SparkSession, out_dir: str, charger: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """Block states of all readings so far, for the chargers and vehicles as they are paired now."""
+    states = state.vehicle_states(merged_partials(spark, state.READINGS, out_dir))
+    return ch.paired_blocks(states, ch.charger_vehicle_pairs(charger, vehicle))
 
 
 def charger_liveness_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint: str, window: ch.HistoryWindow
 ) -> None:
-    """Keep each charger's latest heartbeat current while beats arrive."""
-    beats = ch.real_heartbeats(_read(spark, landing, schemas.HEARTBEAT), window)
-    latest = lambda b: b.groupBy("charger_id").agg(F.max("recorded_at").alias("last_beat"))
-    run_keyed_stream(beats, out_dir, checkpoint, ["charger_id"], latest)
+    """Take in heartbeats for each charger's latest one."""
+    run_stream(ch.real_heartbeats(_read(spark, landing, schemas.HEARTBEAT), window), state.LAST_BEATS, out_dir, checkpoint)
 
 
 def charger_liveness_result(spark: SparkSession, out_dir: str, timeout_seconds: int = liveness.TIMEOUT_SECONDS) -> DataFrame:
     """Connected when the charger's last beat is within the timeout of the newest beat seen."""
-    last = current_result(spark, out_dir, ["charger_id"], _empty(spark, LIVENESS))
+    last = merged_partials(spark, state.LAST_BEATS, out_dir)
     newest = last.agg(F.max("last_beat").alias("_t"))
     return last.crossJoin(F.broadcast(newest)).select(
         "charger_id", "last_beat", (F.col("last_beat") >= shift_seconds("_t", -timeout_seconds)).alias("is_connected")
@@ -132,8 +108,6 @@ def preference_events_stream(
 
 
 def preference_events_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    from gridtide.sources import files
-
     if not files.exists(spark, out_dir):
-        return _empty(spark, PREFERENCES)
+        return spark.createDataFrame([], PREFERENCES)
     return spark.read.schema(PREFERENCES).parquet(out_dir)

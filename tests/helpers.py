@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridtide.sources.tables import read_table
+
 TABLES = ["charger", "vehicle", "vehicle_event", "evse_status", "heartbeat", "log_lines"]
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -79,3 +81,23 @@ def assert_same_rows(df: DataFrame, root: str, sql: str, label: str = "") -> Non
             f"{label}: {len(srows)} spark rows vs {len(drows)} sql rows; "
             f"only in spark {extra}; only in sql {missing}"
         )
+
+
+def micros(df, *names):
+    """Rows as tuples, timestamps as microseconds."""
+    kinds = dict(df.dtypes)
+    return [tuple(r) for r in df.select(*[F.unix_micros(n) if kinds[n] == "timestamp" else F.col(n) for n in names or df.columns]).collect()]
+
+
+def sessions_by_loop(spark, root) -> dict:
+    """``(vehicle, first seq)`` to the readings of each session, as (time, seq, charging, level)."""
+    rows = set(micros(read_table(spark, root, "vehicle_event"), "vehicle_id", "created_at", "seq", "is_plugged_in", "is_charging", "battery_level_pct"))
+    out, now = {}, {}
+    for v, t, seq, plugged, charging, level in sorted((r for r in rows if r[3] is not None), key=lambda r: r[:3]):
+        if not plugged:
+            now.pop(v, None)
+            continue
+        if v not in now:
+            now[v] = out[v, seq] = []
+        now[v].append((t, seq, charging, level))
+    return out

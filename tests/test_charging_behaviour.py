@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 from builders import at, frame
+from helpers import micros, sessions_by_loop
 from pyspark.sql import functions as F
 
 from gridtide.functions.timeblocks import ts_literal
@@ -21,26 +22,6 @@ from gridtide.sources.tables import read_table
 HOUR = 3_600_000_000
 
 
-def micros(df, *names):
-    """Rows as tuples, timestamps as microseconds."""
-    kinds = dict(df.dtypes)
-    return [tuple(r) for r in df.select(*[F.unix_micros(n) if kinds[n] == "timestamp" else F.col(n) for n in names or df.columns]).collect()]
-
-
-def sessions_by_loop(spark, root) -> dict:
-    """``(vehicle, first seq)`` to the readings of each session, as (time, seq, charging, level)."""
-    rows = set(micros(read_table(spark, root, "vehicle_event"), "vehicle_id", "created_at", "seq", "is_plugged_in", "is_charging", "battery_level_pct"))
-    out, now = {}, {}
-    for v, t, seq, plugged, charging, level in sorted((r for r in rows if r[3] is not None), key=lambda r: r[:3]):
-        if not plugged:
-            now.pop(v, None)
-            continue
-        if v not in now:
-            now[v] = out[v, seq] = []
-        now[v].append((t, seq, charging, level))
-    return out
-
-
 def test_matches_by_loop(spark, sf0001):
     notices = defaultdict(set)
     every = set(micros(read_table(spark, sf0001, "evse_status"), "charger_id", "connector_id", "updated_at", "seq", "new_status"))

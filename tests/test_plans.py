@@ -15,10 +15,10 @@ PLANNED = [
     "active_entities", "battery_level_quantiles", "bucket_last", "bucket_mode", "charge_sessions", "charger_daily_summary",
     "charger_liveness", "charger_outages", "charger_status_snapshot", "charger_uptime_daily", "charger_vehicle_pairs",
     "charging_curve", "charging_dataset", "charging_dataset_all_history", "charging_dataset_no_backfill",
-    "charging_dataset_readme", "charging_dataset_revisions", "charging_load_forecast", "charging_vehicles_by_area",
+    "charging_dataset_readme", "charging_dataset_revisions", "charging_load_forecast", "charging_peaks", "charging_slack", "charging_vehicles_by_area",
     "connectivity_blocks", "connectivity_by_duration", "connectivity_edges", "connectivity_left_join", "default_preferences",
     "densify_grid", "departure_time_forecast", "distinct_vehicles_daily", "enrich_vehicle_events", "fault_episodes", "fill_gaps",
-    "grid_coverage", "gzip_log_scan", "heartbeat_gap_quantiles", "heartbeat_gaps", "heartbeat_neighbours",
+    "grid_area_load", "grid_coverage", "gzip_log_scan", "heartbeat_gap_quantiles", "heartbeat_gaps", "heartbeat_neighbours",
     "heartbeat_top_chargers", "history_window", "latest_preferences", "log_extract_fields", "log_file_stats",
     "log_marker_filter", "longest_status", "orphan_references", "plugin_forecast", "plugin_hour_profile", "preference_changes",
     "ready_time_adherence", "resample", "schedule_asof_join", "schedule_blocks", "schedule_outer_join", "session_charger_match",
