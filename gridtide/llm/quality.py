@@ -1,7 +1,7 @@
 """Select good documents by importance resampling.
 
-Two generative models of hashed n-grams are fitted to labelled texts: one to the target (good texts),
-one to all labelled texts, the raw mix. An n-gram counts once per document. A document's importance is
+Two generative models of hashed n-grams are counted: one on the target (texts labelled as good), one on the
+whole raw corpus. An n-gram counts once per document. A document's importance is
 the sum, over its n-grams, of the log ratio of the two models. Ratios that are weak or that chance could
 explain are taken as 0, so long documents gather no evidence from rare or ordinary words. Documents are then drawn without
 replacement in proportion to their importance, by Gumbel top-k.
@@ -27,10 +27,9 @@ from gridtide.llm.words import distinct, mix, spaced_word_hashes
 
 LABELLED_DOCS = 20_000
 BUCKETS = 1 << 20
-SMOOTHING = 0.5
+SMOOTHING = 0.02
 EVIDENCE = 8.0
 WEAK = 2.0
-SHARPNESS = 16.0
 _SHAPE = bytes(65 if 65 <= b < 91 else 97 if 97 <= b < 123 or b > 127 else 48 if 48 <= b < 58 else 32 if b in b" \t\n\r\v\f" else b for b in range(256))
 _PLAIN = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b > 127 else 32 for b in range(256))
 _REPEATS = np.array([1], np.int64)
@@ -48,17 +47,37 @@ def ngrams(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield distinct(np.concatenate(found))
 
 
-def log_ratios(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int) -> np.ndarray:
-    """Log ratio of each n-gram's frequency in good texts to that in all texts; 0 if chance explains it.
+def ngram_counts(docs: DataFrame) -> np.ndarray:
+    """How many documents hold each n-gram, by bucket, and in the last place how many there are."""
 
-    Chance is measured by the log likelihood gained when the n-gram gets its own share of good texts.
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(BUCKETS + 1, np.int64)
+        for batch in batches:
+            for found in ngrams(list(batch["text"])):
+                counts[found] += 1
+            counts[BUCKETS] += len(batch)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"bucket": used, "n": counts[used]})
+
+    summed = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(BUCKETS + 1, np.int64)
+    total[summed["bucket"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
+    return total
+
+
+def log_ratios(good: np.ndarray, bad: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log ratio of each n-gram's frequency in the target to that in the raw corpus; 0 if chance explains it.
+
+    Each argument is a result of ``ngram_counts``. Chance is measured on the labelled texts, by the log likelihood
+    gained when the n-gram gets its own share of good ones.
     """
-    n = good + bad
-    share = n_good / max(1, n_good + n_bad)
-    ratio = np.log((good + SMOOTHING) / (n * share + SMOOTHING))
-    own = np.clip(good / np.maximum(n, 1), 1e-9, 1 - 1e-9)
-    gain = good * np.log(own / share) + bad * np.log((1 - own) / (1 - share)) if 0 < share < 1 else np.zeros(len(n))
-    return np.where((gain < EVIDENCE) | (np.abs(ratio) < WEAK), 0, ratio).astype(np.float32)
+    if not (good[-1] and bad[-1]):
+        return np.zeros(len(good) - 1, np.float32)
+    share = good[-1] / (good[-1] + bad[-1])
+    own = np.clip(good / np.maximum(good + bad, 1), 1e-9, 1 - 1e-9)
+    gain = good * np.log(own / share) + bad * np.log((1 - own) / (1 - share))
+    ratio = np.log((good + SMOOTHING) / (raw * (good[-1] / raw[-1]) + SMOOTHING))
+    return np.where((gain < EVIDENCE) | (np.abs(ratio) < WEAK), 0, ratio)[:-1].astype(np.float32)
 
 
 @dataclass
@@ -81,22 +100,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = LABELLED_DOCS) -> Se
     labels = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").select("doc_id", "good").dropDuplicates(["doc_id"])
     known = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(labels, "doc_id", max_docs)), "doc_id")
     known = stored(known.dropDuplicates(["text"]), "labelled")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, BUCKETS + 1), np.int64)
-        for batch in batches:
-            for found, good in zip(ngrams(list(batch["text"])), batch["good"], strict=True):
-                counts[int(good), found] += 1
-                counts[int(good), BUCKETS] += 1
-        used = np.flatnonzero(counts.sum(axis=0))
-        yield pd.DataFrame({"bucket": used, "bad": counts[0, used], "good": counts[1, used]})
-
-    counted = known.mapInPandas(count, "bucket long, bad long, good long").groupBy("bucket").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
-    totals = np.zeros((2, BUCKETS + 1), np.int64)
-    totals[:, counted["bucket"].to_numpy(np.int64)] = counted[["bad", "good"]].to_numpy(np.int64).T
-    model = Selector(log_ratios(totals[1, :-1], totals[0, :-1], int(totals[1, -1]), int(totals[0, -1])), -np.inf)
-    if totals[:, -1].all():
-        seen = weigh(known, model).select("good", "importance").toPandas().sort_values("importance")
+    model = Selector(log_ratios(*(ngram_counts(texts) for texts in (known.where("good"), known.where("NOT good"), docs))), -np.inf)
+    seen = weigh(known, model).select("good", "importance").toPandas().sort_values("importance")
+    if seen["good"].nunique() == 2:
         lost, caught = ((seen["good"] == g).cumsum() / (seen["good"] == g).sum() for g in (True, False))
         gain = (caught - lost)[~seen["importance"].duplicated(keep="last")]  # equal texts can't be told apart
         if gain.max() > 0:
@@ -105,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = LABELLED_DOCS) -> Se
 
 
 def weigh(docs: DataFrame, model: Selector, seed: int = 17) -> DataFrame:
-    """Add ``importance`` (log weight) and ``draw`` (sharpened, with Gumbel noise) to ``docs``.
+    """Add ``importance`` (log weight) and ``draw`` (with Gumbel noise) to ``docs``.
 
     A null or empty text has no evidence against it: importance 0. Repeated rows are treated alike.
     """
@@ -116,7 +122,7 @@ def weigh(docs: DataFrame, model: Selector, seed: int = 17) -> DataFrame:
         return pd.Series([float(shared.value[found].sum()) for found in ngrams(list(texts))], dtype=float)
 
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    return docs.withColumn("importance", importance("text")).withColumn("draw", F.col("importance") * SHARPNESS - F.log(-F.log(uniform)))
+    return docs.withColumn("importance", importance("text")).withColumn("draw", F.col("importance") - F.log(-F.log(uniform)))
 
 
 def kth_largest(df: DataFrame, value: str, k: int) -> float:

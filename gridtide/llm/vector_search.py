@@ -18,11 +18,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtide.session import scratch_path
+
 QUERY_BYTES = 32 << 20
 WIDTHS = (16, 4)
 CANDIDATES = 2048
 PAIRS = 1 << 13
 HEAD_START = 1024
+MATCH = "query_id long, vec_id long, score long"
 
 
 def statistics(x: np.ndarray, width: int) -> np.ndarray:
@@ -107,23 +110,26 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, query_bytes:
     components of shorter vectors count as 0. Rows repeating an id count once each; repeated query ids
     are asked once.
 
-    Queries reach the tasks in blocks of at most ``query_bytes``; each block is one pass over the
-    vectors.
+    Queries reach the tasks in blocks of about ``query_bytes``, one after the other. Each block is one pass over the
+    vectors; its matches are written to the shared checkpoint folder and the block is let go, so memory
+    doesn't grow with the number of queries.
     """
     spark = vectors.sparkSession
     vectors = vectors.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector")
     queries = vectors.where(is_query).dropDuplicates(["id"])
     n, dims = queries.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     blocks = -(-n * max(dims, 1) * 8 // query_bytes) or 1
-    found = []
+    path = scratch_path(spark, "matches")
+    queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).write.partitionBy("block").parquet(f"{path}/queries")
+    queries = spark.read.schema("id long, vector array<long>, block long").parquet(f"{path}/queries")
     for b in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).orderBy("id").toPandas()
+        rows = queries.where(F.col("block") == b).orderBy("id").toPandas()
         asked = matrix(rows["vector"], max(dims, 1))
         block = spark.sparkContext.broadcast((rows["id"].to_numpy(np.int64), asked, head_start(asked, k)))
-        found.append(vectors.mapInPandas(lambda batches, block=block: scan(batches, *block.value, k), "query_id long, vec_id long, score long"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionAll(more)
+        found = vectors.mapInPandas(lambda batches, block=block: scan(batches, *block.value, k), MATCH)
+        found.write.mode("append").parquet(f"{path}/found")
+        block.destroy()
+    out = spark.read.schema(MATCH).parquet(f"{path}/found")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -221,6 +221,22 @@ def test_quality_selection_on_held_out_labels(spark):
     assert kept[True] > 0.97 and kept[False] < 0.05
 
 
+def test_selection_follows_the_weights(spark):
+    """Texts of equal weight are drawn equally often, lighter ones less often, as Gumbel top-k promises."""
+    import numpy as np
+
+    model = quality.Selector(np.zeros(quality.BUCKETS, np.float32), -1.0)
+    light, heavy = quality.ngrams(["light", "heavy"])
+    model.ratios[np.setdiff1d(light, heavy)[0]] = -2.0
+    docs = frame(spark, {i: "light" if i % 2 else "heavy" for i in range(20_000)})
+    draws = quality.weigh(docs, model).select("text", "importance", "draw").cache()
+    least = quality.threshold(draws, model)
+    rate = {r[0]: r[1] for r in draws.groupBy("text").agg(F.avg((F.col("draw") >= least).cast("double"))).collect()}
+    # drawn without replacement, a text of weight w is left out with probability exp(-w * t), for one t
+    assert np.log(1 - rate["heavy"]) / np.log(1 - rate["light"]) == pytest.approx(np.exp(2), rel=0.1)
+    assert rate["heavy"] + rate["light"] == pytest.approx(1, abs=1e-3)
+
+
 def test_quality_selection_of_odd_rows(spark):
     docs = frame(spark, [(1, None), (2, ""), (None, "a b"), (3, "ok"), (3, "ok")])
     labels = spark.createDataFrame([(1, True), (None, False), (3, None)], "doc_id long, good boolean")
