@@ -59,9 +59,14 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"bucket": used, "n": counts[used]})
 
-    summed = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({c: [batch[c].to_numpy(np.int64).tobytes()] for c in ("bucket", "n")})
+
+    summed = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     total = np.zeros(BUCKETS + 1, np.int64)
-    total[summed["bucket"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
+    for row in summed.mapInPandas(pack, "bucket binary, n binary").toLocalIterator():
+        total[np.frombuffer(row["bucket"], np.int64)] = np.frombuffer(row["n"], np.int64)
     return total
 
 
