@@ -65,7 +65,7 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 
     summed = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     total = np.zeros(BUCKETS + 1, np.int64)
-    for row in summed.mapInPandas(pack, "bucket binary, n binary").toLocalIterator():
+    for row in summed.mapInPandas(pack, "bucket binary, n binary").collect():
         total[np.frombuffer(row["bucket"], np.int64)] = np.frombuffer(row["n"], np.int64)
     return total
 
