@@ -3,10 +3,12 @@
 For a segment of w components, the inner product of x and y is at most
 ``w * mean(x) * mean(y) + dev(x) * dev(y)``, where dev is the norm of the segment around its mean
 (equally, this bounds their distance from below). Coarse segments are tried first, finer ones on what
-is left, and the exact product is computed for the survivors only.
+is left, and the exact product is computed for the survivors only. Where coarse segments leave many pairs,
+one matrix product is cheaper than finer segments.
 
 Every task holds one block of queries at a time and scans its share of the vectors once per block,
-keeping the best k per query.
+keeping the best k per query. Within a block, bounds are taken for a few thousand queries and vectors at
+once, so that their memory doesn't depend on the size of the block.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from gridtide.session import scratch_path
 QUERY_BYTES = 32 << 20
 WIDTHS = (16, 4)
 CANDIDATES = 2048
+QUERIES = 1024
+DENSE = 0.05
 PAIRS = 1 << 13
 HEAD_START = 1024
 MATCH = "query_id long, vec_id long, score long"
@@ -83,23 +87,37 @@ def head_start(queries: np.ndarray, k: int) -> np.ndarray:
 def scan(batches: Iterator[pd.DataFrame], query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
     if not len(queries):
         return
-    best = Best(least, k)
+    parts = [slice(at, at + QUERIES) for at in range(0, len(queries), QUERIES)]
+    best = [Best(least[p], k) for p in parts]
     of_queries = [statistics(queries, w) for w in WIDTHS]
     for batch in batches:
         for at in range(0, len(batch), CANDIDATES):
             part = batch.iloc[at : at + CANDIDATES]
             ids = part["id"].to_numpy(np.int64)
             vectors = matrix(part["vector"], max(queries.shape[1], int(part["vector"].map(len).max())))[:, : queries.shape[1]]
-            bound = of_queries[0] @ statistics(vectors, WIDTHS[0]).T
-            slack = 1e-9 * (1 + np.abs(bound).max())
-            i, j = np.nonzero((bound + slack >= best.least[:, None]) & (query_ids[:, None] != ids))
-            for width, own in zip(WIDTHS[1:], of_queries[1:], strict=True):
-                left = products(own, i, statistics(vectors, width), j) + slack >= best.least[i]
-                i, j = i[left], j[left]
-            scores = products(queries, i, vectors, j)
-            left = scores >= best.least[i]
-            best.add(i[left], ids[j[left]], scores[left])
-    yield pd.DataFrame({"query_id": query_ids[best.query], "vec_id": best.ids, "score": best.scores.astype(np.int64)})
+            of_vectors = [statistics(vectors, w) for w in WIDTHS]
+            for p, found in zip(parts, best, strict=True):
+                match(query_ids[p], queries[p], [x[p] for x in of_queries], ids, vectors, of_vectors, found)
+    for p, found in zip(parts, best, strict=True):
+        yield pd.DataFrame({"query_id": query_ids[p][found.query], "vec_id": found.ids, "score": found.scores.astype(np.int64)})
+
+
+def match(
+    query_ids: np.ndarray, queries: np.ndarray, of_queries: list[np.ndarray], ids: np.ndarray, vectors: np.ndarray, of_vectors: list[np.ndarray], best: Best
+) -> None:
+    """Add the vectors that may be among the best of these queries; both come with their ``statistics`` by width."""
+    bound = of_queries[0] @ of_vectors[0].T
+    slack = 1e-9 * (1 + max(bound.max(), -bound.min()))
+    i, j = np.nonzero((bound >= best.least[:, None] - slack) & (query_ids[:, None] != ids))
+    if len(i) > DENSE * bound.size:
+        scores = (queries @ vectors.T)[i, j]
+    else:
+        for own, other in zip(of_queries[1:], of_vectors[1:], strict=True):
+            left = products(own, i, other, j) + slack >= best.least[i]
+            i, j = i[left], j[left]
+        scores = products(queries, i, vectors, j)
+    left = scores >= best.least[i]
+    best.add(i[left], ids[j[left]], scores[left])
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20, query_bytes: int = QUERY_BYTES) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gridtide.llm import chat, token_counts, vector_search
@@ -23,6 +25,23 @@ def test_top_products_match_brute_force(spark, query_bytes):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_memory_of_a_scan_does_not_follow_the_number_of_queries():
+    rng = np.random.default_rng(2)
+    x = rng.integers(-9, 9, (20000, 8)).astype(float)
+    least = vector_search.head_start(x, 3)
+    batch = pd.DataFrame({"id": np.arange(2048), "vector": list(x[:2048].astype(int))})
+    tracemalloc.start()
+    found = pd.concat(vector_search.scan(iter([batch]), np.arange(len(x)), x, least, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+    scores = x[:2048] @ x[5]
+    scores[5] = -np.inf
+    best = found[found["query_id"] == 5].sort_values(["score", "vec_id"], ascending=[False, True])
+    want = [i for i in np.lexsort((np.arange(2048), -scores)) if scores[i] >= least[5]][:3]
+    assert best["vec_id"].tolist() == want
+
+
 def test_embeddings_that_take_no_part(spark):
     rows = [(0, [0.5, 0.5]), (1, [0.1, 1.0]), (2, None), (3, [0.1, None]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (20, [-0.01, 0.0])]
     got = vector_search.nearest_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
