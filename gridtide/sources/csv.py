@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.sources import files
@@ -29,15 +30,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
 
     The rows go to a staging folder first. Renaming it to the next version number publishes them, and that is the only
     step a reader can see: a run stopped at any moment leaves the last version whole and current. Earlier versions
-    stay until their owner removes them. With ``single_file`` the rows go through one task into one part file,
-    preserving the frame's order; otherwise every task writes its own part file (range-partitioned order is kept
+    stay until their owner removes them. With ``single_file`` one task writes one part file in the frame's order. The
+    rows are computed and sorted by many tasks before that and kept on the executors' disks, so that this task
+    only copies them and its memory doesn't grow with their number. Otherwise every task writes its own part file (range-partitioned order is kept
     across part-file names).
     """
     spark = df.sparkSession
     run = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}/_staging-{run}"
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**_options()).csv(staging)
+    if single_file:
+        rows = df.persist(StorageLevel.DISK_ONLY)
+        try:
+            rows.count()
+            rows.coalesce(1).write.mode("errorifexists").options(**_options()).csv(staging)
+        finally:
+            rows.unpersist()
+    else:
+        df.write.mode("errorifexists").options(**_options()).csv(staging)
     last = current_version(spark, path)
     number = int(last.rsplit(VERSION_PREFIX, 1)[1].split("-")[0]) + 1 if last else 1
     version = f"{path.rstrip('/')}/{VERSION_PREFIX}{number:010d}-{run}"

@@ -5,9 +5,12 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from helpers import spark_rows
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gridtide.operators.logs import PREFERENCE_MARKER
 from gridtide.plans import charging as ch
@@ -115,3 +118,12 @@ def test_daily_backfill_resumes_without_rewriting(spark, sf0001):
     assert {d: os.stat(os.path.join(folder, f"day={d}")).st_mtime_ns for d in kept} == stamps
     assert ex.build_daily(src, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS) == []
     _same(ex.read_daily(spark, out, jobs.REFERENCE_DATE, jobs.HISTORY_DAYS), full)
+
+
+def test_one_file_is_written_from_rows_that_many_tasks_computed(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    rows = spark.range(0, 900, 1, 3).select("id", task("id").alias("task"))
+    version = write_csv(rows, str(tmp_path / "out"))
+    got = [line.split(",") for part in Path(version).glob("part-*") for line in part.read_text().splitlines()[1:]]
+    assert len(list(Path(version).glob("part-*"))) == 1
+    assert [int(i) for i, _ in got] == list(range(900)) and len({t for _, t in got}) == 3
