@@ -108,11 +108,11 @@ def export_extract_csv(
     ``logs`` names a folder of gzip logs to take preferences from, in place of the extract's ``log_lines`` table.
     """
     history_bounds(reference_date, history_days)
-    from gridtide.session import use_utc
+    from gridtide.session import prepare
     from gridtide.sources.logs import read_gzip_logs
     from gridtide.sources.tables import Extract
 
-    use_utc(spark)
+    prepare(spark)
     x = Extract(spark, root)
     src = ch.Sources(x.charger, x.vehicle, x.vehicle_event, x.evse_status, x.heartbeat, read_gzip_logs(spark, logs) if logs else x.log_lines)
     export_csv(src, out_path, reference_date, history_days, single_file)

@@ -19,7 +19,7 @@ from gridtide.plans import dataset_control as dc
 from gridtide.plans import export as ex
 from gridtide.plans import grid_planning as gp
 from gridtide.plans import reports as rp
-from gridtide.session import scratch_path, use_utc
+from gridtide.session import prepare, scratch_path
 from gridtide.sources.csv import read_dataset_csv
 from gridtide.sources.schemas import CHARGING_DATASET
 from gridtide.sources.tables import Extract
@@ -30,7 +30,7 @@ HISTORY_DAYS = 10
 
 
 def _x(spark: SparkSession, root: str) -> Extract:
-    use_utc(spark)
+    prepare(spark)
     return Extract(spark, root)
 
 

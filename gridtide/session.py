@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PARTITION_BYTES = 8 << 20
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
@@ -16,6 +18,16 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set what every charging job needs of its session: UTC, and small shuffle partitions.
+
+    Block rows of one key are so alike that a shuffle compresses them about forty times. Spark merges
+    partitions by their compressed size, up to 64 MB by default, which would take gigabytes to sort in a task.
+    """
+    use_utc(spark)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", PARTITION_BYTES)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

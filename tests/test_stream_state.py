@@ -10,6 +10,7 @@ from helpers import spark_rows
 
 from gridtide.operators.liveness import connectivity_edges, run_edges
 from gridtide.plans import charging as ch
+from gridtide.session import prepare
 from gridtide.sources import schemas
 from gridtide.streaming import state
 from gridtide.streaming.partials import add_batch, compact, merged_partials
@@ -80,3 +81,9 @@ def test_a_batch_reads_nothing_stored_and_counts_once(spark, tmp_path):
 def test_empty_state(spark, tmp_path):
     for kind in (state.READINGS, state.STATUSES, state.HEARTBEAT_RUNS, state.PREFERENCES, state.LAST_BEATS):
         assert merged_partials(spark, kind, str(tmp_path / "none")).count() == 0
+
+
+def test_jobs_sort_small_partitions(spark):
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    prepare(spark)
+    assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 8 << 20
