@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.operators.liveness import run_edges
 from gridtide.plans import charging as ch
-from gridtide.session import use_utc
+from gridtide.session import prepare
 from gridtide.sources import schemas
 from gridtide.streaming import state
 from gridtide.streaming.partials import Partials, compact, merged_partials, run_stream
@@ -41,7 +41,7 @@ def run_dataset_stream(
     ``landings`` maps source names (``vehicle_event``, ``evse_status``, ``heartbeat``, ``log_lines``) to folders of
     arrival files. Each source keeps its own checkpoint, so they may also run as separate jobs.
     """
-    use_utc(spark)
+    prepare(spark)
     window = ch.HistoryWindow.of(reference_date, history_days)
     tables = {"vehicle_event": schemas.VEHICLE_EVENT, "evse_status": schemas.EVSE_STATUS, "heartbeat": schemas.HEARTBEAT, "log_lines": schemas.LOG_LINES}
     for source, landing in landings.items():
