@@ -1,7 +1,7 @@
 """Streaming jobs over landing folders of Parquet arrival files.
 
-Every job reads its landing folder as a stream, one arrival file per micro-batch in arrival
-order, keeps progress in ``checkpoint`` and writes below ``out_dir``; ``*_result`` functions read
+Every job reads its landing folder as a stream in arrival order, one arrival file per micro-batch (log
+files: many), keeps progress in ``checkpoint`` and writes below ``out_dir``; ``*_result`` functions read
 the current published result. Re-running a job with the same folders resumes where it stopped.
 """
 
@@ -14,17 +14,19 @@ from gridtide.functions.timeblocks import shift_seconds
 from gridtide.operators import liveness
 from gridtide.operators.logs import classify_marker_lines, finished_log_lines, marker_lines, to_number
 from gridtide.plans import charging as ch
-from gridtide.session import use_utc
+from gridtide.session import prepare
 from gridtide.sources import files, schemas
 from gridtide.streaming import state
 from gridtide.streaming.partials import merged_partials, run_stream
 
+# Log files are many and small; a micro-batch takes as many as make up this size.
+LOG_BATCH = 256 << 20
 PREFERENCES = "file_name string, line_no int, at timestamp, serial_id string, ready_time string, target_soc int"
 
 
-def _read(spark: SparkSession, landing: str, schema) -> DataFrame:
-    use_utc(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+def _read(spark: SparkSession, landing: str, schema, **limit: int) -> DataFrame:
+    prepare(spark)
+    return spark.readStream.schema(schema).options(**(limit or {"maxFilesPerTrigger": 1})).parquet(landing)
 
 
 def connectivity_edges_stream(
@@ -87,7 +89,7 @@ def preference_events_stream(
     output row across restarts. Rejected marker lines are counted by reason in the query's
     observed metrics (``observation_name``) of every micro-batch.
     """
-    lines = finished_log_lines(_read(spark, landing, schemas.LOG_LINES))
+    lines = finished_log_lines(_read(spark, landing, schemas.LOG_LINES, maxBytesPerTrigger=LOG_BATCH))
     d = classify_marker_lines(marker_lines(lines))
     d = d.observe(
         observation_name,

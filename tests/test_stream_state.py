@@ -12,6 +12,7 @@ from gridtide.operators.liveness import connectivity_edges, run_edges
 from gridtide.plans import charging as ch
 from gridtide.session import prepare
 from gridtide.sources import schemas
+from gridtide.streaming import jobs as sj
 from gridtide.streaming import state
 from gridtide.streaming.partials import add_batch, compact, merged_partials
 
@@ -83,6 +84,16 @@ def test_empty_state(spark, tmp_path):
         assert merged_partials(spark, kind, str(tmp_path / "none")).count() == 0
 
 
+def test_small_log_files_share_a_micro_batch(spark, tmp_path):
+    for n in range(5):
+        # A log line made up for the test.
+        line = f"[{n + 1}.3.2026 08:00:00] Updated eco mode data fetched successfully chid: EVQ1 (x) 07:30 int32=80"
+        frame(spark, schemas.LOG_LINES, [{"file_name": f"{n}.log.gz", "line_no": 1, "value": line}]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    query = sj.preference_events_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert sorted(r["file_name"] for r in sj.preference_events_result(spark, str(tmp_path / "out")).collect()) == [f"{n}.log.gz" for n in range(5)]
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [5]
+
+
 def test_jobs_sort_small_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     prepare(spark)
