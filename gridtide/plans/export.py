@@ -110,9 +110,9 @@ def export_extract_csv(
     history_bounds(reference_date, history_days)
     from gridtide.session import prepare
     from gridtide.sources.logs import read_gzip_logs
-    from gridtide.sources.tables import Extract
+    from gridtide.sources.tables import Extract, input_bytes
 
-    prepare(spark)
+    prepare(spark, input_bytes(spark, root))
     x = Extract(spark, root)
     src = ch.Sources(x.charger, x.vehicle, x.vehicle_event, x.evse_status, x.heartbeat, read_gzip_logs(spark, logs) if logs else x.log_lines)
     export_csv(src, out_path, reference_date, history_days, single_file)

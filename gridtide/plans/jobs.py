@@ -22,7 +22,7 @@ from gridtide.plans import reports as rp
 from gridtide.session import prepare, scratch_path
 from gridtide.sources.csv import read_dataset_csv
 from gridtide.sources.schemas import CHARGING_DATASET
-from gridtide.sources.tables import Extract
+from gridtide.sources.tables import Extract, input_bytes
 
 # Standard run parameters: reference date of the export and days of history before it.
 REFERENCE_DATE = "2026-03-12T00:00:00"
@@ -30,7 +30,7 @@ HISTORY_DAYS = 10
 
 
 def _x(spark: SparkSession, root: str) -> Extract:
-    prepare(spark)
+    prepare(spark, input_bytes(spark, root))
     return Extract(spark, root)
 
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 PARTITION_BYTES = 8 << 20
+INPUT_BYTES_PER_PARTITION = 4 << 20
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -18,14 +19,17 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def prepare(spark: SparkSession) -> None:
+def prepare(spark: SparkSession, input_bytes: int = 0) -> None:
     """Set what every charging job needs of its session: UTC, and small shuffle partitions.
 
     Block rows of one key are so alike that a shuffle compresses them about forty times. Spark merges
     partitions by their compressed size, up to 64 MB by default, which would take gigabytes to sort in a task.
+    Spark can merge partitions but not divide them, so their number before merging grows with ``input_bytes``.
     """
     use_utc(spark)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", PARTITION_BYTES)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes // INPUT_BYTES_PER_PARTITION)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

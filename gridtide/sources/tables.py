@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def input_bytes(spark: SparkSession, root: str) -> int:
+    """Size of the files of all input tables in ``root``, wherever Spark can read them."""
+    total = 0
+    for name in INPUTS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        total += files.getContentSummary(path).getLength() if files.exists(path) else 0
+    return total
+
+
 class Extract:
     """The tables of one extract folder, read lazily by name."""
 

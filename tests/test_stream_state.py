@@ -98,3 +98,11 @@ def test_jobs_sort_small_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     prepare(spark)
     assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 8 << 20
+
+
+def test_larger_inputs_are_shuffled_into_more_partitions(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    prepare(spark, 6 << 30)
+    assert int(spark.conf.get(name)) >= 1000
+    prepare(spark, 1 << 20)
+    assert spark.conf.get(name) == spark.conf.get("spark.sql.shuffle.partitions")
