@@ -58,9 +58,20 @@ def aligned(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     return token, begins
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Softmax of each column, in place: sums over rows run along memory."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
+
+
+def log_share(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per column, the logarithm of the softmax in one row; ``x`` is used up."""
+    x -= x.max(axis=0)
+    own = x[rows, np.arange(len(rows))]
+    np.exp(x, out=x)
+    return own - np.log(x.sum(axis=0))
 
 
 class RecurrentModel:
@@ -103,11 +114,18 @@ class RecurrentModel:
         before = np.empty((*symbols.shape, STATE), np.float32)
         inputs = p["x"] + p["bias"]
         tape = []
+        half = np.float32(0.5)
         for t in range(len(symbols)):
-            state = np.where(begins[t][:, None], np.float32(0), state)
+            if begins[t].any():
+                state = np.where(begins[t][:, None], np.float32(0), state)
             before[t] = state
             x = inputs[symbols[t]]
-            zr = np.tanh((x[:, : 2 * STATE] + state @ p["zr"]) * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
+            zr = state @ p["zr"]
+            zr += x[:, : 2 * STATE]
+            zr *= half
+            np.tanh(zr, out=zr)
+            zr *= half
+            zr += half
             z, r = zr[:, :STATE], zr[:, STATE:]
             new = np.tanh(x[:, 2 * STATE :] + (r * state) @ p["n"])
             if keep:
@@ -118,13 +136,16 @@ class RecurrentModel:
     def log_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log probability of each symbol given the state before it."""
         classes = self.classes(symbols)
-        out = log_softmax(before @ self.p["c"] + self.p["cb"])[np.arange(len(symbols)), classes]
         order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(HEAD + 1))
+        columns, classes, slots = np.ascontiguousarray(before[order].T), classes[order], symbols[order] // HEAD
+        cuts = np.searchsorted(classes, np.arange(HEAD + 1))
+        found = log_share(self.p["c"].T @ columns + self.p["cb"][:, None], classes)
         for c in range(HEAD):
-            own = order[cuts[c] : cuts[c + 1]]
-            if len(own):
-                out[own] += log_softmax(before[own] @ self.p["w"][c] + self.p["wb"][c])[np.arange(len(own)), symbols[own] // HEAD]
+            own = slice(cuts[c], cuts[c + 1])
+            if cuts[c] < cuts[c + 1]:
+                found[own] += log_share(self.p["w"][c].T @ columns[:, own] + self.p["wb"][c][:, None], slots[own])
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def score(self, symbols: np.ndarray, sizes: np.ndarray, lanes: int = 256) -> np.ndarray:
@@ -178,23 +199,25 @@ class RecurrentModel:
         p, n = self.p, max(1, int(real.sum()))
         before, state, tape = self.run(symbols, begins, state, keep=True)
         g = {k: np.zeros_like(v) for k, v in p.items()}
-        flat, read = before[real], symbols[real]
-        classes = self.classes(read)
-        d = np.exp(log_softmax(flat @ p["c"] + p["cb"]))
-        d[np.arange(len(read)), classes] -= 1
+        classes = self.classes(symbols[real])
+        order = np.argsort(classes, kind="stable")
+        columns, classes, slots = np.ascontiguousarray(before[real][order].T), classes[order], symbols[real][order] // HEAD
+        cuts = np.searchsorted(classes, np.arange(HEAD + 1))
+        d = softmax(p["c"].T @ columns + p["cb"][:, None])
+        d[classes, np.arange(len(classes))] -= 1
         d /= n
-        g["c"], g["cb"] = flat.T @ d, d.sum(axis=0)
-        back = d @ p["c"].T
+        g["c"], g["cb"] = columns @ d.T, d.sum(axis=1)
+        back = p["c"] @ d
         for c in range(HEAD):
-            own = np.flatnonzero(classes == c)
-            if len(own):
-                d = np.exp(log_softmax(flat[own] @ p["w"][c] + p["wb"][c]))
-                d[np.arange(len(own)), read[own] // HEAD] -= 1
+            own = slice(cuts[c], cuts[c + 1])
+            if cuts[c] < cuts[c + 1]:
+                d = softmax(p["w"][c].T @ columns[:, own] + p["wb"][c][:, None])
+                d[slots[own], np.arange(d.shape[1])] -= 1
                 d /= n
-                g["w"][c], g["wb"][c] = flat[own].T @ d, d.sum(axis=0)
-                back[own] += d @ p["w"][c].T
+                g["w"][c], g["wb"][c] = columns[:, own] @ d.T, d.sum(axis=1)
+                back[:, own] += p["w"][c] @ d
         into = np.zeros_like(before)
-        into[real] = back
+        into[tuple(at[order] for at in np.nonzero(real))] = back.T
         later = np.zeros_like(state)
         inputs = np.empty((*symbols.shape, 3 * STATE), back.dtype)
         back_n, back_zr = np.ascontiguousarray(p["n"].T), np.ascontiguousarray(p["zr"].T)

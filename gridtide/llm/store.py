@@ -36,9 +36,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def stored_by(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
     """As ``stored``, bucketed by ``column``: later groupings and joins on it don't move these rows."""
+    return bucketed(df.repartition(buckets, column), column, buckets, name)
+
+
+def bucketed(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
+    """As ``stored_by``, for rows that are already partitioned by ``column``."""
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, column).write.bucketBy(buckets, column).option("compression", "zstd")
+    writer = df.write.bucketBy(buckets, column).option("compression", "zstd")
     writer.option("path", scratch_path(spark, name)).saveAsTable(table)
     found = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay, as the table's folder was given

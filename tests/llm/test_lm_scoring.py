@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from gridtide.llm import lm_scoring
@@ -86,3 +87,13 @@ def test_gradients_match_differences():
         down = loss()
         weights[at] = old
         assert abs((up - down) / 2e-2 - grads[name][at]) < 2e-4, name
+
+
+def test_a_packed_shard_holds_all_tokens_of_its_documents():
+    texts = {"2": b"b A a", "1": b"", "3": b"a\tc b"}
+    rows = pd.DataFrame({"doc_id": list(texts), "text": list(texts.values()), "held_out": [False, False, True], "learned": [True, True, False]})
+    row = lm_scoring.pack((7,), rows).iloc[0]
+    shard = lm_scoring.Shard(row)
+    assert (row["shard"], row["doc_ids"], row["held_out"], shard.sizes.tolist()) == (7, ["1", "2", "3"], [False, False, True], [1, 4, 4])
+    assert shard.tokens.tolist() == [0, 1, 2, 2, 0, 2, 3, 1, 0]
+    assert sorted(np.concatenate(list(shard.parts(3).values())).tolist()) == [0, 1, 2, 3]
