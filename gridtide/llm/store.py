@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.session import scratch_path
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
 
 
 def small_batches(spark: SparkSession, most: int = BATCH_BYTES) -> None:

@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridtide.llm import decontamination, jobs, language_id, near_dedup, packing, quality, tokens
+from gridtide.llm.words import _powers, spaced_word_hashes
 from gridtide.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -254,3 +256,14 @@ def test_kth_largest(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 2, 40, 300, 550):
         assert quality.kth_largest(df, "v", k) == sorted(values, reverse=True)[k - 1]
+
+
+def test_hashing_words_takes_little_memory_beside_the_texts():
+    _powers.clear()
+    texts = [b"some words of a text " * 5000] * 40
+    tracemalloc.start()
+    found = spaced_word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(f) for f in found] == [25_000] * 40
+    assert peak < sum(f.nbytes for f in found) + (20 << 20)
