@@ -1,21 +1,17 @@
 """Byte-level BPE token ids for whole columns of text, from a public tokenizer's JSON file.
 
-The tokenizer splits text before it merges bytes, and it always splits before a space that is
-followed by something other than white space. Texts are cut at these places, and the ids of each
-piece are remembered, so that a repeated piece costs one lookup.
+Each text is encoded in one call, and nothing of it is kept: a large corpus has so many rare words that looking up
+remembered pieces takes longer than merging their bytes again.
 """
 
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 import tiktoken
 
-CACHED_PIECES = 300_000
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ODD_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def byte_characters() -> dict[str, int]:
@@ -25,7 +21,7 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class PieceTokenizer:
+class TextTokenizer:
     """Ids of texts, equal to those of the file's own tokenizer without special tokens."""
 
     def __init__(self, tokenizer_json: str):
@@ -35,50 +31,17 @@ class PieceTokenizer:
         special = {t["content"] for t in file["added_tokens"]}
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in file["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.ids = np.zeros(1 << 18, np.int32)
-
-    def remember(self, piece: str, text: str) -> int:
-        if piece in self.places:
-            return self.places[piece]
-        at = self.places[piece] = len(self.places)
-        ids = self.encoding.encode_ordinary(text)
-        if at + 1 == len(self.starts):
-            self.starts = np.concatenate((self.starts, np.zeros_like(self.starts)))
-        start = int(self.starts[at])
-        while start + len(ids) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[start : start + len(ids)] = ids
-        self.starts[at + 1] = start + len(ids)
-        return at
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text as int32."""
-        if not text or _ODD_SPACE.search(text):
-            return np.array(self.encoding.encode_ordinary(text), np.int32)
-        if len(self.places) > CACHED_PIECES:
-            self.forget()
-        first, *pieces = text.split(" ")
-        at = list(map(self.places.get, pieces))
-        if None in at:
-            at = [self.remember(p, f" {p}") if a is None else a for a, p in zip(at, pieces, strict=True)]
-        start = self.starts[at]
-        sizes = self.starts[np.asarray(at, np.int64) + 1] - start
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        rest = self.ids[np.arange(total) + np.repeat(start - ends + sizes, sizes)]
-        return np.concatenate((np.array(self.encoding.encode_ordinary(first), np.int32), rest))
+        return np.array(self.encoding.encode_ordinary(text), np.int32)
 
 
-_tokenizers: dict[str, PieceTokenizer] = {}
+_tokenizers: dict[str, TextTokenizer] = {}
 
 
-def tokenizer(path: str) -> PieceTokenizer:
-    """One tokenizer per worker process and file, kept with what it has seen."""
+def tokenizer(path: str) -> TextTokenizer:
+    """One tokenizer per worker process and file."""
     if path not in _tokenizers:
-        _tokenizers[path] = PieceTokenizer(path)
+        _tokenizers[path] = TextTokenizer(path)
     return _tokenizers[path]

@@ -182,6 +182,17 @@ def test_token_ids_equal_those_of_the_tokenizer():
     assert [mine.encode(t).tolist() for t in texts] == [e.ids for e in own.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_tokenizer_keeps_nothing_of_the_texts_it_has_encoded():
+    mine = tokens.tokenizer(jobs.tokenizer_file())
+    mine.encode("a b")
+    tracemalloc.start()
+    for n in range(20):
+        mine.encode(" ".join(f"w{n}x{k}" for k in range(2000)))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 500_000
+
+
 def test_packing_keeps_every_id_once(spark):
     rng = random.Random(4)
     texts = {i: " ".join(words(rng, rng.choice([0, 1, 20, 3000]))) for i in range(80)} | {80: None}
