@@ -23,6 +23,8 @@ LANES = (8, 256)
 UPDATES = 200
 LONGEST = 1024
 END = b""
+BLOCK = 1024
+LARGEST = 60
 
 
 def tail_class(word: bytes) -> int:
@@ -58,22 +60,46 @@ def aligned(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
     return token, begins
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    """Softmax of each column, in place: sums over rows run along memory."""
-    x -= x.max(axis=0)
+def logits(weights: np.ndarray, bias: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Scores of all choices for each column of states, such that their exponentials don't overflow.
+
+    The last row of ``columns`` is 1, for the bias. States lie between -1 and 1, so the weights bound the scores.
+    Only if the bound is high is each column's maximum subtracted.
+    """
+    both = np.vstack((weights, bias))
+    x = both.T @ columns
+    if not np.abs(both).sum(axis=0).max() < LARGEST:
+        x -= x.max(axis=0)
+    return x
+
+
+def loss_gradient(x: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Softmax of each column of ``logits`` less 1 in the right row, over ``n``; ``x`` is used up."""
     np.exp(x, out=x)
-    x /= x.sum(axis=0)
+    x *= np.float32(1 / n) / x.sum(axis=0)
+    x[rows, np.arange(len(rows))] -= np.float32(1 / n)
     return x
 
 
 def log_share(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Per column, the logarithm of the softmax in one row; ``x`` is used up."""
-    x -= x.max(axis=0)
+    """Per column of ``logits``, the logarithm of the softmax in one row; ``x`` is used up."""
     own = x[rows, np.arange(len(rows))]
     np.exp(x, out=x)
     return own - np.log(x.sum(axis=0))
 
 
+def with_ones(columns: np.ndarray) -> np.ndarray:
+    """The same columns, laid out row by row, with a last row of 1."""
+    out = np.ones((len(columns) + 1, columns.shape[1]), columns.dtype)
+    out[:-1] = columns
+    return out
+
+
+def blocks(n: int) -> list[slice]:
+    """Ranges of columns that are small enough to stay in a core's cache."""
+    return [slice(k, k + BLOCK) for k in range(0, n, BLOCK)]
+
+
 class RecurrentModel:
     """Weights, vocabulary, training and scoring."""
 
@@ -112,22 +138,26 @@ class RecurrentModel:
         """States before each step (0 where a document begins), the last state, and what training needs."""
         p = self.p
         before = np.empty((*symbols.shape, STATE), np.float32)
+        half = np.float32(0.5)
         inputs = p["x"] + p["bias"]
+        inputs[:, : 2 * STATE] *= half
+        gates = p["zr"] * half
         tape = []
-        half = np.float32(0.5)
+        fresh = begins.any(axis=1).tolist()
         for t in range(len(symbols)):
-            if begins[t].any():
+            if fresh[t]:
                 state = np.where(begins[t][:, None], np.float32(0), state)
             before[t] = state
-            x = inputs[symbols[t]]
-            zr = state @ p["zr"]
+            x = inputs.take(symbols[t], axis=0)
+            zr = state @ gates
             zr += x[:, : 2 * STATE]
-            zr *= half
             np.tanh(zr, out=zr)
             zr *= half
             zr += half
             z, r = zr[:, :STATE], zr[:, STATE:]
-            new = np.tanh(x[:, 2 * STATE :] + (r * state) @ p["n"])
+            new = (r * state) @ p["n"]
+            new += x[:, 2 * STATE :]
+            np.tanh(new, out=new)
             if keep:
                 tape.append((z, r, new))
             state = state + z * (new - state)
@@ -136,14 +166,16 @@ class RecurrentModel:
     def log_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log probability of each symbol given the state before it."""
         classes = self.classes(symbols)
-        order = np.argsort(classes, kind="stable")
-        columns, classes, slots = np.ascontiguousarray(before[order].T), classes[order], symbols[order] // HEAD
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        columns, classes, slots = with_ones(before[order].T), classes[order], symbols[order] // HEAD
         cuts = np.searchsorted(classes, np.arange(HEAD + 1))
-        found = log_share(self.p["c"].T @ columns + self.p["cb"][:, None], classes)
+        found = np.empty(len(classes), np.float32)
+        for own in blocks(len(classes)):
+            found[own] = log_share(logits(self.p["c"], self.p["cb"], columns[:, own]), classes[own])
         for c in range(HEAD):
             own = slice(cuts[c], cuts[c + 1])
             if cuts[c] < cuts[c + 1]:
-                found[own] += log_share(self.p["w"][c].T @ columns[:, own] + self.p["wb"][c][:, None], slots[own])
+                found[own] += log_share(logits(self.p["w"][c], self.p["wb"][c], columns[:, own]), slots[own])
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -200,21 +232,22 @@ class RecurrentModel:
         before, state, tape = self.run(symbols, begins, state, keep=True)
         g = {k: np.zeros_like(v) for k, v in p.items()}
         classes = self.classes(symbols[real])
-        order = np.argsort(classes, kind="stable")
-        columns, classes, slots = np.ascontiguousarray(before[real][order].T), classes[order], symbols[real][order] // HEAD
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        columns, classes, slots = with_ones(before[real][order].T), classes[order], symbols[real][order] // HEAD
         cuts = np.searchsorted(classes, np.arange(HEAD + 1))
-        d = softmax(p["c"].T @ columns + p["cb"][:, None])
-        d[classes, np.arange(len(classes))] -= 1
-        d /= n
-        g["c"], g["cb"] = columns @ d.T, d.sum(axis=1)
-        back = p["c"] @ d
+        back = np.empty_like(columns[:-1])
+        for own in blocks(len(classes)):
+            d = loss_gradient(logits(p["c"], p["cb"], columns[:, own]), classes[own], n)
+            both = columns[:, own] @ d.T
+            g["c"] += both[:-1]
+            g["cb"] += both[-1]
+            back[:, own] = p["c"] @ d
         for c in range(HEAD):
             own = slice(cuts[c], cuts[c + 1])
             if cuts[c] < cuts[c + 1]:
-                d = softmax(p["w"][c].T @ columns[:, own] + p["wb"][c][:, None])
-                d[slots[own], np.arange(d.shape[1])] -= 1
-                d /= n
-                g["w"][c], g["wb"][c] = columns[:, own] @ d.T, d.sum(axis=1)
+                d = loss_gradient(logits(p["w"][c], p["wb"][c], columns[:, own]), slots[own], n)
+                both = columns[:, own] @ d.T
+                g["w"][c], g["wb"][c] = both[:-1], both[-1]
                 back[:, own] += p["w"][c] @ d
         into = np.zeros_like(before)
         into[tuple(at[order] for at in np.nonzero(real))] = back.T
@@ -235,7 +268,7 @@ class RecurrentModel:
         g["n"] = (np.concatenate([r for _, r, _ in tape]) * old).T @ dx[:, 2 * STATE :]
         g["zr"] = old.T @ dx[:, : 2 * STATE]
         g["bias"] = dx.sum(axis=0)
-        order = np.argsort(symbols, axis=None, kind="stable")
+        order = np.argsort(symbols.astype(np.int16), axis=None, kind="stable")
         own = symbols.ravel()[order]
         heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
         g["x"][own[heads]] = np.add.reduceat(dx[order], heads)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from gridtide.llm import lm_scoring
-from gridtide.llm.recurrent import STATE, RecurrentModel
+from gridtide.llm.recurrent import STATE, WORDS, RecurrentModel
 
 
 def test_scores_against_plain_counts(spark):
@@ -89,6 +90,25 @@ def test_gradients_match_differences():
         assert abs((up - down) / 2e-2 - grads[name][at]) < 2e-4, name
 
 
+def test_scoring_many_tokens_takes_little_memory_beside_their_states():
+    model = RecurrentModel(Counter(range(WORDS)))
+    symbols = np.arange(100_000) % WORDS
+    states = np.random.default_rng(1).uniform(-1, 1, (len(symbols), STATE)).astype(np.float32)
+    tracemalloc.start()
+    model.log_probabilities(states, symbols)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 3.5 * states.nbytes
+
+
+def test_large_weights_do_not_overflow():
+    model, symbols, sizes = small_model()
+    before = model.score(symbols, sizes)
+    for name in ("cb", "wb"):
+        model.p[name] += 500
+    assert np.allclose(model.score(symbols, sizes), before, atol=1e-3)
+
+
 def test_a_packed_shard_holds_all_tokens_of_its_documents():
     texts = {"2": b"b A a", "1": b"", "3": b"a\tc b"}
     rows = pd.DataFrame({"doc_id": list(texts), "text": list(texts.values()), "held_out": [False, False, True], "learned": [True, True, False]})
