@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-PARTITION_BYTES = 8 << 20
+PARTITION_BYTES = 2 << 20
 INPUT_BYTES_PER_PARTITION = 4 << 20
 
 
@@ -24,6 +24,7 @@ def prepare(spark: SparkSession, input_bytes: int = 0) -> None:
 
     Block rows of one key are so alike that a shuffle compresses them about forty times. Spark merges
     partitions by their compressed size, up to 64 MB by default, which would take gigabytes to sort in a task.
+    Joins and fills sort several inputs in one task, so ``PARTITION_BYTES`` is well below what one sort could take.
     Spark can merge partitions but not divide them, so their number before merging grows with ``input_bytes``.
     """
     use_utc(spark)

@@ -106,3 +106,10 @@ def test_larger_inputs_are_shuffled_into_more_partitions(spark):
     assert int(spark.conf.get(name)) >= 1000
     prepare(spark, 1 << 20)
     assert spark.conf.get(name) == spark.conf.get("spark.sql.shuffle.partitions")
+
+
+def test_merged_shuffle_partitions_stay_small_enough_for_several_sorts_in_a_task(spark):
+    from gridtide.session import prepare
+
+    prepare(spark)
+    assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").rstrip("b")) <= 2 << 20
