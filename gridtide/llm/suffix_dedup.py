@@ -34,6 +34,7 @@ LENGTH = 50
 ANCHOR_BYTES = 24
 SHARD_BYTES = 6 << 20
 SEGMENT = 4 << 20
+SORTED_BYTES = 1 << 19
 CROWDED = 4096
 
 
@@ -256,6 +257,14 @@ def compare_anchors(rows: pd.DataFrame, crowded: int) -> pd.DataFrame:
     return pd.DataFrame({"shard": rows["shard"], "range": rows["range"], "marks": [m.tobytes() for m in np.split(marks, np.cumsum([len(a) for a in lists])[:-1])]})
 
 
+def anchor_batches(keys: np.ndarray, sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Places of stretches in batches of about ``most`` bytes; those with the same anchor stay together."""
+    order = np.argsort(keys, kind="stable")
+    begins = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    batch = (np.cumsum(sizes[order]) - sizes[order])[begins] // most
+    return np.split(order, begins[1:][batch[1:] != batch[:-1]])
+
+
 def merge_shards(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """For one range: per string of each shard's stretches, the first document that holds it anywhere."""
     contents = [np.frombuffer(c, np.uint64) for c in rows["contents"]]
@@ -271,11 +280,13 @@ def merge_shards(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     ordered = np.sort(keys)
     several = np.flatnonzero(np.searchsorted(ordered, keys, side="right") - np.searchsorted(ordered, keys) > 1)
     if len(several):  # an anchor with one content has nothing else to share a string with
-        own = own[several]
-        starts = (np.cumsum(sizes) - sizes)[order[several]]
-        merged = text[np.repeat(starts - np.cumsum(own) + own, own) + np.arange(own.sum())]
-        for k, found in zip(several.tolist(), first_documents(merged, own, docs[order[several]], length), strict=True):
-            firsts[k] = found
+        begins = (np.cumsum(sizes) - sizes)[order]
+        for batch in anchor_batches(keys[several], own[several], SORTED_BYTES):  # sorting takes about a hundred times the bytes
+            some = several[batch]
+            n = own[some]
+            merged = text[np.repeat(begins[some] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            for k, found in zip(some.tolist(), first_documents(merged, n, docs[order[some]], length), strict=True):
+                firsts[k] = found
     return pd.DataFrame({"shard": rows["shard"], "range": rows["range"], "firsts": [np.concatenate([firsts[k] for k in np.searchsorted(every, c)]).tobytes() for c in contents]})
 
 

@@ -101,3 +101,24 @@ def test_long_texts_in_segments_have_the_same_anchors(monkeypatch):
     assert sorted(whole) == [(d, p) for d, t in enumerate(texts) for p in range(len(t) - 49)]
     monkeypatch.setattr(suffix_dedup, "SEGMENT", 256)
     assert list(anchors()) == list(whole)
+
+
+def test_ranges_are_sorted_in_small_batches(monkeypatch):
+    rng = random.Random(16)
+    passages = [bytes(rng.choices(b"abcdefgh", k=120)) for _ in range(40)]
+    texts = [passages[i % 40] + bytes(rng.choices(b"abcdefgh", k=30)) for i in range(160)]
+    found = suffix_dedup.stretches(texts, 50)
+    sizes = found.count + 49
+    parts = b"".join(texts[d][a : a + n] for d, a, n in zip(found.doc, found.start, sizes, strict=True))
+    row = {"shard": 0, "range": 0, "keys": (found.anchor >> np.uint64(32)).astype(np.uint32).tobytes(), "contents": found.content.tobytes()}
+    row |= {"sizes": sizes.tobytes(), "docs": found.doc.tobytes(), "texts": parts}
+    sorted_bytes, whole = [], suffix_dedup.first_documents
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 2000)
+    monkeypatch.setattr(suffix_dedup, "first_documents", lambda data, *rest: sorted_bytes.append(len(data)) or whole(data, *rest))
+    firsts = np.frombuffer(suffix_dedup.merge_shards(pd.DataFrame([row]), 50)["firsts"].iloc[0], np.int64)
+    first: dict[bytes, int] = {}
+    strings = [(d, texts[d][p : p + 50]) for d, a, n in zip(found.doc, found.start, found.count, strict=True) for p in range(a, a + n)]
+    for d, string in strings:
+        first.setdefault(string, d)
+    assert firsts.tolist() == [first[string] for _, string in strings]
+    assert len(sorted_bytes) > 5 and max(sorted_bytes) < 4000
