@@ -8,7 +8,7 @@ so a charger that beats far more often than the others does not end up in a sing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.timeblocks import BLOCK_SECONDS, MICROS, block_start, interval_seconds, shift_seconds
@@ -49,7 +49,17 @@ def connectivity_edges(
     Both edges come out of one scan (``inline`` of a two-element array) instead of a union that
     would read the beats twice. A lone beat yields both edges; repeated beats add none.
     """
-    nb = _flags(heartbeat_neighbours(beats, key, t, bucket_seconds), t, timeout)
+    return edges_of_beats(heartbeat_neighbours(beats, key, t, bucket_seconds), key, t, timeout)
+
+
+def edge_beats(nb: DataFrame, also: Column, t: str = "recorded_at", timeout: int = TIMEOUT_SECONDS) -> DataFrame:
+    """The rows of ``heartbeat_neighbours`` that begin or end a run, and those where ``also`` holds."""
+    return _flags(nb, t, timeout).where(F.col("is_start") | F.col("is_end") | also).drop("is_start", "is_end")
+
+
+def edges_of_beats(nb: DataFrame, key: str = "charger_id", t: str = "recorded_at", timeout: int = TIMEOUT_SECONDS) -> DataFrame:
+    """The edges of ``connectivity_edges``, from beats with their neighbours."""
+    nb = _flags(nb, t, timeout)
     edge = "struct<at:timestamp,is_charger_connected:boolean>"
     on = F.when(F.col("is_start"), F.struct(F.col(t).alias("at"), F.lit(True).alias("is_charger_connected")))
     off = F.when(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.aggregates import bool_mode, last_value, latest, mode_value
@@ -121,16 +121,20 @@ def enrich_vehicle_events(events: DataFrame, pairs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resampled series
 
 
-def vehicle_state_blocks(events: DataFrame, densify: bool = True, fill: bool = True) -> DataFrame:
-    """Per vehicle and block: last battery level and capacity, most frequent flags, gaps filled."""
-    aggs = {
+def vehicle_state_aggs() -> dict[str, Column]:
+    """A vehicle's state in a block: last battery level and capacity, most frequent flags."""
+    return {
         "battery_level_pct": latest("battery_level_pct", "created_at", "seq"),
         "enode_battery_kwh": latest("battery_capacity_kwh", "created_at", "seq"),
         "is_plugged_in": bool_mode("is_plugged_in"),
         "is_charging": bool_mode("is_charging"),
         "is_fully_charged": bool_mode("is_fully_charged"),
     }
-    return resample(events, ["vehicle_id"], aggs, time_col="created_at", densify=densify, fill=fill)
+
+
+def vehicle_state_blocks(events: DataFrame, densify: bool = True, fill: bool = True) -> DataFrame:
+    """Per vehicle and block: last battery level and capacity, most frequent flags, gaps filled."""
+    return resample(events, ["vehicle_id"], vehicle_state_aggs(), time_col="created_at", densify=densify, fill=fill)
 
 
 def vehicle_blocks(events: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -150,7 +154,8 @@ def vehicle_blocks(events: DataFrame, pairs: DataFrame) -> DataFrame:
 def paired_blocks(states: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each vehicle's block states once per charger paired with it, with the pair's columns."""
     paired_pairs = pairs.where(F.col("vehicle_id").isNotNull()).hint("shuffle_hash")
-    return states.join(paired_pairs, "vehicle_id", "inner").select(*VEHICLE_BLOCK_COLUMNS)
+    more = [c for c in states.columns if c not in VEHICLE_BLOCK_COLUMNS]
+    return states.join(paired_pairs, "vehicle_id", "inner").select(*VEHICLE_BLOCK_COLUMNS, *more)
 
 
 def preference_block_values(prefs: DataFrame) -> DataFrame:
@@ -279,18 +284,22 @@ def parsed_preferences(log_lines: DataFrame) -> DataFrame:
 def join_blocks(
     pairs: DataFrame, states: DataFrame, occupied: DataFrame, prefs: DataFrame, sblocks: DataFrame, cblocks: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The joined block table before filling, and a one-row ``_any_observed`` flag.
+    """The joined block table before filling, and the flag of ``any_observed``.
 
     ``states`` are the vehicles' states on the full grid, ``occupied`` has at least each vehicle's first and last block.
-
-    The flag says whether any joined row carries connectivity. Vehicle grids and connectivity
-    grids are contiguous per key, so that holds exactly when some pair's vehicle block range
-    overlaps its charger's connectivity block range; it is computed from per-key minima and
-    maxima instead of a second pass over the joined table.
     """
     with_prefs = schedule_asof_join(paired_blocks(states, pairs), prefs)
     joined = connectivity_left_join(status_left_join(with_prefs, sblocks), cblocks)
+    return joined, any_observed(pairs, occupied, cblocks)
+
 
+def any_observed(pairs: DataFrame, occupied: DataFrame, cblocks: DataFrame) -> DataFrame:
+    """One row with ``_any_observed``, whether any joined row carries connectivity.
+
+    Vehicle grids and connectivity grids are contiguous per key, so that holds exactly when some pair's
+    vehicle block range overlaps its charger's connectivity block range; it is computed from per-key minima
+    and maxima instead of a second pass over the joined table.
+    """
     v_range = occupied.groupBy("vehicle_id").agg(F.min("time_block").alias("v_lo"), F.max("time_block").alias("v_hi"))
     c_range = cblocks.groupBy("charger_id").agg(F.min("time_block").alias("c_lo"), F.max("time_block").alias("c_hi"))
     ranges = (
@@ -298,8 +307,7 @@ def join_blocks(
         .join(v_range, "vehicle_id").join(c_range, "charger_id")
     )
     overlap = F.greatest("v_lo", "c_lo") <= F.least("v_hi", "c_hi")
-    observed = ranges.agg(F.coalesce(F.max(overlap), F.lit(False)).alias("_any_observed"))
-    return joined, observed
+    return ranges.agg(F.coalesce(F.max(overlap), F.lit(False)).alias("_any_observed"))
 
 
 def _assemble(

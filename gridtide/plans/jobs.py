@@ -18,6 +18,7 @@ from gridtide.plans import charging_behaviour as cb
 from gridtide.plans import dataset_control as dc
 from gridtide.plans import export as ex
 from gridtide.plans import grid_planning as gp
+from gridtide.plans import rebuild as rb
 from gridtide.plans import reports as rp
 from gridtide.session import prepare, scratch_path
 from gridtide.sources.csv import read_dataset_csv
@@ -530,6 +531,5 @@ def charging_dataset_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def charging_dataset_revisions(spark: SparkSession, root: str) -> DataFrame:
     """What a rebuild one day later changes in the rows that were already published."""
-    src, day_before = _sources(_x(spark, root)), "2026-03-11T00:00:00"
-    builds = [ch.charging_dataset(src, reference, days, ordered=False) for reference, days in ((day_before, HISTORY_DAYS - 1), (REFERENCE_DATE, HISTORY_DAYS))]
-    return dc.revisions(*(b.where(F.col("time_block") < ts_literal(day_before)) for b in builds))
+    before = ch.HistoryWindow.of("2026-03-11T00:00:00", HISTORY_DAYS - 1)
+    return dc.revisions(*rb.differing_rows(_sources(_x(spark, root)), before, _window()))

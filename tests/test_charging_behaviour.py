@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import re
 from collections import defaultdict
 
 import pytest
-from builders import at, frame
+from builders import at, frame, sources
 from helpers import micros, sessions_by_loop
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from gridtide.functions.timeblocks import ts_literal
 from gridtide.plans import charging as ch
 from gridtide.plans import charging_behaviour as cb
 from gridtide.plans import dataset_control as dc
-from gridtide.plans import departures, jobs, reports
+from gridtide.plans import departures, jobs, rebuild, reports
 from gridtide.sources import schemas
 from gridtide.sources.tables import read_table
 
@@ -183,3 +185,30 @@ def test_revisions_of_rows_without_a_connector(spark):
     new = dataset(spark, {"status": None, "battery_level_pct": 51}, {"charger_id": 2}, {"charger_id": 3, "connector_id": 2})
     got = sorted((r["change"], r["changed_columns"], r["charger_id"], r["connector_id"], r["status"]) for r in dc.revisions(old, new).collect())
     assert got == [("added", [], 3, 2, "Charging"), ("changed", ["battery_level_pct", "status"], 1, None, None), ("removed", [], 3, 1, "Charging")]
+
+
+def test_revisions_by_whole_builds_around_the_end(spark):
+    rng, end = random.Random(4), at(6, 0)
+    moments = [end + dt.timedelta(minutes=m) for m in (-100, -61, -45, -31, -16, -15, -7, 0, 0, 0, 3, 14, 15, 40, 90)]
+    flag, numbers = [True, False, None], range(12)
+    some = {n: sorted(rng.sample(moments, rng.randint(1, 5))) for n in range(36)}
+    rows = {
+        "charger": {"id": lambda n: n, "account_id": lambda n: n, "serial_id": lambda n: f"S{n}"},
+        "vehicle": {"id": lambda n: 100 + n, "account_id": lambda n: n},
+    }
+    tables = [[tuple(make.get(f.name, lambda n: None)(n) for f in schema) for n in numbers] for make, schema in ((rows["charger"], schemas.CHARGER), (rows["vehicle"], schemas.VEHICLE))]
+    event = {"is_plugged_in": lambda: rng.choice(flag), "is_charging": lambda: rng.choice(flag), "battery_level_pct": lambda: rng.choice([None, None, 20, 70])}
+    events = [tuple({"vehicle_id": 100 + n, "created_at": t, "seq": k}.get(f.name, event.get(f.name, lambda: None)()) for f in schemas.VEHICLE_EVENT) for n in numbers for k, t in enumerate(some[n])]
+    statuses = [
+        tuple({"charger_id": n, "connector_id": c, "updated_at": t, "seq": k, "new_status": rng.choice(["Available", "Charging"])}.get(f.name) for f in schemas.EVSE_STATUS)
+        for n in numbers for c in (1, 2) if rng.random() < 0.8 for k, t in enumerate(some[12 * c + n])
+    ]
+    beats = [(n, t + dt.timedelta(seconds=s)) for n in numbers[2:] for t in rng.sample(moments, 3) for s in (-20, 0, 20)]
+    src = sources(spark, *tables, events, statuses, beats)
+    windows = [ch.HistoryWindow(None, end), ch.HistoryWindow(None, end + dt.timedelta(days=1))]
+    builds = [ch.charging_dataset(src, w.hi, None, ordered=False).where(F.col("time_block") < ts_literal(end)) for w in windows]
+    want = sorted(micros(dc.revisions(*builds)), key=repr)
+    differing = rebuild.differing_rows(src, *windows)
+    assert sorted(micros(dc.revisions(*differing)), key=repr) == want
+    assert {r[0] for r in want} == {"added", "removed", "changed"}
+    assert sum(d.count() for d in differing) < sum(b.count() for b in builds)
